@@ -71,15 +71,19 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_json(spark: SparkSession, path: str, doc: dict) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs_path(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(json.dumps(doc, sort_keys=True).encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
 
 
+def write_json(spark: SparkSession, path: str, doc: dict) -> None:
+    write_text(spark, path, json.dumps(doc, sort_keys=True))
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     fs, p = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinkeep.functions.changes import INSERT, UPDATE_POSTIMAGE
-from joinkeep.operators.batches import accepted_rows, quarantined_rows, validation_report
+from joinkeep.operators.batches import conform, quarantined_rows, validation_report
 from joinkeep.operators.merge import capture_changes, replay_batches
 from joinkeep.tables import KeyedTable
 
@@ -48,24 +48,27 @@ def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch
          .partitionBy(batch_col).parquet(table.quarantine_path))
     if not accepted:
         return {"accepted": [], "rejected": rejected}
-    rows = accepted_rows(todo.where(F.col(batch_col).isin(accepted)), report, table.schema,
-                         table.key, batch_col)
+    # Accepted batches are a short list of numbers, so the rows are selected by
+    # a literal filter; later plans do not repeat the validation aggregates.
+    rows = conform(todo.where(F.col(batch_col).isin(accepted)), table.schema, table.key,
+                   (batch_col,)).drop("ok")
     touched = table.touched_buckets(rows)
     prior = table.read_buckets(touched).drop("_bucket")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     changes = capture_changes(prior, rows, table.key, batch_col, commit_time=now)
     new_rows = replay_batches(prior, rows, table.key, batch_col)
-    src_counts = rows.groupBy(batch_col).count()
 
     def history(staged):
+        # Every batch row gives exactly one after-image or insert, so the
+        # source row count is their sum.
         counts = (staged.groupBy(F.col("_commit_version").alias("version"))
                   .agg(F.count(F.when(F.col("_change_type") == UPDATE_POSTIMAGE, 1)).alias("u"),
                        F.count(F.when(F.col("_change_type") == INSERT, 1)).alias("i"),
                        F.min("_commit_timestamp").alias("t")))
-        return (counts.join(src_counts.withColumnRenamed(batch_col, "version"), "version", "left")
+        return (counts
                 .select(F.col("version").cast("long"), F.col("t").alias("commit_time"),
                         F.lit("MERGE").alias("operation"),
-                        F.col("count").cast("long").alias("rows_source"),
+                        (F.col("u") + F.col("i")).cast("long").alias("rows_source"),
                         F.col("u").cast("long").alias("rows_updated"),
                         F.col("i").cast("long").alias("rows_inserted"),
                         F.lit(0).cast("long").alias("rows_deleted"),

@@ -61,11 +61,10 @@ class FoldedCopy:
                      .select(*self.columns, F.col("_commit_version").alias("_version"),
                              (F.col("_change_type") == DELETE).alias("_deleted")))
             new_rows = current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
-            new_rows.write.mode("overwrite").parquet(f"{stage}/rows")
+            self.store.stage_rows(new_rows, f"{stage}/rows")
             fs.write_json(self.spark, done, {"touched": touched})
         info = fs.read_json(self.spark, done)
-        self.store.overwrite_buckets(
-            self.spark.read.schema(self.store.schema).parquet(f"{stage}/rows"), info["touched"])
+        self.store.overwrite_from_stage(f"{stage}/rows", info["touched"])
         _remove_own(self.spark, stage)
 
     def follow(self, stream: DataFrame, checkpoint: str | None = None,

@@ -88,8 +88,7 @@ class JoinView:
     def _empty_state(spark: SparkSession, root: str, side: Side) -> None:
         schema = T.StructType([T.StructField(side.row_key, T.LongType()),
                                T.StructField("_version", T.LongType())])
-        KeyedTable.create(spark, root, spark.createDataFrame([], schema), side.row_key,
-                          check_keys=False, width=side.table.width, history=False)
+        KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width)
 
     def rebuild(self) -> None:
         """Recompute the view from the sides' current tables and start new feed positions.
@@ -182,48 +181,60 @@ class JoinView:
         state = self._state(k)
         if not fs.exists(spark, done):
             _made(stage)
-            # Latest change per row key, with the count of change rows read.
+            # Latest change per row key, with the count of change rows read,
+            # checked against the version the view last applied for the key.
             after = F.col("_change_type") != UPDATE_PREIMAGE
             order = F.when(after, F.struct(F.col("_commit_version"), change_rank()))
             image = F.when(after, F.struct(*[F.col(c) for c in cols + ["_change_type",
                                                                      "_commit_version"]]))
             latest = (batch.groupBy(rk)
                       .agg(F.max_by(image, order).alias("_c"), F.count(F.lit(1)).alias("_n")))
-            latest.write.mode("overwrite").parquet(f"{stage}/latest")
-            latest = spark.read.parquet(f"{stage}/latest")
-            read_rows = int(latest.agg(F.sum("_n")).first()[0] or 0)
-            changed = latest.where(F.col("_c").isNotNull()).select(
+            seen = state.read().select(rk, F.col("_version").alias("_seen"))
+            marked = (latest.join(seen, rk, "left")
+                      .select(rk, "_n", "_c",
+                              (F.col("_c").isNotNull()
+                               & (F.col("_seen").isNull()
+                                  | (F.col("_seen") <= F.col("_c._commit_version"))))
+                              .alias("_apply")))
+            marked.write.mode("overwrite").parquet(f"{stage}/latest")
+            marked = spark.read.parquet(f"{stage}/latest")
+            fresh = marked.where("_apply").select(
                 *[F.col("_c").getField(c).alias(c) for c in cols + ["_change_type",
                                                                    "_commit_version"]])
-            # Drop changes older than what the view already applied for the key.
-            seen = state.read().select(rk, F.col("_version").alias("_seen"))
-            fresh = (changed.join(seen, rk, "left")
-                     .where(F.col("_seen").isNull() | (F.col("_seen") <= F.col("_commit_version")))
-                     .drop("_seen"))
-            fresh.write.mode("overwrite").parquet(f"{stage}/fresh")
-            fresh = spark.read.parquet(f"{stage}/fresh")
+            live = F.col("_apply") & (F.col("_c._change_type") != DELETE)
+            # One small aggregate: rows read and the bucket numbers touched.
+            summary = marked.agg(
+                F.sum("_n").alias("rows"),
+                F.collect_set(F.when(F.col("_apply"), bucket_of(rk, state.width))).alias("sb"),
+                F.collect_set(F.when(live, bucket_of_field(on, self.data.width))).alias("nb"),
+            ).first()
+            read_rows = int(summary["rows"] or 0)
+            state_touched = sorted(int(b) for b in summary["sb"])
+            touched = set(int(b) for b in summary["nb"])
             keys = fresh.select(rk)
             if rk == on:
-                touched = self.data.touched_buckets(fresh.select(on))
+                touched |= set(state_touched)
             else:
                 old = (self.data.read(with_bucket=True).select(rk, BUCKET)
                        .join(keys, rk, "left_semi").select(BUCKET).distinct().collect())
-                new = self.data.touched_buckets(
-                    fresh.where(F.col("_change_type") != DELETE).select(on))
-                touched = sorted({int(r[0]) for r in old} | set(new))
-            state_touched = state.touched_buckets(keys)
+                touched |= {int(r[0]) for r in old}
+            touched = sorted(touched)
             images = fresh.where(F.col("_change_type") != DELETE)
             added = self.changes_joined(k, images)
             kept = self.data.read_buckets(touched).drop(BUCKET).join(keys, rk, "left_anti")
-            kept.unionByName(added).write.mode("overwrite").parquet(f"{stage}/view")
+            self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
             new_state = (state.read_buckets(state_touched).drop(BUCKET).join(keys, rk, "left_anti")
                          .unionByName(fresh.select(rk, F.col("_commit_version").alias("_version"))))
-            new_state.write.mode("overwrite").parquet(f"{stage}/state")
+            state.stage_rows(new_state, f"{stage}/state")
             fs.write_json(spark, done, {"touched": touched, "state_touched": state_touched,
                                         "rows": read_rows})
         info = fs.read_json(spark, done)
-        self.data.overwrite_buckets(
-            spark.read.schema(self.data.schema).parquet(f"{stage}/view"), info["touched"])
-        state.overwrite_buckets(
-            spark.read.schema(state.schema).parquet(f"{stage}/state"), info["state_touched"])
+        self.data.overwrite_from_stage(f"{stage}/view", info["touched"])
+        state.overwrite_from_stage(f"{stage}/state", info["state_touched"])
         return int(info["rows"])
+
+
+def bucket_of_field(field: str, width: int):
+    """Bucket of the join key inside the latest-change struct ``_c``."""
+    w = int(width)
+    return F.expr(f"(_c.`{field}` - pmod(_c.`{field}`, {w}L)) div {w}L")

@@ -24,7 +24,9 @@ commit in progress.
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -47,8 +49,12 @@ HISTORY = T.StructType([
     T.StructField("detail", T.StringType()),
 ])
 
+# Commit times in history records: ISO 8601 with microseconds and UTC offset.
+TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TS_TEXT_PY = "%Y-%m-%dT%H:%M:%S.%f+00:00"
+
 # Layout defaults: buckets hold about this many rows, files about this many.
-ROWS_PER_BUCKET = 4_000_000
+ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_FILE = 1_000_000
 
 _made_here: set[str] = set()
@@ -180,12 +186,16 @@ class KeyedTable:
         root = root.rstrip("/")
         if fs.has_data(spark, f"{root}/data"):
             raise KeyExists(f"{root} already holds data")
-        layout, n = plan_layout(spark, rows, key, rows_per_bucket, rows_per_file, check_keys)
-        if width:
-            layout.width = int(width)
-        files = max(1, math.ceil(n / max(1, layout.rows_per_file)))
+        if width and not check_keys:
+            layout, n = Layout(width=int(width), rows_per_file=rows_per_file), None
+        else:
+            layout, n = plan_layout(spark, rows, key, rows_per_bucket, rows_per_file, check_keys)
+            if width:
+                layout.width = int(width)
         out = rows.withColumn(BUCKET, bucket_of(key, layout.width))
-        (out.repartitionByRange(files, BUCKET, key).sortWithinPartitions(key)
+        # Each bucket is one key range; hashing on the bucket sends it to one
+        # task, which writes it sorted by key, so files never overlap in keys.
+        (out.repartition(BUCKET).sortWithinPartitions(key)
          .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
         fs.mkdirs(spark, f"{root}/data")
         fs.mkdirs(spark, f"{root}/changes")
@@ -195,12 +205,29 @@ class KeyedTable:
                 "version": version, "base_version": version}
         fs.write_json(spark, f"{root}/_table.json", meta)
         t = cls(spark, root)
-        if history:
-            t._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full load")])
+        entries = [(version, _now(), "WRITE", n, 0, n, 0, "full load")]
+        if n is None:
+            history = False
         if capture:
-            t.enable_capture()
+            t.meta["capture"] = True
+            t._save_meta()
+            entries.append((version, _now(), "SET TBLPROPERTIES", 0, 0, 0, 0, "change capture on"))
+        if history:
+            t._append_history(entries)
         return t
 
+    @classmethod
+    def create_empty(cls, spark: SparkSession, root: str, schema: T.StructType, key: str,
+                     width: int, rows_per_file: int = ROWS_PER_FILE) -> "KeyedTable":
+        """An empty table with a given layout; no Spark job runs."""
+        root = root.rstrip("/")
+        for sub in ("data", "changes", "history"):
+            fs.mkdirs(spark, f"{root}/{sub}")
+        fs.write_json(spark, f"{root}/_table.json", {
+            "key": key, "schema": schema.jsonValue(), "width": int(width),
+            "rows_per_file": rows_per_file, "capture": False, "version": 0, "base_version": 0})
+        return cls(spark, root)
+
     # Reading --------------------------------------------------------------
     def read(self, with_bucket: bool = False) -> DataFrame:
         """Current rows.  The file list is taken now: re-read after a commit."""
@@ -227,7 +254,9 @@ class KeyedTable:
         return df
 
     def history(self) -> DataFrame:
-        return self.spark.read.schema(HISTORY).parquet(self.history_path)
+        """One row per commit: version, time, operation and row counts."""
+        return (self.spark.read.schema(HISTORY).option("timestampFormat", TS_TEXT)
+                .json(self.history_path))
 
     # Switches -------------------------------------------------------------
     def enable_capture(self) -> None:
@@ -241,8 +270,15 @@ class KeyedTable:
 
     # Commits --------------------------------------------------------------
     def _append_history(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, HISTORY).coalesce(1) \
-            .write.mode("append").parquet(self.history_path)
+        """Append commit records as one small JSON-lines file (no Spark job)."""
+        first = rows[0][0]
+        name = f"v{int(first):012d}-{uuid.uuid4().hex[:8]}.json"
+        lines = []
+        for r in rows:
+            rec = dict(zip(HISTORY.fieldNames(), r))
+            rec["commit_time"] = rec["commit_time"].strftime(TS_TEXT_PY)
+            lines.append(json.dumps(rec))
+        fs.write_text(self.spark, f"{self.history_path}/{name}", "\n".join(lines) + "\n")
 
     def _stage_path(self, name: str) -> str:
         return f"{self.root}/_stage/{name}"
@@ -254,19 +290,26 @@ class KeyedTable:
             .distinct().collect()
         return sorted(int(r["b"]) for r in rows)
 
-    def overwrite_buckets(self, new_rows: DataFrame, touched: list[int]) -> None:
-        """Replace the touched buckets' rows with ``new_rows`` (which must come from a stage).
+    def stage_rows(self, rows: DataFrame, path: str) -> None:
+        """Write new rows for some buckets to a stage folder, partitioned by bucket."""
+        (rows.withColumn(BUCKET, bucket_of(self.key, self.width))
+         .repartition(BUCKET).sortWithinPartitions(self.key)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+
+    def overwrite_from_stage(self, path: str, touched: list[int]) -> None:
+        """Replace the touched buckets with the staged rows; only those buckets are rewritten.
 
-        Buckets left empty are overwritten with an empty file set.
+        A touched bucket with no staged rows is overwritten with an empty file set.
         """
         if not touched:
             return
-        out = new_rows.withColumn(BUCKET, bucket_of(self.key, self.width))
-        files = max(1, len(touched))
-        (out.repartition(files, BUCKET).sortWithinPartitions(self.key)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.data_path))
-        present = {int(r[0]) for r in out.select(BUCKET).distinct().collect()}
+        present = {int(d.split("=", 1)[1]) for d in fs.child_dirs(self.spark, path)
+                   if d.startswith(f"{BUCKET}=")}
+        if present:
+            schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
+            (self.spark.read.schema(schema).parquet(path)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(self.data_path))
         for b in touched:
             if b not in present:
                 (self.spark.createDataFrame([], self.schema).coalesce(1)
@@ -297,21 +340,20 @@ class KeyedTable:
         if not fs.exists(self.spark, done):
             _made(stage)
             if new_rows is not None:
-                new_rows.write.mode("overwrite").parquet(data_stage)
+                self.stage_rows(new_rows, data_stage)
             staged_changes = None
             if change_rows is not None:
-                (change_rows.repartitionByRange("_commit_version")
-                 .sortWithinPartitions("_commit_version", self.key)
+                (change_rows.sortWithinPartitions("_commit_version", self.key)
                  .write.mode("overwrite").parquet(change_stage))
                 staged_changes = self.spark.read.schema(self.feed_schema).parquet(change_stage)
             hist = history_rows(staged_changes)
             if not isinstance(hist, DataFrame):
                 hist = self.spark.createDataFrame(hist or [], HISTORY)
-            hist.select(*HISTORY.fieldNames()).coalesce(1).write.mode("overwrite") \
-                .parquet(history_stage)
+            (hist.select(*HISTORY.fieldNames()).coalesce(1).write.mode("overwrite")
+             .option("timestampFormat", TS_TEXT).json(history_stage))
             fs.write_json(self.spark, done, {"first": first, "last": last})
         if new_rows is not None:
-            self.overwrite_buckets(self.spark.read.schema(self.schema).parquet(data_stage), touched)
+            self.overwrite_from_stage(data_stage, touched)
         if change_rows is not None and self.capture:
             self.publish_changes(change_stage, first, last)
         for f in fs.data_files(self.spark, history_stage):
@@ -335,9 +377,8 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(f"{stage}/data")
         staged = self.spark.read.schema(self.schema).parquet(f"{stage}/data")
         n = staged.count()
-        files = max(1, math.ceil(n / max(1, int(self.meta["rows_per_file"]))))
         (staged.withColumn(BUCKET, bucket_of(self.key, self.width))
-         .repartitionByRange(files, BUCKET, self.key).sortWithinPartitions(self.key)
+         .repartition(BUCKET).sortWithinPartitions(self.key)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path))
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
         self.meta["version"] = version
