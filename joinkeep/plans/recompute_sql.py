@@ -276,3 +276,36 @@ SELECT * FROM (
     END AS problem
   FROM p LEFT JOIN pairs USING (id, _commit_version)
 ) WHERE problem IS NOT NULL"""
+
+# Side 1's change rows from upserting the accepted batches, without commit times
+# (which are wall-clock): each batch row is an insert, or an after-image paired
+# with the row as it stood just before that batch.
+CAPTURED_SIDE1_CHANGES = (_with(_tagged()) + """,
+seq AS (
+  SELECT 0 AS v, id, table1, batch1, random1, note1 FROM side1
+  WHERE id IN (SELECT id FROM accepted)
+  UNION ALL
+  SELECT batch_no AS v, id, table1, batch1, random1, note1 FROM accepted
+),
+w AS (
+  SELECT *, lag(struct_pack(table1, batch1, random1, note1)) OVER (PARTITION BY id ORDER BY v)
+    AS prev
+  FROM seq
+)
+SELECT id, prev.table1 AS table1, prev.batch1 AS batch1, prev.random1 AS random1,
+  prev.note1 AS note1, 'update_preimage' AS _change_type, v::BIGINT AS _commit_version
+FROM w WHERE v > 0 AND prev IS NOT NULL
+UNION ALL
+SELECT id, table1, batch1, random1, note1,
+  CASE WHEN prev IS NULL THEN 'insert' ELSE 'update_postimage' END, v::BIGINT
+FROM w WHERE v > 0""")
+
+SIDE1_MERGE_HISTORY = (_with(_tagged()) + """
+SELECT batch_no::BIGINT AS version, 'MERGE' AS operation, count(*)::BIGINT AS rows_source,
+  count(*) FILTER (WHERE id IN (SELECT id FROM side1)
+                   OR id IN (SELECT id FROM accepted a2 WHERE a2.batch_no < a.batch_no))::BIGINT
+    AS rows_updated,
+  count(*) FILTER (WHERE id NOT IN (SELECT id FROM side1)
+                   AND id NOT IN (SELECT id FROM accepted a2 WHERE a2.batch_no < a.batch_no))::BIGINT
+    AS rows_inserted
+FROM accepted a GROUP BY batch_no""")
