@@ -70,13 +70,25 @@ def fold_changes(base: DataFrame, feed: DataFrame, key: str | list[str]) -> Data
     """A table with a feed applied: per key the latest change decides.
 
     Inserts and after-images set the row, a delete removes it, and keys absent
-    from the feed keep their row of ``base``.  Columns are ``base``'s.
+    from the feed keep their row of ``base``.  Columns are ``base``'s.  The
+    feed is aggregated once and met with the table in one full outer join.
     """
     keys = [key] if isinstance(key, str) else list(key)
     latest = latest_changes(feed, keys)
-    kept = base.join(latest.select(*keys), keys, "left_anti")
-    live = latest.where(F.col("_change_type") != DELETE).select(*base.columns)
-    return kept.unionByName(live)
+    return overlay(base, latest, keys, F.col("_n._change_type") == DELETE,
+                   F.col("_n._change_type").isNotNull())
+
+
+def overlay(base: DataFrame, newest: DataFrame, keys: list[str], removed, present) -> DataFrame:
+    """Rows of ``base`` replaced by ``newest`` where ``present``, dropped where ``removed``."""
+    payload = [c for c in base.columns if c not in keys]
+    b = base.select(*keys, F.struct(*[F.col(c) for c in payload]).alias("_b"))
+    n = newest.select(*keys, F.struct(*[F.col(c) for c in newest.columns if c not in keys])
+                      .alias("_n"))
+    j = b.join(n, keys, "full_outer")
+    pick = lambda c: F.when(present, F.col(f"_n.{c}")).otherwise(F.col(f"_b.{c}")).alias(c)
+    return (j.where((present & ~removed) | (~present & F.col("_b").isNotNull()))
+            .select(*keys, *[pick(c) for c in payload]))
 
 
 def as_of_version(base: DataFrame, feed: DataFrame, key: str | list[str], version: int) -> DataFrame:

@@ -96,11 +96,16 @@ def capture_changes(prior: DataFrame, batches: DataFrame, key: str, order_col: s
 
 
 def replay_batches(base: DataFrame, batches: DataFrame, key: str, order_col: str) -> DataFrame:
-    """``base`` after applying every batch in ``order_col`` order: a later batch wins."""
+    """``base`` after applying every batch in ``order_col`` order: a later batch wins.
+
+    The batches are reduced to the latest row per key by one aggregate, which
+    meets the table in one full outer join.
+    """
+    from joinkeep.operators.changes import overlay
     columns = list(base.columns)
     latest = batches.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in columns if c != key]), F.col(order_col))
         .alias("_row"))
     latest = latest.select(key, *[F.col("_row").getField(c).alias(c)
                                   for c in columns if c != key])
-    return base.join(latest.select(key), key, "left_anti").unionByName(latest.select(*columns))
+    return overlay(base, latest, [key], F.lit(False), F.col("_n").isNotNull())

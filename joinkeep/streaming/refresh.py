@@ -129,13 +129,22 @@ class JoinView:
             raise BadSide(f"side must be 1..{len(self.sides)}, got {side!r}")
         return side
 
-    def changes_joined(self, side: int, changes: DataFrame) -> DataFrame:
-        """After-images of one side's changes joined to the other sides' current tables."""
+    def changes_joined(self, side: int, changes: DataFrame,
+                       buckets: dict[int, list[int]] | None = None) -> DataFrame:
+        """After-images of one side's changes joined to the other sides' current tables.
+
+        ``buckets[i]`` lists the buckets of side i that can hold a partner; a
+        side keyed by the join key is then read from those buckets only.
+        """
         k = self.side_number(side)
         frames = []
         for i, s in enumerate(self.sides, start=1):
-            frames.append(changes.select(*s.table.schema.fieldNames()) if i == k
-                          else s.table.read())
+            if i == k:
+                frames.append(changes.select(*s.table.schema.fieldNames()))
+            elif buckets and i in buckets:
+                frames.append(s.table.read_buckets(buckets[i]).drop(BUCKET))
+            else:
+                frames.append(s.table.read())
         return join_sides(frames, self.on, [s.row_key for s in self.sides])
 
     def refresh(self, side: int, from_version: int | None = None,
@@ -203,11 +212,16 @@ class JoinView:
                                                                    "_commit_version"]])
             live = F.col("_apply") & (F.col("_c._change_type") != DELETE)
             # One small aggregate: rows read and the bucket numbers touched.
+            keyed_by_join = [i for i, s in enumerate(self.sides, start=1)
+                             if i != k and s.row_key == on]
             summary = marked.agg(
                 F.sum("_n").alias("rows"),
                 F.collect_set(F.when(F.col("_apply"), bucket_of(rk, state.width))).alias("sb"),
                 F.collect_set(F.when(live, bucket_of_field(on, self.data.width))).alias("nb"),
+                *[F.collect_set(F.when(live, bucket_of_field(on, self.sides[i - 1].table.width)))
+                  .alias(f"ob{i}") for i in keyed_by_join],
             ).first()
+            partner_buckets = {i: [int(b) for b in summary[f"ob{i}"]] for i in keyed_by_join}
             read_rows = int(summary["rows"] or 0)
             state_touched = sorted(int(b) for b in summary["sb"])
             touched = set(int(b) for b in summary["nb"])
@@ -220,7 +234,7 @@ class JoinView:
                 touched |= {int(r[0]) for r in old}
             touched = sorted(touched)
             images = fresh.where(F.col("_change_type") != DELETE)
-            added = self.changes_joined(k, images)
+            added = self.changes_joined(k, images, partner_buckets)
             kept = self.data.read_buckets(touched).drop(BUCKET).join(keys, rk, "left_anti")
             self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
             new_state = (state.read_buckets(state_touched).drop(BUCKET).join(keys, rk, "left_anti")

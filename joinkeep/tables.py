@@ -193,9 +193,13 @@ class KeyedTable:
             if width:
                 layout.width = int(width)
         out = rows.withColumn(BUCKET, bucket_of(key, layout.width))
-        # Each bucket is one key range; hashing on the bucket sends it to one
-        # task, which writes it sorted by key, so files never overlap in keys.
-        (out.repartition(BUCKET).sortWithinPartitions(key)
+        # Range partitioning on (bucket, key) samples the keys, so a bucket
+        # holding a dense run of keys is split across tasks into disjoint key
+        # ranges; every file is sorted by key and files never overlap.
+        files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n else None
+        ranged = (out.repartitionByRange(files, BUCKET, key) if files
+                  else out.repartitionByRange(BUCKET, key))
+        (ranged.sortWithinPartitions(key)
          .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
         fs.mkdirs(spark, f"{root}/data")
         fs.mkdirs(spark, f"{root}/changes")
@@ -377,8 +381,9 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(f"{stage}/data")
         staged = self.spark.read.schema(self.schema).parquet(f"{stage}/data")
         n = staged.count()
+        files = max(1, math.ceil(n / max(1, int(self.meta["rows_per_file"]))))
         (staged.withColumn(BUCKET, bucket_of(self.key, self.width))
-         .repartition(BUCKET).sortWithinPartitions(self.key)
+         .repartitionByRange(files, BUCKET, self.key).sortWithinPartitions(self.key)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path))
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
         self.meta["version"] = version
