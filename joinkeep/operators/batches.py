@@ -67,24 +67,31 @@ def tags_ok(batch: DataFrame, schema: T.StructType, key: str = "id") -> DataFram
 
 
 def validation_report(batch: DataFrame, schema: T.StructType, key: str = "id",
-                      batch_col: str = "batch_no") -> DataFrame:
-    """One row per batch: rows, null keys, repeated keys, bad tags and status."""
+                      batch_col: str = "batch_no", bucket=None) -> DataFrame:
+    """One row per batch: rows, null keys, repeated keys, bad tags and status.
+
+    With ``bucket`` (a column expression over the key) the report also lists
+    the distinct buckets each batch touches, so an upsert learns them from the
+    same aggregate.
+    """
     flagged = tags_ok(batch, schema, key)
     per_key = (flagged.groupBy(batch_col, key)
                .agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.when(~F.col("tags_ok"), 1).otherwise(0)).alias("bad")))
+    extra = [F.collect_set(bucket).alias("buckets")] if bucket is not None else []
     rep = (per_key.groupBy(batch_col)
            .agg(F.sum("n").alias("rows"),
                 F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("null_ids"),
                 F.count(F.when(F.col(key).isNotNull() & (F.col("n") > 1), 1)).alias("repeated_ids"),
-                F.sum("bad").alias("bad_tags")))
+                F.sum("bad").alias("bad_tags"), *extra))
     status = F.when((F.col("null_ids") == 0) & (F.col("repeated_ids") == 0)
                     & (F.col("bad_tags") == 0), F.lit("applied")).otherwise(F.lit("rejected"))
     return rep.select(
         F.col(batch_col), F.col("rows").cast("long").alias("rows"),
         F.col("null_ids").cast("long").alias("null_ids"),
         F.col("repeated_ids").cast("long").alias("repeated_ids"),
-        F.col("bad_tags").cast("long").alias("bad_tags"), status.alias("status"))
+        F.col("bad_tags").cast("long").alias("bad_tags"), status.alias("status"),
+        *([F.col("buckets")] if bucket is not None else []))
 
 
 def reasons_column() -> F.Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinkeep.functions.buckets import bucket_of
 from joinkeep.operators.changes import fold_changes
 from joinkeep.operators.reports import commit_history
 from joinkeep.tables import KeyedTable
@@ -24,11 +25,13 @@ def land_changes(table: KeyedTable, feed: DataFrame, up_to: int | None = None) -
     if up_to is not None:
         rows = rows.where(F.col("_commit_version") <= F.lit(int(up_to)))
     rows = rows.select(*table.feed_schema.fieldNames())
-    r = rows.agg(F.min("_commit_version").alias("lo"), F.max("_commit_version").alias("hi")).first()
+    # One aggregate gives the version range and the touched bucket numbers.
+    r = rows.agg(F.min("_commit_version").alias("lo"), F.max("_commit_version").alias("hi"),
+                 F.collect_set(bucket_of(table.key, table.width)).alias("b")).first()
     if r["lo"] is None:
         return {"first": None, "last": None}
     first, last = int(r["lo"]), int(r["hi"])
-    touched = table.touched_buckets(rows.select(table.key))
+    touched = sorted(int(b) for b in r["b"])
     prior = table.read_buckets(touched).drop("_bucket")
     new_rows = fold_changes(prior, rows, table.key)
 

@@ -17,8 +17,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from joinkeep.functions.buckets import bucket_of
 from joinkeep.functions.changes import INSERT, UPDATE_POSTIMAGE
-from joinkeep.operators.batches import conform, quarantined_rows, validation_report
+from joinkeep.operators.batches import conform, validation_report
 from joinkeep.operators.merge import capture_changes, replay_batches
 from joinkeep.tables import KeyedTable
 
@@ -36,14 +37,27 @@ def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch
         todo = todo.where(F.col(batch_col) <= F.lit(int(up_to)))
     if only is not None:
         todo = todo.where(F.col(batch_col).isin([int(b) for b in only]))
-    report = validation_report(todo, table.schema, table.key, batch_col)
-    # One row per batch reaches the driver: the batch numbers and their status.
-    status = {int(r[batch_col]): r["status"] for r in report.select(batch_col, "status").collect()}
+    report = validation_report(todo, table.schema, table.key, batch_col,
+                               bucket=bucket_of(table.key, table.width))
+    # One row per batch reaches the driver: its number, status and the bucket
+    # numbers it touches (at most the table's bucket count).
+    summary = report.select(batch_col, "status", "buckets", "bad_tags", "null_ids",
+                            "repeated_ids").collect()
+    status = {int(r[batch_col]): r["status"] for r in summary}
+    bucket_sets = {int(r[batch_col]): r["buckets"] for r in summary}
     accepted = sorted(b for b, s in status.items() if s == "applied")
     rejected = sorted(b for b, s in status.items() if s == "rejected")
     if rejected:
+        # The reasons of the rejected batches are already on the driver, one
+        # entry per batch; they become a small literal table (its size is the
+        # number of rejected batches), so the report is not recomputed.
+        reasons = table.spark.createDataFrame(
+            [(b, [x for x, n in (("bad_tag", r["bad_tags"]), ("null_id", r["null_ids"]),
+                                 ("repeated_id", r["repeated_ids"])) if n]) for b, r in
+             ((int(r[batch_col]), r) for r in summary) if b in rejected],
+            f"{batch_col} int, reasons array<string>")
         bad = todo.where(F.col(batch_col).isin(rejected))
-        (quarantined_rows(bad, report, batch_col)
+        (bad.join(F.broadcast(reasons), batch_col, "inner")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(batch_col).parquet(table.quarantine_path))
     if not accepted:
@@ -52,7 +66,7 @@ def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch
     # a literal filter; later plans do not repeat the validation aggregates.
     rows = conform(todo.where(F.col(batch_col).isin(accepted)), table.schema, table.key,
                    (batch_col,)).drop("ok")
-    touched = table.touched_buckets(rows)
+    touched = sorted({int(b) for a in accepted for b in bucket_sets[a] if b is not None})
     prior = table.read_buckets(touched).drop("_bucket")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     changes = capture_changes(prior, rows, table.key, batch_col, commit_time=now)

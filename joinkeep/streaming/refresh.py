@@ -75,8 +75,12 @@ class JoinView:
         joined = join_sides(frames, on, [s.row_key for s in sides])
         width = sides[0].table.width
         kwargs = {"rows_per_file": rows_per_file} if rows_per_file else {}
+        # An inner join has at most as many rows as its largest side when all
+        # but one side hold one row per join key.
+        hint = max(int(s.table.meta.get("loaded_rows") or 0) for s in sides) or None
         KeyedTable.create(spark, f"{root}/stored", joined, on, capture=False,
-                          check_keys=False, width=width, history=False, **kwargs)
+                          check_keys=False, width=width, history=False, rows_hint=hint,
+                          **kwargs)
         for i, s in enumerate(sides):
             cls._empty_state(spark, f"{root}/keys/side{i + 1}", s)
         fs.write_json(spark, f"{root}/_view.json", {
@@ -190,33 +194,25 @@ class JoinView:
         state = self._state(k)
         if not fs.exists(spark, done):
             _made(stage)
-            # Latest change per row key, with the count of change rows read,
-            # checked against the version the view last applied for the key.
+            # Latest change per row key, with the count of change rows read.
             after = F.col("_change_type") != UPDATE_PREIMAGE
             order = F.when(after, F.struct(F.col("_commit_version"), change_rank()))
             image = F.when(after, F.struct(*[F.col(c) for c in cols + ["_change_type",
                                                                      "_commit_version"]]))
             latest = (batch.groupBy(rk)
                       .agg(F.max_by(image, order).alias("_c"), F.count(F.lit(1)).alias("_n")))
-            seen = state.read().select(rk, F.col("_version").alias("_seen"))
-            marked = (latest.join(seen, rk, "left")
-                      .select(rk, "_n", "_c",
-                              (F.col("_c").isNotNull()
-                               & (F.col("_seen").isNull()
-                                  | (F.col("_seen") <= F.col("_c._commit_version"))))
-                              .alias("_apply")))
-            marked.write.mode("overwrite").parquet(f"{stage}/latest")
-            marked = spark.read.parquet(f"{stage}/latest")
-            fresh = marked.where("_apply").select(
-                *[F.col("_c").getField(c).alias(c) for c in cols + ["_change_type",
-                                                                   "_commit_version"]])
-            live = F.col("_apply") & (F.col("_c._change_type") != DELETE)
-            # One small aggregate: rows read and the bucket numbers touched.
+            latest.write.mode("overwrite").parquet(f"{stage}/latest")
+            latest = spark.read.parquet(f"{stage}/latest")
+            changed = latest.where(F.col("_c").isNotNull())
+            live = F.col("_c._change_type") != DELETE
             keyed_by_join = [i for i, s in enumerate(self.sides, start=1)
                              if i != k and s.row_key == on]
-            summary = marked.agg(
+            # One small aggregate: rows read and the bucket numbers touched
+            # (bounded by the tables' bucket counts).
+            summary = latest.agg(
                 F.sum("_n").alias("rows"),
-                F.collect_set(F.when(F.col("_apply"), bucket_of(rk, state.width))).alias("sb"),
+                F.collect_set(F.when(F.col("_c").isNotNull(), bucket_of(rk, state.width)))
+                .alias("sb"),
                 F.collect_set(F.when(live, bucket_of_field(on, self.data.width))).alias("nb"),
                 *[F.collect_set(F.when(live, bucket_of_field(on, self.sides[i - 1].table.width)))
                   .alias(f"ob{i}") for i in keyed_by_join],
@@ -224,13 +220,24 @@ class JoinView:
             partner_buckets = {i: [int(b) for b in summary[f"ob{i}"]] for i in keyed_by_join}
             read_rows = int(summary["rows"] or 0)
             state_touched = sorted(int(b) for b in summary["sb"])
+            # Drop changes older than what the view already applied for the key;
+            # only the key state's touched buckets are read.
+            seen = state.read_buckets(state_touched).select(rk, F.col("_version").alias("_seen"))
+            fresh = (changed.join(seen, rk, "left")
+                     .where(F.col("_seen").isNull()
+                            | (F.col("_seen") <= F.col("_c._commit_version")))
+                     .select(*[F.col("_c").getField(c).alias(c)
+                               for c in [rk] + [x for x in cols if x != rk]
+                               + ["_change_type", "_commit_version"]]))
             touched = set(int(b) for b in summary["nb"])
             keys = fresh.select(rk)
             if rk == on:
-                touched |= set(state_touched)
+                touched |= set(int(b) for b in summary["sb"]) if state.width == self.data.width \
+                    else set(self.data.touched_buckets(changed.select(F.col(rk))))
             else:
                 old = (self.data.read(with_bucket=True).select(rk, BUCKET)
-                       .join(keys, rk, "left_semi").select(BUCKET).distinct().collect())
+                       .join(changed.select(rk), rk, "left_semi").select(BUCKET).distinct()
+                       .collect())
                 touched |= {int(r[0]) for r in old}
             touched = sorted(touched)
             images = fresh.where(F.col("_change_type") != DELETE)

@@ -76,6 +76,21 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         _made_here.discard(path)
 
 
+def _clustered(rows: DataFrame, key: str, files: int | None) -> DataFrame:
+    """Rows arranged for a bucketed write: every file sorted by key, no key overlap.
+
+    A table that fits in one file is written by one task without sampling.
+    Otherwise range partitioning on (bucket, key) samples the keys, so a
+    bucket holding a dense run of keys is split across tasks into disjoint
+    key ranges.
+    """
+    if files == 1:
+        return rows.repartition(1).sortWithinPartitions(BUCKET, key)
+    ranged = (rows.repartitionByRange(files, BUCKET, key) if files
+              else rows.repartitionByRange(BUCKET, key))
+    return ranged.sortWithinPartitions(key)
+
+
 class KeyExists(ValueError):
     """The table's location already holds data."""
 
@@ -176,7 +191,7 @@ class KeyedTable:
                capture: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET,
                rows_per_file: int = ROWS_PER_FILE, check_keys: bool = True,
                width: int | None = None, version: int = 1,
-               history: bool = True) -> "KeyedTable":
+               history: bool = True, rows_hint: int | None = None) -> "KeyedTable":
         """Full load: write ``rows`` as a new table at ``root``.
 
         Fails if the location already holds data, or (with ``check_keys``) if a
@@ -196,17 +211,19 @@ class KeyedTable:
         # Range partitioning on (bucket, key) samples the keys, so a bucket
         # holding a dense run of keys is split across tasks into disjoint key
         # ranges; every file is sorted by key and files never overlap.
-        files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n else None
-        ranged = (out.repartitionByRange(files, BUCKET, key) if files
-                  else out.repartitionByRange(BUCKET, key))
-        (ranged.sortWithinPartitions(key)
+        if n is None and rows_hint is not None:
+            n_files = max(1, math.ceil(rows_hint / max(1, layout.rows_per_file)))
+        else:
+            n_files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n is not None else None
+        (_clustered(out, key, n_files)
          .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
         fs.mkdirs(spark, f"{root}/data")
         fs.mkdirs(spark, f"{root}/changes")
         fs.mkdirs(spark, f"{root}/history")
         meta = {"key": key, "schema": rows.schema.jsonValue(), "width": layout.width,
                 "rows_per_file": layout.rows_per_file, "capture": False,
-                "version": version, "base_version": version}
+                "version": version, "base_version": version,
+                "loaded_rows": n if n is not None else rows_hint}
         fs.write_json(spark, f"{root}/_table.json", meta)
         t = cls(spark, root)
         entries = [(version, _now(), "WRITE", n, 0, n, 0, "full load")]
@@ -382,8 +399,7 @@ class KeyedTable:
         staged = self.spark.read.schema(self.schema).parquet(f"{stage}/data")
         n = staged.count()
         files = max(1, math.ceil(n / max(1, int(self.meta["rows_per_file"]))))
-        (staged.withColumn(BUCKET, bucket_of(self.key, self.width))
-         .repartitionByRange(files, BUCKET, self.key).sortWithinPartitions(self.key)
+        (_clustered(staged.withColumn(BUCKET, bucket_of(self.key, self.width)), self.key, files)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path))
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
         self.meta["version"] = version
