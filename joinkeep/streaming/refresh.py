@@ -92,7 +92,8 @@ class JoinView:
     def _empty_state(spark: SparkSession, root: str, side: Side) -> None:
         schema = T.StructType([T.StructField(side.row_key, T.LongType()),
                                T.StructField("_version", T.LongType())])
-        KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width)
+        KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width,
+                                expected_rows=int(side.table.meta.get("loaded_rows") or 0))
 
     def rebuild(self) -> None:
         """Recompute the view from the sides' current tables and start new feed positions.
@@ -250,7 +251,8 @@ class JoinView:
             fs.write_json(spark, done, {"touched": touched, "state_touched": state_touched,
                                         "rows": read_rows})
         info = fs.read_json(spark, done)
-        self.data.overwrite_from_stage(f"{stage}/view", info["touched"])
+        self.data.overwrite_from_stage(f"{stage}/view", info["touched"],
+                                       [x.row_key for x in self.sides])
         state.overwrite_from_stage(f"{stage}/state", info["state_touched"])
         return int(info["rows"])
 

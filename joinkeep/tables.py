@@ -239,14 +239,19 @@ class KeyedTable:
 
     @classmethod
     def create_empty(cls, spark: SparkSession, root: str, schema: T.StructType, key: str,
-                     width: int, rows_per_file: int = ROWS_PER_FILE) -> "KeyedTable":
-        """An empty table with a given layout; no Spark job runs."""
+                     width: int, rows_per_file: int = ROWS_PER_FILE,
+                     expected_rows: int = 0) -> "KeyedTable":
+        """An empty table with a given layout; no Spark job runs.
+
+        ``expected_rows`` is the size it may grow to, used to size rewrites.
+        """
         root = root.rstrip("/")
         for sub in ("data", "changes", "history"):
             fs.mkdirs(spark, f"{root}/{sub}")
         fs.write_json(spark, f"{root}/_table.json", {
             "key": key, "schema": schema.jsonValue(), "width": int(width),
-            "rows_per_file": rows_per_file, "capture": False, "version": 0, "base_version": 0})
+            "rows_per_file": rows_per_file, "capture": False, "version": 0, "base_version": 0,
+            "loaded_rows": int(expected_rows)})
         return cls(spark, root)
 
     # Reading --------------------------------------------------------------
@@ -314,12 +319,24 @@ class KeyedTable:
     def stage_rows(self, rows: DataFrame, path: str) -> None:
         """Write new rows for some buckets to a stage folder, partitioned by bucket."""
         (rows.withColumn(BUCKET, bucket_of(self.key, self.width))
-         .repartition(BUCKET).sortWithinPartitions(self.key)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
-    def overwrite_from_stage(self, path: str, touched: list[int]) -> None:
+    def _estimated_rows(self, touched: list[int] | None) -> int:
+        """Rows held by the touched buckets, from the loaded size and bucket count."""
+        loaded = int(self.meta.get("loaded_rows") or 0)
+        if touched is None:
+            return loaded
+        buckets = max(1, len(fs.child_dirs(self.spark, self.data_path)))
+        return (loaded * len(touched)) // buckets + len(touched)
+
+    def overwrite_from_stage(self, path: str, touched: list[int],
+                             sort_keys: list[str] | None = None) -> None:
         """Replace the touched buckets with the staged rows; only those buckets are rewritten.
 
+        A rewrite estimated to fit one file is written by one task.  A larger
+        one is range-partitioned on (bucket, key, ``sort_keys``), so a bucket
+        or a key holding many rows (a hot join key in a view) is split across
+        tasks; every file is sorted and files of a bucket never overlap.
         A touched bucket with no staged rows is overwritten with an empty file set.
         """
         if not touched:
@@ -327,9 +344,15 @@ class KeyedTable:
         present = {int(d.split("=", 1)[1]) for d in fs.child_dirs(self.spark, path)
                    if d.startswith(f"{BUCKET}=")}
         if present:
+            keys = [self.key] + [k for k in (sort_keys or []) if k != self.key]
             schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
-            (self.spark.read.schema(schema).parquet(path)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            staged = self.spark.read.schema(schema).parquet(path)
+            files = math.ceil(self._estimated_rows(touched) / max(1, int(self.meta["rows_per_file"])))
+            if files <= 1:
+                out = staged.repartition(1).sortWithinPartitions(BUCKET, *keys)
+            else:
+                out = staged.repartitionByRange(files, BUCKET, *keys).sortWithinPartitions(*keys)
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.data_path))
         for b in touched:
             if b not in present:

@@ -54,3 +54,24 @@ def test_capture_switch_and_reload(spark, tmp_path):
     assert "SET TBLPROPERTIES" in ops
     t.reload(spark.createDataFrame([(i, 1, 1, "again", None) for i in range(5)], SIDE1))
     assert t.read().count() == 5 and t.base_version == 4
+
+
+def test_large_rewrites_split_by_key_range(spark, tmp_path):
+    from pyspark.sql import functions as F
+    rows = [(i, 1, 1, f"r{i}", None) for i in range(60)]
+    t = KeyedTable.create(spark, str(tmp_path / "t"), spark.createDataFrame(rows, SIDE1), "id",
+                          capture=True, width=30, rows_per_file=4)
+    b = spark.createDataFrame([(2, i, "1", "2", f"n{i}", None) for i in range(0, 60, 3)],
+                              SIDE1_BATCHES)
+    apply_batches(t, b)
+    got = {r["id"]: r["batch1"] for r in t.read().collect()}
+    assert len(got) == 60 and all(got[i] == (2 if i % 3 == 0 else 1) for i in range(60))
+    ranges = (t.read(with_bucket=True).groupBy("_bucket", F.input_file_name())
+              .agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect())
+    by_bucket = {}
+    for r in ranges:
+        by_bucket.setdefault(r["_bucket"], []).append((r["lo"], r["hi"]))
+    assert any(len(v) > 1 for v in by_bucket.values())
+    for v in by_bucket.values():
+        v.sort()
+        assert all(a[1] < b[0] for a, b in zip(v, v[1:]))
