@@ -82,18 +82,35 @@ class JoinView:
                           check_keys=False, width=width, history=False, rows_hint=hint,
                           **kwargs)
         for i, s in enumerate(sides):
-            cls._empty_state(spark, f"{root}/keys/side{i + 1}", s)
+            cls._new_state(spark, f"{root}/keys/side{i + 1}", s, on)
         fs.write_json(spark, f"{root}/_view.json", {
             "on": on, "generation": 0,
             "sides": [{"root": s.table.root, "row_key": s.row_key} for s in sides]})
         return cls(spark, root)
 
     @staticmethod
-    def _empty_state(spark: SparkSession, root: str, side: Side) -> None:
+    def _new_state(spark: SparkSession, root: str, side: Side, on: str) -> None:
+        """Key state of one side: per row key, the last version applied and the
+        join key it was joined on (``_on``).
+
+        For a side keyed by the join key the state starts empty.  For a side
+        with many rows per join key it starts with every row's current join
+        key, so a later change finds the view rows to retract by a lookup in
+        the state's touched buckets rather than a scan of the view.
+        """
         schema = T.StructType([T.StructField(side.row_key, T.LongType()),
-                               T.StructField("_version", T.LongType())])
-        KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width,
-                                expected_rows=int(side.table.meta.get("loaded_rows") or 0))
+                               T.StructField("_version", T.LongType()),
+                               T.StructField("_on", T.LongType())])
+        if side.row_key == on:
+            KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width,
+                                    expected_rows=int(side.table.meta.get("loaded_rows") or 0))
+            return
+        rows = side.table.read().select(
+            side.row_key, F.lit(side.table.base_version).cast("long").alias("_version"),
+            F.col(on).cast("long").alias("_on"))
+        KeyedTable.create(spark, root, rows, side.row_key, check_keys=False,
+                          width=side.table.width, history=False,
+                          rows_hint=int(side.table.meta.get("loaded_rows") or 0))
 
     def rebuild(self) -> None:
         """Recompute the view from the sides' current tables and start new feed positions.
@@ -111,7 +128,7 @@ class JoinView:
          .repartition(BUCKET).sortWithinPartitions(self.on)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data.data_path))
         for i, s in enumerate(self.sides):
-            self._empty_state(self.spark, f"{self.root}/keys/gen{gen}-side{i + 1}", s)
+            self._new_state(self.spark, f"{self.root}/keys/gen{gen}-side{i + 1}", s, self.on)
         self.meta["generation"] = gen
         fs.write_json(self.spark, f"{self.root}/_view.json", self.meta)
         _remove_own(self.spark, stage)
@@ -236,17 +253,22 @@ class JoinView:
                 touched |= set(int(b) for b in summary["sb"]) if state.width == self.data.width \
                     else set(self.data.touched_buckets(changed.select(F.col(rk))))
             else:
-                old = (self.data.read(with_bucket=True).select(rk, BUCKET)
-                       .join(changed.select(rk), rk, "left_semi").select(BUCKET).distinct()
-                       .collect())
+                # Where the changed rows sit in the view now: their last join
+                # keys, looked up in the key state's touched buckets.
+                old = (state.read_buckets(state_touched).join(changed.select(rk), rk, "left_semi")
+                       .where(F.col("_on").isNotNull())
+                       .select(bucket_of("_on", self.data.width).alias("b")).distinct().collect())
                 touched |= {int(r[0]) for r in old}
             touched = sorted(touched)
             images = fresh.where(F.col("_change_type") != DELETE)
             added = self.changes_joined(k, images, partner_buckets)
             kept = self.data.read_buckets(touched).drop(BUCKET).join(keys, rk, "left_anti")
             self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
+            applied = fresh.select(
+                rk, F.col("_commit_version").alias("_version"),
+                F.when(F.col("_change_type") != DELETE, F.col(on)).cast("long").alias("_on"))
             new_state = (state.read_buckets(state_touched).drop(BUCKET).join(keys, rk, "left_anti")
-                         .unionByName(fresh.select(rk, F.col("_commit_version").alias("_version"))))
+                         .unionByName(applied))
             state.stage_rows(new_state, f"{stage}/state")
             fs.write_json(spark, done, {"touched": touched, "state_touched": state_touched,
                                         "rows": read_rows})
