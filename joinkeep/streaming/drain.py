@@ -31,13 +31,17 @@ def drain(stream: DataFrame, fn: Callable[[DataFrame, int], None],
 
 
 def preview(stream: DataFrame, spark: SparkSession, name: str | None = None) -> DataFrame:
-    """Drain a stream into an in-memory table with no checkpoint and read it by name.
+    """Drain a stream into an in-memory table with no kept position and read it by name.
 
-    Every call replays the stream from its start.  The memory sink keeps rows
-    on the driver, so the stream should be narrowed (a key bound) first.
+    Every call replays the stream from its start: its progress goes to a new
+    folder under the shared storage root that no later run reads (rather than
+    to a machine-local temporary folder).  The memory sink keeps rows on the
+    driver, so the stream should be narrowed (a key bound) first.
     """
+    from joinkeep.session import new_run_dir
     name = name or f"preview_{uuid.uuid4().hex[:12]}"
     q = (stream.writeStream.format("memory").queryName(name)
+         .option("checkpointLocation", new_run_dir(spark, "preview-progress"))
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.table(name)
