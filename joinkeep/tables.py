@@ -262,8 +262,19 @@ class KeyedTable:
         return df if with_bucket else df.drop(BUCKET)
 
     def read_buckets(self, buckets: list[int]) -> DataFrame:
-        """Rows of the given buckets only; the filter prunes partitions."""
-        return self.read(with_bucket=True).where(F.col(BUCKET).isin([int(b) for b in buckets]))
+        """Rows of the given buckets only.
+
+        Only the touched bucket folders are listed and read (the table's other
+        buckets are never listed), which keeps a small commit cheap on a table
+        with many buckets.
+        """
+        schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
+        paths = [f"{self.data_path}/{BUCKET}={int(b)}" for b in sorted(set(buckets))]
+        paths = [p for p in paths if fs.exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.data_path)
+                .parquet(*paths))
 
     def changes(self, from_version: int | None = None) -> DataFrame:
         """The change feed as a batch DataFrame, from a version on."""
