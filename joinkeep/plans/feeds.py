@@ -42,5 +42,5 @@ def land_changes(table: KeyedTable, feed: DataFrame, up_to: int | None = None) -
             .alias("rows_source"), "rows_updated", "rows_inserted", "rows_deleted",
             F.lit("landed change feed").alias("detail"))
 
-    table.commit("land", first, last, touched, new_rows, rows, history, "CDC")
+    table.commit("land", first, last, touched, new_rows, rows, history)
     return {"first": first, "last": last}

@@ -88,7 +88,7 @@ def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch
                         F.lit(0).cast("long").alias("rows_deleted"),
                         F.lit("upsert batch").alias("detail")))
 
-    table.commit("merge", accepted[0], accepted[-1], touched, new_rows, changes, history, "MERGE")
+    table.commit("merge", accepted[0], accepted[-1], touched, new_rows, changes, history)
     return {"accepted": accepted, "rejected": rejected}
 
 

@@ -380,7 +380,7 @@ class KeyedTable:
 
     def commit(self, label: str, first: int, last: int, touched: list[int],
                new_rows: DataFrame | None, change_rows: DataFrame | None,
-               history_rows, operation: str) -> None:
+               history_rows) -> None:
         """Apply one group of commits ``first``..``last``.
 
         ``new_rows`` are the touched buckets' new contents and ``change_rows``
