@@ -183,11 +183,7 @@ class JoinView:
         k = self.side_number(side)
         s = self.sides[k - 1]
         start = from_version if from_version is not None else s.table.base_version + 1
-        stream = s.table.spark.readStream.schema(s.table.feed_schema)
-        if max_files:
-            stream = stream.option("maxFilesPerTrigger", int(max_files))
-        stream = stream.parquet(s.table.changes_path).where(
-            F.col("_commit_version") >= F.lit(int(start)))
+        stream = s.table.change_stream(start, max_files)
         stats = {"rows": 0}
 
         def apply(batch: DataFrame, batch_id: int) -> None:

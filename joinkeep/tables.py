@@ -283,9 +283,17 @@ class KeyedTable:
             df = df.where(F.col("_commit_version") >= F.lit(int(from_version)))
         return df
 
-    def change_stream(self, from_version: int | None = None) -> DataFrame:
-        """The change feed as a stream of the files committed to it."""
-        df = self.spark.readStream.schema(self.feed_schema).parquet(self.changes_path)
+    def change_stream(self, from_version: int | None = None,
+                      max_files: int | None = None) -> DataFrame:
+        """The change feed as a stream of the files committed to it.
+
+        ``max_files`` caps the files per micro-batch, which bounds a batch's
+        size when a large backlog is drained.
+        """
+        reader = self.spark.readStream.schema(self.feed_schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", int(max_files))
+        df = reader.parquet(self.changes_path)
         if from_version is not None:
             df = df.where(F.col("_commit_version") >= F.lit(int(from_version)))
         return df
