@@ -237,7 +237,7 @@ def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def register_tables(spark: SparkSession, sf_dir: str, db: str | None = None) -> DataFrame:
     """Create the schema and name table1, table2 and joined, twice; count rows by name."""
-    db = db or f"cdf_test_{uuid.uuid4().hex[:10]}"
+    db = db or f"joinkeep_{uuid.uuid4().hex[:10]}"
     p = _pipeline(spark, sf_dir, "register", db=db)
     p.full_load()
     p.register()
@@ -320,7 +320,7 @@ def side1_tail_after_upsert(spark: SparkSession, sf_dir: str, lower_id: int | No
 def sql_key_slice(spark: SparkSession, sf_dir: str, lower_id=None, b: int = 2) -> DataFrame:
     """The same slice through parameterized SQL over the named side 1 table."""
     p = _side1_upserted(spark, sf_dir, "sql-slice", only=[b])
-    db = f"cdf_test_{uuid.uuid4().hex[:10]}"
+    db = f"joinkeep_{uuid.uuid4().hex[:10]}"
     catalog.register_schema(spark, db, p.root)
     catalog.register_table(spark, db, "table1", p.t1.data_path)
     lower = tail_bound(p.inputs.side1_full) if lower_id is None else lower_id

@@ -6,6 +6,7 @@ from joinkeep.functions.tags import int_tag, is_int_tag
 from joinkeep.operators.batches import conform, quarantined_rows, validation_report
 from joinkeep.schemas import SIDE1, SIDE1_BATCHES
 
+# Made-up tag texts for the test, including deliberately malformed ones.
 CASES = [
     (" 12", 12), ("12 ", 12), ("+7", 7), ("-0", 0), ("-2147483648", -2147483648),
     ("2147483647", 2147483647), ("2147483648", None), ("\t5", None), ("５", None),
@@ -35,6 +36,7 @@ def test_conform_flags_bad_rows(spark):
 
 
 def test_validation_and_quarantine(spark):
+    # Made-up batches for the test; batches 3 and 4 are broken on purpose.
     rows = [
         (2, 1, "1", "2", "u", None), (2, 2, "1", "2", "u", None),          # clean
         (3, 1, "1", "3", "u", None), (3, 1, "1", "3", "u", None),          # exact repeat
