@@ -28,9 +28,17 @@ class DuplicateSourceKeys(ValueError):
     """The source of an upsert holds a key more than once or a null key."""
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str | list[str]) -> DataFrame:
-    """Target rows without a source partner, plus every source row."""
+def upsert(target: DataFrame, source: DataFrame, key: str | list[str],
+           check: bool = False) -> DataFrame:
+    """Target rows without a source partner, plus every source row.
+
+    With ``check`` the source is first verified to hold each key once and no
+    null key (one aggregate job), so a bad source fails before anything is
+    written.
+    """
     keys = [key] if isinstance(key, str) else list(key)
+    if check:
+        check_unique_keys(source, keys)
     src = source.select(*target.columns)
     return target.join(src.select(*keys), keys, "left_anti").unionByName(src)
 

@@ -74,3 +74,13 @@ def test_upsert_replaces_every_column(spark):
     source = _side1(spark, [(1, 1, 2, "A", None), (9, 1, 2, "z", None)])
     got = sorted(tuple(r) for r in upsert(target, source, "id").collect())
     assert got == [(1, 1, 2, "A", None), (2, 1, 1, "b", None), (9, 1, 2, "z", None)]
+
+
+def test_upsert_refuses_repeated_or_null_source_keys(spark):
+    import pytest
+    from joinkeep.operators.merge import DuplicateSourceKeys
+    target = _side1(spark, [(1, 1, 1, "a", None)])
+    for rows in ([(2, 1, 2, "x", None), (2, 1, 2, "y", None)], [(None, 1, 2, "z", None)]):
+        with pytest.raises(DuplicateSourceKeys):
+            upsert(target, _side1(spark, rows), "id", check=True)
+    assert upsert(target, _side1(spark, [(2, 1, 2, "x", None)]), "id", check=True).count() == 2
