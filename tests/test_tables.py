@@ -75,3 +75,29 @@ def test_large_rewrites_split_by_key_range(spark, tmp_path):
     for v in by_bucket.values():
         v.sort()
         assert all(a[1] < b[0] for a, b in zip(v, v[1:]))
+
+
+def test_retry_after_failure_resumes_from_the_stage(spark, tmp_path, monkeypatch):
+    import pytest
+    t = _t1(spark, str(tmp_path / "t"))
+    b = spark.createDataFrame([(2, 3, "1", "2", "x", None), (2, 77, "1", "2", "new", None)],
+                              SIDE1_BATCHES)
+    real = KeyedTable.publish_changes
+    calls = {"n": 0}
+
+    def fail_once(self, *a, **k):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("made-up crash after the bucket overwrite, before the feed append")
+        return real(self, *a, **k)
+
+    monkeypatch.setattr(KeyedTable, "publish_changes", fail_once)
+    with pytest.raises(RuntimeError):
+        apply_batches(t, b)
+    # The data was already overwritten; recomputing now would see id 77 as stored.
+    t = KeyedTable(spark, t.root)
+    assert t.version == 1
+    assert apply_batches(t, b) == {"accepted": [2], "rejected": []}
+    ch = sorted((r["id"], r["_change_type"]) for r in t.changes().collect())
+    assert ch == [(3, "update_postimage"), (3, "update_preimage"), (77, "insert")]
+    assert t.read().count() == 31 and t.version == 2
