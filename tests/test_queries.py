@@ -19,3 +19,12 @@ def test_direct_queries_on_odd_rows(spark, odd, fn, sql, ordered):
 @pytest.mark.parametrize("fn,sql,ordered", STORED, ids=[f.__name__ for f, _, _ in STORED])
 def test_stored_queries(spark, sf001, fn, sql, ordered):
     assert_same(fn(spark, sf001), sf001, sql, ordered)
+
+
+ODD_STORED = [c for c in STORED if c[0].__name__ in (
+    "alternating_refresh", "one_to_many_refresh", "three_way_refresh", "stream_upsert_side2")]
+
+
+@pytest.mark.parametrize("fn,sql,ordered", ODD_STORED, ids=[f.__name__ for f, _, _ in ODD_STORED])
+def test_stored_queries_on_odd_rows(spark, odd, fn, sql, ordered):
+    assert_same(fn(spark, odd), odd, sql, ordered)
