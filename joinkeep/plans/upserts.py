@@ -68,7 +68,7 @@ def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch
                    (batch_col,)).drop("ok")
     touched = sorted({int(b) for a in accepted for b in bucket_sets[a] if b is not None})
     prior = table.read_buckets(touched).drop("_bucket")
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    now = datetime.now(timezone.utc)
     changes = capture_changes(prior, rows, table.key, batch_col, commit_time=now)
     new_rows = replay_batches(prior, rows, table.key, batch_col)
 

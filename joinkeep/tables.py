@@ -61,7 +61,8 @@ _made_here: set[str] = set()
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    """The current time, timezone-aware in UTC, so that any session time zone reads it right."""
+    return datetime.now(timezone.utc)
 
 
 def _made(path: str) -> str:
@@ -321,7 +322,7 @@ class KeyedTable:
         lines = []
         for r in rows:
             rec = dict(zip(HISTORY.fieldNames(), r))
-            rec["commit_time"] = rec["commit_time"].strftime(TS_TEXT_PY)
+            rec["commit_time"] = rec["commit_time"].astimezone(timezone.utc).strftime(TS_TEXT_PY)
             lines.append(json.dumps(rec))
         fs.write_text(self.spark, f"{self.history_path}/{name}", "\n".join(lines) + "\n")
 
