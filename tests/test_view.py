@@ -185,3 +185,37 @@ def test_many_to_one_side_moves_and_null_keys(spark, tmp_path):
     got = {r["row_id"]: (r["id"], r["batch1"]) for r in view.read().collect()}
     assert got[100] == (5, 1) and 101 not in got and got[200] == (2, 1)
     assert got[103] == (0, 2) and got[300] == (4, 2) and 102 not in got
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 1)])
+def test_three_sides_with_concurrent_changes(spark, tmp_path, order):
+    t1 = KeyedTable.create(spark, str(tmp_path / "t1"),
+                           spark.createDataFrame([s1(i) for i in range(8)], SIDE1), "id",
+                           capture=True, width=3)
+    t2 = KeyedTable.create(spark, str(tmp_path / "t2"),
+                           spark.createDataFrame([s2(i) for i in range(1, 10)], SIDE2), "id",
+                           capture=True, width=3)
+    rows3 = [(100 + i, i % 9, 3, 1, f"r3-{i}") for i in range(18)]
+    t3 = KeyedTable.create(spark, str(tmp_path / "t3"), spark.createDataFrame(rows3, SIDE3),
+                           "row_id", capture=True, width=5)
+    sides = [Side(t1, "id"), Side(t2, "id"), Side(t3, "row_id")]
+    view = JoinView.create(spark, str(tmp_path / "v"), sides, "id")
+    # Side 1 updates keys already in the view (2, 3), inserts 8 (no partners yet)
+    # and 9 (partners on both other sides).
+    apply_batches(t1, spark.createDataFrame(
+        [(2, 2, "1", "2", "u2", None), (2, 3, "1", "2", "u3", None),
+         (2, 8, "1", "2", "i8", None), (2, 9, "1", "2", "i9", None)], SIDE1_BATCHES))
+    land_changes(t2, spark.createDataFrame(feed2([
+        (3, 1, "update_preimage", 2), (3, 4, "update_postimage", 2), (2, 1, "delete", 3),
+        (8, 5, "insert", 3)]), SIDE2_FEED))
+    f3 = [(101, 1, "update_preimage", 2), (101, 9, "update_postimage", 2),
+          (200, 8, "insert", 3), (103, 3, "delete", 4)]
+    land_changes(t3, spark.createDataFrame(
+        [(r, i, 3, v, f"r3-{r}-{v}", t, v, T0) for r, i, t, v in f3], SIDE3_FEED))
+    for k in order:
+        view.refresh(k)
+    want = join_sides([t1.read(), t2.read(), t3.read()], "id", ["id", "id", "row_id"])
+    assert rows_of(view.read()) == rows_of(want)
+    got = {r["row_id"]: (r["id"], r["random1"], r["batch2"]) for r in view.read().collect()}
+    assert got[101] == (9, "i9", 1) and got[200] == (8, "i8", 5)
+    assert got[112] == (3, "u3", 4) and 103 not in got and 102 not in got
