@@ -24,6 +24,7 @@ key and only the touched buckets are rewritten.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from typing import Callable
 
@@ -272,8 +273,27 @@ class JoinView:
         self.data.overwrite_from_stage(f"{stage}/view", info["touched"],
                                        [x.row_key for x in self.sides])
         state.overwrite_from_stage(f"{stage}/state", info["state_touched"])
+        gen = int(self.meta.get("generation", 0))
+        fs.write_text(spark, f"{self.root}/refresh_log/gen{gen}-side{k}-{batch_id:09d}.json",
+                      json.dumps({"generation": gen, "side": k, "batch_id": int(batch_id),
+                                  "rows_read": int(info["rows"]),
+                                  "buckets_rewritten": len(info["touched"]),
+                                  "buckets": info["touched"]}) + "\n")
         return int(info["rows"])
 
+    def refresh_log(self) -> DataFrame:
+        """One row per applied micro-batch: side, batch id, change rows read and the
+        view buckets rewritten (a replayed batch overwrites its own record)."""
+        schema = T.StructType([
+            T.StructField("generation", T.LongType()), T.StructField("side", T.LongType()),
+            T.StructField("batch_id", T.LongType()), T.StructField("rows_read", T.LongType()),
+            T.StructField("buckets_rewritten", T.LongType()),
+            T.StructField("buckets", T.ArrayType(T.LongType()))])
+        path = f"{self.root}/refresh_log"
+        if not fs.exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(path)
+
 
 def bucket_of_field(field: str, width: int):
     """Bucket of the join key inside the latest-change struct ``_c``."""

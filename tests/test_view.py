@@ -219,3 +219,12 @@ def test_three_sides_with_concurrent_changes(spark, tmp_path, order):
     got = {r["row_id"]: (r["id"], r["random1"], r["batch2"]) for r in view.read().collect()}
     assert got[101] == (9, "i9", 1) and got[200] == (8, "i8", 5)
     assert got[112] == (3, "u3", 4) and 103 not in got and 102 not in got
+
+
+def test_refresh_log_records_each_micro_batch(spark, pair):
+    t1, t2, view = pair
+    land_changes(t2, spark.createDataFrame(feed2([(6, 1, "delete", 2)]), SIDE2_FEED))
+    view.refresh(2)
+    view.refresh(2)
+    log = view.refresh_log().collect()
+    assert [(r["side"], r["batch_id"], r["rows_read"], r["buckets"]) for r in log] == [(2, 0, 1, [0])]
