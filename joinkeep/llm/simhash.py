@@ -86,13 +86,12 @@ def close_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     a text has, so no bucket is crowded and none is capped.  All under one value
     are linked to the smallest there, after checking the complete distance.
     """
-    values = F.array(*[F.lit(x).cast("long") for x in balls(max_distance)])
-    entries = distinct.select(
-        "fingerprint", F.explode(F.transform(values, lambda x: x.bitwiseXOR(F.col("fingerprint"))))
-        .alias("value"))
-    met = entries.groupBy("value").agg(F.min("fingerprint").alias("b"),
-                                       F.collect_list("fingerprint").alias("members"))
-    return (met.where(F.size("members") > 1).select(F.explode("members").alias("a"), "b")
+    flips = F.array(*[F.lit(x).cast("long") for x in balls(max_distance)])
+    entries = distinct.select("fingerprint", F.explode(flips).alias("flip")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
+    met = (entries.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("members"))
+           .where("members > 1").select("value", "b"))
+    return (entries.join(met, "value").select(F.col("fingerprint").alias("a"), "b")
             .where((F.col("a") != F.col("b"))
                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
             .distinct())
@@ -109,7 +108,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gives an empty result.  Other columns are ignored.
     """
     prints = stored(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
+    first = stored(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct")
     groups = connected_components(close_links(first.select("fingerprint"), max_distance))
     first = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     first = first.withColumn("component", F.coalesce("component", "fingerprint"))
