@@ -70,7 +70,7 @@ def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove lines that an earlier document, or the same one, already had."""
+    """Remove sentences that an earlier document, or the same one, already had."""
     return line_dedup.without_repeats(table(spark, folder, "documents"))
 
 

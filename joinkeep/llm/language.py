@@ -69,10 +69,11 @@ def read_words(texts: list[bytes]) -> Words:
 
 def _in_lexicon(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
     """Each word's row of the lexicon, or the row after the last for an unknown word."""
+    if not len(lexicon):
+        return np.zeros(len(hashes), np.int64)
     place = np.searchsorted(lexicon, hashes)
-    found = place < len(lexicon)
-    found[found] = lexicon[place[found]] == hashes[found]
-    return np.where(found, place, len(lexicon))
+    place[place == len(lexicon)] = 0
+    return np.where(lexicon[place] == hashes, place, len(lexicon))
 
 
 def word_scores(found: Words, model: Model) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by hashing lines or paragraphs."""
+"""Passages that repeat across documents, found by hashing lines, sentences or paragraphs."""
 
 from __future__ import annotations
 
@@ -12,24 +12,32 @@ from pyspark.sql import functions as F
 
 from joinkeep.llm.storage import stored
 
-_SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
+# What ends a unit.  Sentences also end with their line.
+_SEPARATORS = {"sentence": re.compile(r"(?<=[.!?…])\s+|\n"), "line": re.compile(r"\n"),
+               "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _UNITS = "id long, start long, end long, digest binary"
 
 
 def units(text: str, unit: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
     """(start, end, digest) of the units of a text; the end includes the separator.
 
-    The digest ignores case and spacing.  Units of fewer than ``min_words`` words are left out.
+    The digest ignores case and spacing.  A unit of fewer than ``min_words`` words says
+    little alone, so its digest covers the unit before it as well; without one it is
+    left out, as are units without words.
     """
-    start = 0
+    start, before = 0, ""
     for stop, after in [*(m.span() for m in _SEPARATORS[unit].finditer(text)), (len(text), len(text))]:
         words = text[start:stop].lower().split()
-        if len(words) >= min_words:
-            yield start, after, hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+        if words:
+            own = " ".join(words)
+            if len(words) >= min_words or before:
+                content = own if len(words) >= min_words else f"{before}\n{own}"
+                yield start, after, hashlib.blake2b(content.encode(), digest_size=16).digest()
+            before = own
         start = after
 
 
-def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 5,
+def repeated_passages(docs: DataFrame, unit: str = "sentence", min_words: int = 5,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, start, end) of every unit that occurred before, in characters of the text.
 
@@ -54,16 +62,16 @@ def repeated_passages(docs: DataFrame, unit: str = "line", min_words: int = 5,
             .select(F.col("id").alias(id_col), "start", "end"))
 
 
-def without_repeats(docs: DataFrame, unit: str = "line", min_words: int = 5,
+def without_repeats(docs: DataFrame, unit: str = "sentence", min_words: int = 5,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with repeated lines or paragraphs removed.
+    """Every document without the lines, sentences or paragraphs that occurred before.
 
     Returns (id, text, removed) per row: ``removed`` lists the cut spans as
     (start, end) in characters of the original text, in order, empty where nothing
     repeats.  A null text stays null.  Other columns are ignored.
     """
-    cuts = (repeated_passages(docs, unit, min_words, id_col, text_col).distinct()
-            .groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")))
+    cuts = (repeated_passages(docs, unit, min_words, id_col, text_col)
+            .groupBy(id_col).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
