@@ -199,6 +199,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
                     .alias("run")).toArrow().to_pylist())
     rows.sort(key=lambda r: (r["id"], r["language"], r["run"]))
     languages = sorted({r["language"] for r in rows})
+    if not languages:
+        return Model([], *[np.zeros((0, 0), np.float32)] * 4)
     return train(languages, [r["run"].encode() for r in rows],
                  np.array([languages.index(r["language"]) for r in rows], np.int64))
 

@@ -49,6 +49,9 @@ _ADDRESS = re.compile(rf"[\w%+-]+(?:(?:\.|{_DOT})[\w%+-]+)*?(?P<at>{_AT}|@)[\w-]
 _SPELLED_IP = re.compile(rf"\b(?:[0-9]+|{_DIGIT}(?:[\s-]+{_DIGIT})*)(?:{_DOT}(?:[0-9]+|{_DIGIT}(?:[\s-]+{_DIGIT})*)){{3}}\b", re.I)
 _PIECE = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT})|\b(?P<digit>{_DIGIT})\b(?:[\s,-]+(?={_DIGIT}\b))?", re.I)
 
+# Top-level domains that make "name at host dot com" an address without any brackets.
+_ENDINGS = frozenset("com org net edu gov info biz io co uk us eu de at ch fr be es mx it nl".split())
+
 
 def _luhn(digits: str) -> bool:
     odd, even = digits[-1::-2], digits[-2::-2]
@@ -128,6 +131,9 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         a, b = _source(start, pieces, False), _source(end, pieces, True)
         while text[b - 1].isspace():
             b -= 1
+        worded = kind == 0 and " " in text[a:b] and not re.search(r"[\[({<]", text[a:b])
+        if worded and clear[start:end].rpartition(".")[2].lower() not in _ENDINGS:
+            continue
         if text[a:b] != clear[start:end] and not any(k == kind and s <= a and b <= e for s, k, e in plain):
             found.append((a, kind, b))
     return found
