@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then one or more ASCII digits, nothing else.
-INT_TAG_PATTERN = r"^[+-]?[0-9]+$"
+INT_TAG_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _trimmed(col: Column | str) -> Column:

@@ -25,7 +25,7 @@ def _converted(name: str, src_type: T.DataType, dst_type: T.DataType):
     if isinstance(src_type, T.StringType) and isinstance(
             dst_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         v = int_tag(c).cast(dst_type)
-        return v, c.isNull() | v.isNotNull()
+        return v, v.isNotNull()
     if type(src_type) is type(dst_type):
         return c, F.lit(True)
     v = c.try_cast(dst_type)

@@ -16,10 +16,16 @@ from pyspark.sql import functions as F
 ZORDER_BITS = 21
 
 
-def cluster_by_key(df: DataFrame, key: str | list[str], files: int) -> DataFrame:
-    """Rows range-partitioned into ``files`` partitions on ``key`` and sorted in each."""
+def _ranged(df: DataFrame, keys: list[str], files: int | None) -> DataFrame:
+    """Range partitions on ``keys``; without a number of files Spark sizes them by data."""
+    ranged = df.repartitionByRange(max(1, int(files)), *keys) if files else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
+def cluster_by_key(df: DataFrame, key: str | list[str], files: int | None = None) -> DataFrame:
+    """Rows range-partitioned on ``key``, into ``files`` partitions if given, and sorted in each."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.repartitionByRange(max(1, int(files)), *keys).sortWithinPartitions(*keys)
+    return _ranged(df, keys, files)
 
 
 def _scaled(col: str, lo: int | None, hi: int | None, bits: int) -> Column:
@@ -42,16 +48,13 @@ def interleave_bits(a: Column, b: Column, bits: int = ZORDER_BITS) -> Column:
     return z
 
 
-def zorder(df: DataFrame, first: str, second: str, files: int,
+def zorder(df: DataFrame, first: str, second: str, files: int | None = None,
            bits: int = ZORDER_BITS) -> DataFrame:
-    """Rows laid out in Z-order of two numeric columns across ``files`` files.
+    """Rows laid out in Z-order of two numeric columns , across ``files`` files if given.
 
     One small aggregate finds each column's range; the rewrite itself is one
     range shuffle on the interleaved value.
     """
     r = df.agg(F.min(first), F.max(first), F.min(second), F.max(second)).first()
     z = interleave_bits(_scaled(first, r[0], r[1], bits), _scaled(second, r[2], r[3], bits), bits)
-    return (df.withColumn("_z", z)
-            .repartitionByRange(max(1, int(files)), "_z")
-            .sortWithinPartitions("_z")
-            .drop("_z"))
+    return _ranged(df.withColumn("_z", z), ["_z"], files).drop("_z")

@@ -127,10 +127,10 @@ def quarantined_batch_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     batches = Inputs(spark, sf_dir).side1_batches
     report = ob.validation_report(batches, SIDE1)
     path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
-    (ob.quarantined_rows(batches, report)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = ob.quarantined_rows(batches, report)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_no").parquet(path))
-    out = spark.read.parquet(path)
+    out = spark.read.schema(rows.schema).parquet(path)
     return out.select("batch_no", "id", "table1", "batch1", "random1", "note1", "reasons")
 
 
@@ -193,8 +193,8 @@ def scan_path(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Stored tables -------------------------------------------------------------
 
 def full_load_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store both sides clustered by id, store their join and start change capture."""
-    p = _pipeline(spark, sf_dir, "full-load")
+    """Store and name both sides, clustered by id, and their join; start change capture."""
+    p = _pipeline(spark, sf_dir, "full-load", db=f"joinkeep_{uuid.uuid4().hex[:10]}")
     return p.full_load().read()
 
 
@@ -250,14 +250,14 @@ def register_tables(spark: SparkSession, sf_dir: str, db: str | None = None) ->
     return out
 
 
-def cluster_by_key(spark: SparkSession, sf_dir: str, files: int = 8) -> DataFrame:
+def cluster_by_key(spark: SparkSession, sf_dir: str, files: int | None = None) -> DataFrame:
     """side1_full rewritten into files that each cover one id range."""
     path = f"{new_run_dir(spark, 'cluster')}/side1"
     ol.cluster_by_key(Inputs(spark, sf_dir).side1_full, "id", files).write.parquet(path)
     return spark.read.schema(SIDE1).parquet(path)
 
 
-def zorder_two_columns(spark: SparkSession, sf_dir: str, files: int = 8) -> DataFrame:
+def zorder_two_columns(spark: SparkSession, sf_dir: str, files: int | None = None) -> DataFrame:
     """side3_full rewritten in Z-order of (id, row_id)."""
     side3 = Inputs(spark, sf_dir).side3_full
     path = f"{new_run_dir(spark, 'zorder')}/side3"

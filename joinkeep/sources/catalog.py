@@ -24,6 +24,10 @@ def _quote_path(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _plain_path(location: str) -> str:
+    return re.sub(r"^file:/+", "/", location).rstrip("/")
+
+
 def register_schema(spark: SparkSession, db: str, location: str) -> None:
     """Create the schema at ``location`` unless it exists."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:db) LOCATION {_quote_path(location)}",
@@ -32,7 +36,9 @@ def register_schema(spark: SparkSession, db: str, location: str) -> None:
 
 def register_table(spark: SparkSession, db: str, name: str, data_path: str,
                    partitioned: bool = True) -> None:
-    """Name a Parquet folder ``db.name`` unless the name exists; then load its partitions.
+    """Name a Parquet folder ``db.name`` unless it has that name; then load its partitions.
+
+    A name that is bound to another folder is an error.
 
     Registering after the data exists lets the catalog take the schema from
     the files.
@@ -40,6 +46,11 @@ def register_table(spark: SparkSession, db: str, name: str, data_path: str,
     full = f"{_name(db)}.{_name(name)}"
     if not spark.catalog.tableExists(full):
         spark.catalog.createTable(full, path=data_path, source="parquet")
+    else:
+        bound = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": full}).where(
+            "col_name = 'Location'").first()["data_type"]
+        if _plain_path(bound) != _plain_path(data_path):
+            raise ValueError(f"{full} is already bound to {bound}")
     if partitioned:
         spark.catalog.recoverPartitions(full)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def drain(stream: DataFrame, fn: Callable[[DataFrame, int], None],
-          checkpoint: str | None, max_files: int | None = None) -> dict:
+          checkpoint: str | None) -> dict:
     """Run ``fn(batch_df, batch_id)`` on every pending micro-batch, then stop.
 
     With a checkpoint, a later drain starts after the last batch committed;

@@ -67,7 +67,6 @@ class FoldedCopy:
         self.store.overwrite_from_stage(f"{stage}/rows", info["touched"])
         _remove_own(self.spark, stage)
 
-    def follow(self, stream: DataFrame, checkpoint: str | None = None,
-               max_files: int | None = None) -> dict:
+    def follow(self, stream: DataFrame, checkpoint: str | None = None) -> dict:
         """Fold every pending micro-batch of ``stream`` into the copy, then stop."""
         return drain(stream, self.apply, checkpoint or f"{self.root}/_checkpoint")

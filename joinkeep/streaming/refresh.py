@@ -76,12 +76,8 @@ class JoinView:
         joined = join_sides(frames, on, [s.row_key for s in sides])
         width = sides[0].table.width
         kwargs = {"rows_per_file": rows_per_file} if rows_per_file else {}
-        # An inner join has at most as many rows as its largest side when all
-        # but one side hold one row per join key.
-        hint = max(int(s.table.meta.get("loaded_rows") or 0) for s in sides) or None
         KeyedTable.create(spark, f"{root}/stored", joined, on, capture=False,
-                          check_keys=False, width=width, history=False, rows_hint=hint,
-                          **kwargs)
+                          check_keys=False, width=width, history=False, **kwargs)
         for i, s in enumerate(sides):
             cls._new_state(spark, f"{root}/keys/side{i + 1}", s, on)
         fs.write_json(spark, f"{root}/_view.json", {
@@ -103,15 +99,13 @@ class JoinView:
                                T.StructField("_version", T.LongType()),
                                T.StructField("_on", T.LongType())])
         if side.row_key == on:
-            KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width,
-                                    expected_rows=int(side.table.meta.get("loaded_rows") or 0))
+            KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width)
             return
         rows = side.table.read().select(
             side.row_key, F.lit(side.table.base_version).cast("long").alias("_version"),
             F.col(on).cast("long").alias("_on"))
         KeyedTable.create(spark, root, rows, side.row_key, check_keys=False,
-                          width=side.table.width, history=False,
-                          rows_hint=int(side.table.meta.get("loaded_rows") or 0))
+                          width=side.table.width, history=False)
 
     def rebuild(self) -> None:
         """Recompute the view from the sides' current tables and start new feed positions.

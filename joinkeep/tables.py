@@ -192,7 +192,7 @@ class KeyedTable:
                capture: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET,
                rows_per_file: int = ROWS_PER_FILE, check_keys: bool = True,
                width: int | None = None, version: int = 1,
-               history: bool = True, rows_hint: int | None = None) -> "KeyedTable":
+               history: bool = True) -> "KeyedTable":
         """Full load: write ``rows`` as a new table at ``root``.
 
         Fails if the location already holds data, or (with ``check_keys``) if a
@@ -212,10 +212,7 @@ class KeyedTable:
         # Range partitioning on (bucket, key) samples the keys, so a bucket
         # holding a dense run of keys is split across tasks into disjoint key
         # ranges; every file is sorted by key and files never overlap.
-        if n is None and rows_hint is not None:
-            n_files = max(1, math.ceil(rows_hint / max(1, layout.rows_per_file)))
-        else:
-            n_files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n is not None else None
+        n_files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n is not None else None
         (_clustered(out, key, n_files)
          .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
         fs.mkdirs(spark, f"{root}/data")
@@ -223,8 +220,7 @@ class KeyedTable:
         fs.mkdirs(spark, f"{root}/history")
         meta = {"key": key, "schema": rows.schema.jsonValue(), "width": layout.width,
                 "rows_per_file": layout.rows_per_file, "capture": False,
-                "version": version, "base_version": version,
-                "loaded_rows": n if n is not None else rows_hint}
+                "version": version, "base_version": version}
         fs.write_json(spark, f"{root}/_table.json", meta)
         t = cls(spark, root)
         entries = [(version, _now(), "WRITE", n, 0, n, 0, "full load")]
@@ -240,19 +236,14 @@ class KeyedTable:
 
     @classmethod
     def create_empty(cls, spark: SparkSession, root: str, schema: T.StructType, key: str,
-                     width: int, rows_per_file: int = ROWS_PER_FILE,
-                     expected_rows: int = 0) -> "KeyedTable":
-        """An empty table with a given layout; no Spark job runs.
-
-        ``expected_rows`` is the size it may grow to, used to size rewrites.
-        """
+                     width: int, rows_per_file: int = ROWS_PER_FILE) -> "KeyedTable":
+        """An empty table with a given layout; no Spark job runs."""
         root = root.rstrip("/")
         for sub in ("data", "changes", "history"):
             fs.mkdirs(spark, f"{root}/{sub}")
         fs.write_json(spark, f"{root}/_table.json", {
             "key": key, "schema": schema.jsonValue(), "width": int(width),
-            "rows_per_file": rows_per_file, "capture": False, "version": 0, "base_version": 0,
-            "loaded_rows": int(expected_rows)})
+            "rows_per_file": rows_per_file, "capture": False, "version": 0, "base_version": 0})
         return cls(spark, root)
 
     # Reading --------------------------------------------------------------
@@ -341,20 +332,12 @@ class KeyedTable:
         (rows.withColumn(BUCKET, bucket_of(self.key, self.width))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
-    def _estimated_rows(self, touched: list[int] | None) -> int:
-        """Rows held by the touched buckets, from the loaded size and bucket count."""
-        loaded = int(self.meta.get("loaded_rows") or 0)
-        if touched is None:
-            return loaded
-        buckets = max(1, len(fs.child_dirs(self.spark, self.data_path)))
-        return (loaded * len(touched)) // buckets + len(touched)
-
     def overwrite_from_stage(self, path: str, touched: list[int],
                              sort_keys: list[str] | None = None) -> None:
         """Replace the touched buckets with the staged rows; only those buckets are rewritten.
 
-        A rewrite estimated to fit one file is written by one task.  A larger
-        one is range-partitioned on (bucket, key, ``sort_keys``), so a bucket
+        Staged rows that fit one file are written by one task.  A larger set
+        is range-partitioned on (bucket, key, ``sort_keys``), so a bucket
         or a key holding many rows (a hot join key in a view) is split across
         tasks; every file is sorted and files of a bucket never overlap.
         A touched bucket with no staged rows is overwritten with an empty file set.
@@ -367,7 +350,7 @@ class KeyedTable:
             keys = [self.key] + [k for k in (sort_keys or []) if k != self.key]
             schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
             staged = self.spark.read.schema(schema).parquet(path)
-            files = math.ceil(self._estimated_rows(touched) / max(1, int(self.meta["rows_per_file"])))
+            files = math.ceil(staged.count() / max(1, int(self.meta["rows_per_file"])))
             if files <= 1:
                 out = staged.repartition(1).sortWithinPartitions(BUCKET, *keys)
             else:
@@ -429,13 +412,14 @@ class KeyedTable:
         _remove_own(self.spark, stage)
 
     def reload(self, rows: DataFrame, check_keys: bool = True) -> None:
-        """Replace every row by a full reload, as a new commit.
+        """Replace every row by a full reload that stands at the last applied version.
 
-        Readers of the change feed that start afresh begin after this commit;
-        changes recorded before it are history, not pending work.
+        The reload takes no version of its own, so the next upstream commit or
+        batch is still ahead of the table.  Readers of the change feed that start
+        afresh begin after it; changes recorded before it are history.
         """
-        version = self.version + 1
-        stage = _made(self._stage_path(f"reload-{version}"))
+        version = self.version
+        stage = _made(self._stage_path(f"reload-{version}-{uuid.uuid4().hex[:8]}"))
         if check_keys:
             plan_layout(self.spark, rows, self.key, check_keys=True)
         rows.write.mode("overwrite").parquet(f"{stage}/data")
@@ -445,7 +429,6 @@ class KeyedTable:
         (_clustered(staged.withColumn(BUCKET, bucket_of(self.key, self.width)), self.key, files)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path))
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
-        self.meta["version"] = version
         self.meta["base_version"] = version
         self._save_meta()
         _remove_own(self.spark, stage)

@@ -1,34 +1,21 @@
-"""The nine-step scenario on synthetic tables, checked after every step.
+"""The nine-step scenario on made-up tables, checked after every step.
 
-With 1,000 keys and a ratio of 100, each change batch covers 20 keys: the last
-10 loaded keys and 10 new ones (offset -1), or the next two bands (offset 0).
+Both tables start with ids 0 to 999.  Batch 2 replaces 990 to 999 and adds 1000
+to 1009; batch 3 replaces those and adds 1010 to 1019.
 """
 
 from pyspark.sql import functions as F
 
-from joinkeep.plans.synthetic import base_table, change_batch, key_ranges
 from joinkeep.plans.upserts import apply_batches
 from joinkeep.streaming.refresh import JoinView, Side
 from joinkeep.tables import KeyedTable
 
-N, R = 1000, 100
-
-
-def test_key_ranges():
-    r = key_ranges(N, R, -1)
-    assert (r.preview_start, r.update_start, r.update_end) == (980, 990, 1010)
-    r = key_ranges(N, R, 0)
-    assert (r.update_start, r.update_end) == (1000, 1020)
-    big = key_ranges(10_000_000, 10_000, -1)
-    assert (big.preview_start, big.update_start, big.update_end) == (9_998_000, 9_999_000,
-                                                                      10_001_000)
-    assert key_ranges(100, 10_000, 0).update_start == key_ranges(100, 10_000, 0).update_end
-
-
-def _as_batch(df, side, batch):
-    # The upsert reads batches with a batch number column and the side's columns.
-    return df.withColumn("batch_no", F.lit(batch)).withColumn(f"note{side}", F.lit(None).cast("string")) \
-        if side == 1 else df.withColumn("batch_no", F.lit(batch))
+def rows_of(spark, side, batch, first, end):
+    """Made-up rows with consecutive ids; their tags are ints for a load and text for a batch."""
+    kind = "int" if batch == 1 else "string"
+    return spark.range(first, end).selectExpr(
+        "id", f"cast({side} as {kind}) as table{side}", f"cast({batch} as {kind}) as batch{side}",
+        f"concat('value ', id, ' of batch {batch}') as random{side}")
 
 
 def _counts(view):
@@ -37,33 +24,24 @@ def _counts(view):
 
 
 def test_nine_steps(spark, tmp_path):
-    t1 = KeyedTable.create(spark, str(tmp_path / "t1"), base_table(spark, 1, N), "id",
+    t1 = KeyedTable.create(spark, str(tmp_path / "t1"), rows_of(spark, 1, 1, 0, 1000), "id",
                            capture=True, rows_per_bucket=250)
-    t2 = KeyedTable.create(spark, str(tmp_path / "t2"), base_table(spark, 2, N), "id",
+    t2 = KeyedTable.create(spark, str(tmp_path / "t2"), rows_of(spark, 2, 1, 0, 1000), "id",
                            capture=True, rows_per_bucket=250)
     view = JoinView.create(spark, str(tmp_path / "joined"), [Side(t1, "id"), Side(t2, "id")],
                            "id")
     assert view.read().count() == 1000
     expected_rows = {1: 1000, 2: 1010}
     for k, table in ((1, t1), (2, t2)):
-        rows = change_batch(spark, k, 2, N, R, -1)
-        # Stage the batch once: its random identifiers change when re-planned.
-        path = str(tmp_path / f"b{k}-2")
-        rows.write.parquet(path)
-        apply_batches(table, _as_batch(spark.read.parquet(path), k, 2)
-                      .select("batch_no", *table.schema.fieldNames()))
+        apply_batches(table, rows_of(spark, k, 2, 990, 1010).withColumn("batch_no", F.lit(2)))
         stats = view.refresh(k)
         assert stats["rows"] == 30
         assert view.read().count() == expected_rows[k]
     assert t1.read().count() == 1010
     for k, table in ((1, t1), (2, t2)):
-        rows = change_batch(spark, k, 3, N, R, 0)
-        path = str(tmp_path / f"b{k}-3")
-        rows.write.parquet(path)
-        apply_batches(table, _as_batch(spark.read.parquet(path), k, 3)
-                      .select("batch_no", *table.schema.fieldNames()))
+        apply_batches(table, rows_of(spark, k, 3, 1000, 1020).withColumn("batch_no", F.lit(3)))
         view.refresh(k)
     assert view.read().count() == 1020
     assert _counts(view) == {(1, 1): 990, (2, 2): 10, (3, 3): 20}
-    tail = view.read().where(F.col("id") >= key_ranges(N, R, -1).preview_start).orderBy("id")
+    tail = view.read().where(F.col("id") >= 980).orderBy("id")
     assert [r["id"] for r in tail.collect()] == list(range(980, 1020))

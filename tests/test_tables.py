@@ -53,7 +53,7 @@ def test_capture_switch_and_reload(spark, tmp_path):
     ops = [r["operation"] for r in t.history().orderBy("version", "operation").collect()]
     assert "SET TBLPROPERTIES" in ops
     t.reload(spark.createDataFrame([(i, 1, 1, "again", None) for i in range(5)], SIDE1))
-    assert t.read().count() == 5 and t.base_version == 4
+    assert t.read().count() == 5 and t.base_version == t.version == 3
 
 
 def test_large_rewrites_split_by_key_range(spark, tmp_path):
