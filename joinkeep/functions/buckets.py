@@ -1,8 +1,8 @@
 """Key buckets: the Hive-style partition a stored row lives in.
 
 Stored tables are partitioned by ``_bucket = floor(key / width)``.  Ordered keys
-that change in contiguous runs then touch few buckets, a key range prunes
-buckets, and an upsert rewrites only the buckets its keys fall in.
+that change in contiguous runs then touch few buckets, and an upsert rewrites
+only the buckets its keys fall in.
 """
 
 from __future__ import annotations
