@@ -71,6 +71,13 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def unpublished(spark: SparkSession, root: str) -> list[str]:
+    """Stages under ``root`` that are complete but were not published."""
+    stages = [f"{root}/{name}" for name in child_dirs(spark, root)]
+    return [s for s in stages
+            if exists(spark, f"{s}/_STAGED") and not exists(spark, f"{s}/_PUBLISHED")]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs_path(spark, path)
     out = fs.create(p, True)

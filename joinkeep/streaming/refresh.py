@@ -4,17 +4,21 @@ The view joins two or more keyed sides on one join key.  Each side has a row
 key: the join key itself for a one-row-per-key side, or its own key (such as
 ``row_id``) for a side with many rows per join key.  The view keeps every
 side's row key, so a change is applied by retracting the view rows that hold
-the changed side row and adding that row's new image joined to the other
+the changed side row and adding that row as it stands now, joined to the other
 sides' current tables:
 
-    view' = view.join(changed_keys, side_key, "left_anti")
-                .unionByName(after_images.join(other sides, join_key))
+    changed = row keys in the micro-batch
+    view'   = view.join(changed, row_key, "left_anti")
+                  .unionByName(side.join(changed, row_key, "left_semi").join(other sides, join_key))
 
-Within a micro-batch only the latest change per row key counts (an aggregate,
-never a sort of the whole batch).  Each side also keeps a key state, the last
-version applied per row key, so that a change older than one already applied,
-arriving in a later micro-batch, changes nothing.  Applying a change twice
-gives the same view, which makes a replayed micro-batch harmless.
+The feed only says which rows changed; their values come from the side's table.
+So late, repeated and replayed changes are harmless, however the feed is cut
+into micro-batches.
+
+A row of a many-row side can have moved several times, and a refresh from
+another side may have placed it at any join key it had on the way.  It is
+retracted from the buckets of all join keys in its pending changes, of the one
+it was placed at last and of the one it has now.
 
 The join runs inside ``foreachBatch`` against fresh reads of the other sides,
 because a join before the sink would lose the keys that no longer have a
@@ -25,6 +29,7 @@ key and only the touched buckets are rewritten.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
@@ -34,7 +39,6 @@ from pyspark.sql import types as T
 
 from joinkeep import fs
 from joinkeep.functions.buckets import BUCKET, bucket_of
-from joinkeep.functions.changes import DELETE, UPDATE_PREIMAGE, change_rank
 from joinkeep.operators.joins import check_payloads, join_sides
 from joinkeep.streaming.drain import drain
 from joinkeep.tables import KeyedTable, _made, _remove_own
@@ -79,60 +83,49 @@ class JoinView:
         KeyedTable.create(spark, f"{root}/stored", joined, on, capture=False,
                           check_keys=False, width=width, history=False, **kwargs)
         for i, s in enumerate(sides):
-            cls._new_state(spark, f"{root}/keys/side{i + 1}", s, on)
+            cls._new_places(spark, f"{root}/keys/side{i + 1}", s, on)
         fs.write_json(spark, f"{root}/_view.json", {
             "on": on, "generation": 0,
             "sides": [{"root": s.table.root, "row_key": s.row_key} for s in sides]})
         return cls(spark, root)
 
     @staticmethod
-    def _new_state(spark: SparkSession, root: str, side: Side, on: str) -> None:
-        """Key state of one side: per row key, the last version applied and the
-        join key it was joined on (``_on``).
-
-        For a side keyed by the join key the state starts empty.  For a side
-        with many rows per join key it starts with every row's current join
-        key, so a later change finds the view rows to retract by a lookup in
-        the state's touched buckets rather than a scan of the view.
+    def _new_places(spark: SparkSession, root: str, side: Side, on: str) -> None:
+        """For a side with many rows per join key: the join key of each row (``_on``).
+
+        A later change finds the view rows to retract by a lookup in this
+        table's touched buckets rather than a scan of the view.
         """
-        schema = T.StructType([T.StructField(side.row_key, T.LongType()),
-                               T.StructField("_version", T.LongType()),
-                               T.StructField("_on", T.LongType())])
-        if side.row_key == on:
-            KeyedTable.create_empty(spark, root, schema, side.row_key, side.table.width)
-            return
-        rows = side.table.read().select(
-            side.row_key, F.lit(side.table.base_version).cast("long").alias("_version"),
-            F.col(on).cast("long").alias("_on"))
-        KeyedTable.create(spark, root, rows, side.row_key, check_keys=False,
-                          width=side.table.width, history=False)
+        if side.row_key != on:
+            rows = side.table.read().select(side.row_key, F.col(on).alias("_on"))
+            KeyedTable.create(spark, root, rows, side.row_key, check_keys=False,
+                              width=side.table.width, history=False)
 
     def rebuild(self) -> None:
         """Recompute the view from the sides' current tables and start new feed positions.
 
-        Used after a side is reloaded in full: earlier changes are not replayed,
-        each side's next refresh reads only commits after its latest full load.
+        Used after a side is reloaded in full.  Each side's next refresh starts
+        with the change files that are committed after this call.
         """
+        self._finish_refreshes()
+        self.meta["generation"] = gen = int(self.meta.get("generation", 0)) + 1
+        for k, s in enumerate(self.sides, start=1):
+            drain(s.table.change_stream(), lambda batch, batch_id: None, self.checkpoint(k))
         frames = [s.table.read() for s in self.sides]
         joined = join_sides(frames, self.on, [s.row_key for s in self.sides])
-        gen = int(self.meta.get("generation", 0)) + 1
-        stage = _made(f"{self.root}/_stage/rebuild-{gen}")
-        joined.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(self.data.schema).parquet(stage)
-        (staged.withColumn(BUCKET, bucket_of(self.on, self.data.width))
-         .repartition(BUCKET).sortWithinPartitions(self.on)
+        order = [self.on, *(s.row_key for s in self.sides if s.row_key != self.on)]
+        (joined.withColumn(BUCKET, bucket_of(self.on, self.data.width))
+         .repartitionByRange(BUCKET, *order).sortWithinPartitions(BUCKET, *order)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data.data_path))
-        for i, s in enumerate(self.sides):
-            self._new_state(self.spark, f"{self.root}/keys/gen{gen}-side{i + 1}", s, self.on)
-        self.meta["generation"] = gen
+        for k, s in enumerate(self.sides, start=1):
+            self._new_places(self.spark, f"{self.root}/keys/gen{gen}-side{k}", s, self.on)
         fs.write_json(self.spark, f"{self.root}/_view.json", self.meta)
-        _remove_own(self.spark, stage)
 
     # Reading --------------------------------------------------------------
     def read(self) -> DataFrame:
         return self.data.read()
 
-    def _state(self, k: int) -> KeyedTable:
+    def _places(self, k: int) -> KeyedTable:
         gen = int(self.meta.get("generation", 0))
         name = f"side{k}" if gen == 0 else f"gen{gen}-side{k}"
         return KeyedTable(self.spark, f"{self.root}/keys/{name}")
@@ -148,7 +141,7 @@ class JoinView:
 
     def changes_joined(self, side: int, changes: DataFrame,
                        buckets: dict[int, list[int]] | None = None) -> DataFrame:
-        """After-images of one side's changes joined to the other sides' current tables.
+        """Changed rows of one side joined to the other sides' current tables.
 
         ``buckets[i]`` lists the buckets of side i that can hold a partner; a
         side keyed by the join key is then read from those buckets only.
@@ -176,104 +169,76 @@ class JoinView:
         Returns the micro-batches run and the change rows they read.
         """
         k = self.side_number(side)
-        s = self.sides[k - 1]
-        start = from_version if from_version is not None else s.table.base_version + 1
-        stream = s.table.change_stream(start, max_files)
+        self._finish_refreshes()
+        table = self.sides[k - 1].table
+        start = from_version if from_version is not None else table.base_version + 1
         stats = {"rows": 0}
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             stats["rows"] += self._apply_batch(k, batch, batch_id)
             if on_written:
                 on_written(batch_id)
-            _remove_own(self.spark, self._stage(k, batch_id))
 
-        runs = drain(stream, apply, self.checkpoint(k))
+        runs = drain(table.change_stream(start, max_files), apply, self.checkpoint(k))
         return {"batches": runs["batches"], "rows": stats["rows"]}
 
-    def _stage(self, k: int, batch_id: int) -> str:
-        return f"{self.root}/_stage/gen{int(self.meta.get('generation', 0))}-side{k}-{batch_id}"
-
     def _apply_batch(self, k: int, batch: DataFrame, batch_id: int) -> int:
-        spark = self.spark
-        side = self.sides[k - 1]
-        rk, on = side.row_key, self.on
-        cols = side.table.schema.fieldNames()
-        stage = self._stage(k, batch_id)
-        done = f"{stage}/_STAGED"
-        state = self._state(k)
-        if not fs.exists(spark, done):
-            _made(stage)
-            # Latest change per row key, with the count of change rows read.
-            after = F.col("_change_type") != UPDATE_PREIMAGE
-            order = F.when(after, F.struct(F.col("_commit_version"), change_rank()))
-            image = F.when(after, F.struct(*[F.col(c) for c in cols + ["_change_type",
-                                                                     "_commit_version"]]))
-            latest = (batch.groupBy(rk)
-                      .agg(F.max_by(image, order).alias("_c"), F.count(F.lit(1)).alias("_n")))
-            latest.write.mode("overwrite").parquet(f"{stage}/latest")
-            latest = spark.read.parquet(f"{stage}/latest")
-            changed = latest.where(F.col("_c").isNotNull())
-            live = F.col("_c._change_type") != DELETE
-            keyed_by_join = [i for i, s in enumerate(self.sides, start=1)
-                             if i != k and s.row_key == on]
-            # One small aggregate: rows read and the bucket numbers touched
-            # (bounded by the tables' bucket counts).
-            summary = latest.agg(
-                F.sum("_n").alias("rows"),
-                F.collect_set(F.when(F.col("_c").isNotNull(), bucket_of(rk, state.width)))
-                .alias("sb"),
-                F.collect_set(F.when(live, bucket_of_field(on, self.data.width))).alias("nb"),
-                *[F.collect_set(F.when(live, bucket_of_field(on, self.sides[i - 1].table.width)))
-                  .alias(f"ob{i}") for i in keyed_by_join],
-            ).first()
-            partner_buckets = {i: [int(b) for b in summary[f"ob{i}"]] for i in keyed_by_join}
-            read_rows = int(summary["rows"] or 0)
-            state_touched = sorted(int(b) for b in summary["sb"])
-            # Drop changes older than what the view already applied for the key;
-            # only the key state's touched buckets are read.
-            seen = state.read_buckets(state_touched).select(rk, F.col("_version").alias("_seen"))
-            fresh = (changed.join(seen, rk, "left")
-                     .where(F.col("_seen").isNull()
-                            | (F.col("_seen") <= F.col("_c._commit_version")))
-                     .select(*[F.col("_c").getField(c).alias(c)
-                               for c in [rk] + [x for x in cols if x != rk]
-                               + ["_change_type", "_commit_version"]]))
-            touched = set(int(b) for b in summary["nb"])
-            keys = fresh.select(rk)
-            if rk == on:
-                touched |= set(int(b) for b in summary["sb"]) if state.width == self.data.width \
-                    else set(self.data.touched_buckets(changed.select(F.col(rk))))
-            else:
-                # Where the changed rows sit in the view now: their last join
-                # keys, looked up in the key state's touched buckets.
-                old = (state.read_buckets(state_touched).join(changed.select(rk), rk, "left_semi")
-                       .where(F.col("_on").isNotNull())
-                       .select(bucket_of("_on", self.data.width).alias("b")).distinct().collect())
-                touched |= {int(r[0]) for r in old}
-            touched = sorted(touched)
-            images = fresh.where(F.col("_change_type") != DELETE)
-            added = self.changes_joined(k, images, partner_buckets)
-            kept = self.data.read_buckets(touched).drop(BUCKET).join(keys, rk, "left_anti")
-            self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
-            applied = fresh.select(
-                rk, F.col("_commit_version").alias("_version"),
-                F.when(F.col("_change_type") != DELETE, F.col(on)).cast("long").alias("_on"))
-            new_state = (state.read_buckets(state_touched).drop(BUCKET).join(keys, rk, "left_anti")
-                         .unionByName(applied))
-            state.stage_rows(new_state, f"{stage}/state")
-            fs.write_json(spark, done, {"touched": touched, "state_touched": state_touched,
-                                        "rows": read_rows})
-        info = fs.read_json(spark, done)
-        self.data.overwrite_from_stage(f"{stage}/view", info["touched"],
-                                       [x.row_key for x in self.sides])
-        state.overwrite_from_stage(f"{stage}/state", info["state_touched"])
-        gen = int(self.meta.get("generation", 0))
-        fs.write_text(spark, f"{self.root}/refresh_log/gen{gen}-side{k}-{batch_id:09d}.json",
-                      json.dumps({"generation": gen, "side": k, "batch_id": int(batch_id),
-                                  "rows_read": int(info["rows"]),
-                                  "buckets_rewritten": len(info["touched"]),
+        spark, on = self.spark, self.on
+        table, rk = self.sides[k - 1].table, self.sides[k - 1].row_key
+        stage = _made(f"{self.root}/_stage/side{k}-{batch_id}-{uuid.uuid4().hex[:12]}")
+        # The changed row keys with every view bucket their changes name.
+        (batch.groupBy(rk, bucket_of(on, self.data.width).alias("_place"))
+         .agg(F.count(F.lit(1)).alias("_n")).write.parquet(f"{stage}/changed"))
+        changed = spark.read.parquet(f"{stage}/changed")
+        # Only bucket numbers and a count reach the driver.
+        one_per_key = {i: s.table for i, s in enumerate(self.sides, start=1) if i != k and s.row_key == on}
+        partners = [F.collect_set(bucket_of(on, t.width)).alias(f"side{i}") for i, t in one_per_key.items()]
+        found = changed.agg(F.sum("_n").alias("rows"), F.collect_set("_place").alias("view"),
+                            F.collect_set(bucket_of(rk, table.width)).alias("own"),
+                            *(partners if rk == on else [])).first()
+        rows_read, touched, own = int(found["rows"] or 0), set(found["view"]), sorted(found["own"])
+        current = table.read_buckets(own).drop(BUCKET).join(changed, rk, "left_semi")
+        if rk != on:
+            # Rows also sit where they were placed last, and go where they are now.
+            places = self._places(k)
+            placed = places.read_buckets(own).drop(BUCKET)
+            last = placed.join(changed, rk, "left_semi").select(F.col("_on").alias(on))
+            found = current.select(on).unionByName(last).agg(
+                F.collect_set(bucket_of(on, self.data.width)).alias("view"), *partners).first()
+            touched |= set(found["view"])
+            placed = placed.join(changed, rk, "left_anti").unionByName(
+                current.select(rk, F.col(on).alias("_on")))
+            places.stage_rows(placed, f"{stage}/places")
+        touched = sorted(touched)
+        added = self.changes_joined(k, current, {i: found[f"side{i}"] for i in one_per_key})
+        kept = self.data.read_buckets(touched).drop(BUCKET).join(changed, rk, "left_anti")
+        self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
+        fs.write_json(spark, f"{stage}/_STAGED", {
+            "side": k, "batch_id": int(batch_id), "touched": touched, "own": own,
+            "rows": rows_read})
+        return self._publish(stage)
+
+    def _finish_refreshes(self) -> None:
+        """Publish what a refresh staged in full before a crash.
+
+        This comes before any other change to the view, which the old stage would undo.
+        """
+        for stage in fs.unpublished(self.spark, f"{self.root}/_stage"):
+            self._publish(stage)
+
+    def _publish(self, stage: str) -> int:
+        info = fs.read_json(self.spark, f"{stage}/_STAGED")
+        k, gen = info["side"], int(self.meta.get("generation", 0))
+        self.data.overwrite_from_stage(f"{stage}/view", info["touched"], [s.row_key for s in self.sides])
+        if self.sides[k - 1].row_key != self.on:
+            self._places(k).overwrite_from_stage(f"{stage}/places", info["own"])
+        fs.write_text(self.spark, f"{self.root}/refresh_log/gen{gen}-side{k}-{info['batch_id']:09d}.json",
+                      json.dumps({"generation": gen, "side": k, "batch_id": info["batch_id"],
+                                  "rows_read": info["rows"], "buckets_rewritten": len(info["touched"]),
                                   "buckets": info["touched"]}) + "\n")
-        return int(info["rows"])
+        fs.write_text(self.spark, f"{stage}/_PUBLISHED", "")
+        _remove_own(self.spark, stage)
+        return info["rows"]
 
     def refresh_log(self) -> DataFrame:
         """One row per applied micro-batch: side, batch id, change rows read and the
@@ -288,8 +253,3 @@ class JoinView:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).json(path)
 
-
-def bucket_of_field(field: str, width: int):
-    """Bucket of the join key inside the latest-change struct ``_c``."""
-    w = int(width)
-    return F.expr(f"(_c.`{field}` - pmod(_c.`{field}`, {w}L)) div {w}L")

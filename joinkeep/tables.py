@@ -14,9 +14,10 @@ A table lives in one folder:
 A commit stages its change rows and the new contents of the buckets it
 touches, both computed from the old data; then it overwrites only those
 buckets (dynamic partition overwrite), moves the staged change files into
-``changes/`` and appends its history rows.  A retry after a crash finds the
-finished stage and resumes from it instead of recomputing, which would label
-inserts as updates.  The metadata file records the last finished version.
+``changes/`` and appends its history rows.  After a crash the next writer first
+finishes a complete stage, whatever work it was asked for itself: planning on
+half-published data would label inserts as updates.  The metadata file records
+the last finished version.
 
 There is one writer per table at a time.  Readers are not isolated from a
 commit in progress.
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 
 from joinkeep import fs
 from joinkeep.functions.buckets import BUCKET, bucket_of
+from joinkeep.operators.changes import without_preimages
 from joinkeep.schemas import feed_schema
 
 HISTORY = T.StructType([
@@ -112,6 +114,9 @@ def plan_layout(spark: SparkSession, rows: DataFrame, key: str,
                 check_keys: bool = True) -> tuple[Layout, int]:
     """Bucket width from the key range and row count, with one aggregate job.
 
+    Keys that are not whole numbers have no range to cut: they get hash buckets,
+    which a negative width stands for (see :func:`bucket_of`).
+
     With ``check_keys`` the same job counts null and repeated keys and the
     load fails on either.
     """
@@ -125,6 +130,8 @@ def plan_layout(spark: SparkSession, rows: DataFrame, key: str,
         raise BadKeys(f"key {key}: {r['nulls'] or 0} null, "
                       f"{n - (r['nulls'] or 0) - int(r['distinct'] or 0)} repeated with other values")
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    if not isinstance(rows.schema[key].dataType, T.IntegralType):
+        return Layout(width=-buckets, rows_per_file=rows_per_file), n
     lo, hi = r["lo"], r["hi"]
     span = (hi - lo + 1) if lo is not None else 1
     width = max(1, math.ceil(span / buckets))
@@ -179,6 +186,10 @@ class KeyedTable:
     def capture(self) -> bool:
         return bool(self.meta.get("capture", False))
 
+    def logs_all_after(self, version: int) -> bool:
+        """Whether the change log holds every change made after a version."""
+        return self.capture and version >= int(self.meta.get("logged_after", 1))
+
     @property
     def feed_schema(self) -> T.StructType:
         return feed_schema(self.schema)
@@ -186,6 +197,11 @@ class KeyedTable:
     def _save_meta(self) -> None:
         fs.write_json(self.spark, self.meta_path, self.meta)
 
+    def note(self, **entries) -> None:
+        """Keep facts about the table in its metadata file."""
+        self.meta |= entries
+        self._save_meta()
+
     # Creation -------------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str, rows: DataFrame, key: str,
@@ -227,7 +243,7 @@ class KeyedTable:
         if n is None:
             history = False
         if capture:
-            t.meta["capture"] = True
+            t.meta |= {"capture": True, "logged_after": version}
             t._save_meta()
             entries.append((version, _now(), "SET TBLPROPERTIES", 0, 0, 0, 0, "change capture on"))
         if history:
@@ -300,7 +316,7 @@ class KeyedTable:
         """Record row changes from the next commit on, as a history entry."""
         if self.capture:
             return
-        self.meta["capture"] = True
+        self.meta |= {"capture": True, "logged_after": self.version}
         self._append_history([(self.version, _now(), "SET TBLPROPERTIES", 0, 0, 0, 0,
                                "change capture on")])
         self._save_meta()
@@ -370,46 +386,73 @@ class KeyedTable:
             if not fs.exists(self.spark, target):
                 fs.rename(self.spark, f, target)
 
-    def commit(self, label: str, first: int, last: int, touched: list[int],
-               new_rows: DataFrame | None, change_rows: DataFrame | None,
-               history_rows) -> None:
-        """Apply one group of commits ``first``..``last``.
+    def stage_changes(self, label: str, change_rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write a commit's change rows to a new stage; returns the stage and the rows read back.
+
+        Everything else about the commit is computed from the staged rows, so
+        their source is read once.
+        """
+        stage = _made(self._stage_path(f"{label}-{uuid.uuid4().hex[:12]}"))
+        (change_rows.select(*self.feed_schema.fieldNames())
+         .sortWithinPartitions("_commit_version", self.key).write.parquet(f"{stage}/changes"))
+        return stage, self.spark.read.schema(self.feed_schema).parquet(f"{stage}/changes")
+
+    def drop_stage(self, stage: str) -> None:
+        """Give up a stage that turned out to hold nothing to commit."""
+        _remove_own(self.spark, stage)
+
+    def commit(self, stage: str, versions: list[int], touched: list[int], new_rows: DataFrame,
+               history: DataFrame) -> None:
+        """Apply a stage made by :meth:`stage_changes`.
+
+        ``versions`` are the commits it covers (or their first and last),
+        ``new_rows`` the touched buckets' new contents and ``history`` one record
+        per commit.  All are staged before any visible write.
+        """
+        self.stage_rows(new_rows, f"{stage}/data")
+        (history.select(*HISTORY.fieldNames()).coalesce(1).write.mode("overwrite")
+         .option("timestampFormat", TS_TEXT).json(f"{stage}/history"))
+        fs.write_json(self.spark, f"{stage}/_STAGED", {"versions": versions, "touched": touched})
+        self._publish(stage)
+
+    def finish_commits(self) -> list[int]:
+        """Publish commits that were staged in full before a crash; returns their versions.
 
-        ``new_rows`` are the touched buckets' new contents and ``change_rows``
-        the feed rows; both are staged before any visible write.
-        ``history_rows`` is a callable taking the staged change rows (or None)
-        and returning one history tuple per version.
+        Every writer calls this before it plans new work: planned against
+        half-published data, new keys of the old commit would look like stored ones.
         """
-        stage = self._stage_path(f"{label}-{first}-{last}")
-        data_stage, change_stage = f"{stage}/data", f"{stage}/changes"
-        history_stage = f"{stage}/history"
-        done = f"{stage}/_STAGED"
-        if not fs.exists(self.spark, done):
-            _made(stage)
-            if new_rows is not None:
-                self.stage_rows(new_rows, data_stage)
-            staged_changes = None
-            if change_rows is not None:
-                (change_rows.sortWithinPartitions("_commit_version", self.key)
-                 .write.mode("overwrite").parquet(change_stage))
-                staged_changes = self.spark.read.schema(self.feed_schema).parquet(change_stage)
-            hist = history_rows(staged_changes)
-            if not isinstance(hist, DataFrame):
-                hist = self.spark.createDataFrame(hist or [], HISTORY)
-            (hist.select(*HISTORY.fieldNames()).coalesce(1).write.mode("overwrite")
-             .option("timestampFormat", TS_TEXT).json(history_stage))
-            fs.write_json(self.spark, done, {"first": first, "last": last})
-        if new_rows is not None:
-            self.overwrite_from_stage(data_stage, touched)
-        if change_rows is not None and self.capture:
-            self.publish_changes(change_stage, first, last)
-        for f in fs.data_files(self.spark, history_stage):
+        return [v for stage in fs.unpublished(self.spark, f"{self.root}/_stage")
+                for v in self._publish(stage)]
+
+    def _publish(self, stage: str) -> list[int]:
+        info = fs.read_json(self.spark, f"{stage}/_STAGED")
+        versions = [int(v) for v in info["versions"]]
+        first, last = min(versions), max(versions)
+        self.overwrite_from_stage(f"{stage}/data", info["touched"])
+        if self.capture:
+            self.publish_changes(f"{stage}/changes", first, last)
+        for f in fs.data_files(self.spark, f"{stage}/history"):
             target = f"{self.history_path}/v{first:012d}-{last:012d}-{f.rsplit('/', 1)[1]}"
             if not fs.exists(self.spark, target):
                 fs.rename(self.spark, f, target)
         self.meta["version"] = max(self.version, last)
+        for v in versions:
+            self.meta.get("rejected", {}).pop(str(v), None)
         self._save_meta()
+        fs.write_text(self.spark, f"{stage}/_PUBLISHED", "")
         _remove_own(self.spark, stage)
+        return versions
+
+    def without_superseded(self, rows: DataFrame, version_col: str) -> DataFrame:
+        """Rows whose key has no later change in the change log.
+
+        Late rows pass through here, so that they never overwrite newer ones.
+        """
+        logged = (without_preimages(self.changes()).groupBy(self.key)
+                  .agg(F.max("_commit_version").alias("_logged")))
+        return (rows.join(logged, self.key, "left")
+                .where(F.col("_logged").isNull() | (F.col("_logged") <= F.col(version_col)))
+                .select(*rows.columns))
 
     def reload(self, rows: DataFrame, check_keys: bool = True) -> None:
         """Replace every row by a full reload that stands at the last applied version.
@@ -418,6 +461,7 @@ class KeyedTable:
         batch is still ahead of the table.  Readers of the change feed that start
         afresh begin after it; changes recorded before it are history.
         """
+        self.finish_commits()
         version = self.version
         stage = _made(self._stage_path(f"reload-{version}-{uuid.uuid4().hex[:8]}"))
         if check_keys:
