@@ -648,7 +648,10 @@ def three_way_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Cost ----------------------------------------------------------------------------
 
 def incremental_cost_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Wall time, files written and change rows read per step, against a full recompute."""
+    """Wall time, files written and change rows read per step, against a full recompute.
+
+    ``change_rows_read`` is null for steps that read no change feed of a view.
+    """
     p = _pipeline(spark, sf_dir, "cost")
     steps = []
 
@@ -666,9 +669,8 @@ def incremental_cost_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         t0 = time.perf_counter()
         res = run() or {}
         secs = time.perf_counter() - t0
-        after = files_of()
-        steps.append((name, round(secs, 3), len(after - before), len(after),
-                      int(res.get("rows", 0)) if isinstance(res, dict) else 0))
+        after = files_of() | set(res.get("files", []))
+        steps.append((name, round(secs, 3), len(after - before), len(after), res.get("rows")))
 
     step("full load", lambda: p.full_load() and None)
     step("upsert side 1 batch 2", lambda: p.upsert_side1(only=[2]) and None)
@@ -681,7 +683,7 @@ def incremental_cost_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         inputs = p.inputs
         path = f"{p.root}/recompute"
         join_on_key(side1_final(inputs, up_to=2), side2_current(inputs)).write.parquet(path)
-        return {"rows": 0}
+        return {"files": fs.data_files(spark, path)}
 
     step("full recompute", recompute)
     schema = T.StructType([
