@@ -24,12 +24,11 @@ def _digests(texts: pa.Array) -> pa.Array:
                      for t in texts], pa.binary())
 
 
-def _merge(batches: Iterator[pa.RecordBatch], live_digests: int | None) -> Iterator[pa.RecordBatch]:
+def _merge(batches: Iterator[pa.RecordBatch], live_digests: int) -> Iterator[pa.RecordBatch]:
     """Fold rows of one digest into one: the longest text, then the smallest id, stays.
 
-    Holds at most ``live_digests`` digests: the oldest are written out and deleted
-    from the index, and may come again.  Without that limit every digest comes
-    out once.
+    Holds about ``live_digests`` digests: beyond that the oldest are written out and
+    deleted from the index.  They may come again, unless the rows are sorted by digest.
     """
     index = DigestIndex()
 
@@ -47,8 +46,8 @@ def _merge(batches: Iterator[pa.RecordBatch], live_digests: int | None) -> Itera
                 index.insert(digest, (*best, known[2] + size))
             else:
                 index.insert(digest, (length, row, size))
-        if live_digests and len(index) > live_digests:
-            oldest = [d for d, _ in islice(index.items(), len(index) - live_digests // 2)]
+        if len(index) > live_digests:
+            oldest = [d for d, _ in islice(index.items(), len(index) - max(live_digests // 2, 1))]
             yield out([(d, index.delete(d)) for d in oldest])
     yield out(list(index.items()))
 
@@ -65,13 +64,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     gives an empty result.  Ids are BIGINT and never null.
 
     Each task first merges its own rows in a bounded index, so a text that makes
-    up a third of all rows sends one row per task to the shuffle.
+    up a third of all rows sends few rows per task to the shuffle.  Behind it the
+    rows are sorted, so the same bounded index sees each digest in one run.
     """
     rows = stored(docs.select(
         F.col(id_col), F.arrow_udf(_digests, "binary")(F.col(text_col).cast("binary")).alias("digest"),
         F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("length")), "digests")
-    partial = rows.select("digest", "length", id_col, F.lit(1).cast("long").alias("size")) \
-        .mapInArrow(lambda batches: _merge(batches, live_digests), _GROUP)
-    groups = partial.repartition("digest").mapInArrow(lambda batches: _merge(batches, None), _GROUP)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge(batches, live_digests)
+
+    partial = rows.select("digest", "length", id_col, F.lit(1).cast("long").alias("size")).mapInArrow(merge, _GROUP)
+    groups = partial.repartition("digest").sortWithinPartitions("digest").mapInArrow(merge, _GROUP)
     return rows.join(groups, "digest").select(
         id_col, "keep_id", "group_size", (F.col(id_col) == F.col("keep_id")).alias("kept"), "digest")
