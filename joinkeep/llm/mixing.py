@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from joinkeep.llm.storage import stored
 
-BLOCKS = 1024
+LEAST_BLOCKS = 1024
+ROWS_PER_BLOCK = 10_000
 ADDED = ("n_tokens", "epoch", "block_order", "row_order")
 
 
@@ -58,7 +59,8 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
 
     ``budget`` is the number of tokens to give out; without it, it is the smallest
     that uses every source whole at least once, so no document is lost.  A source's
-    documents lie in blocks by the hash of their id.  Whole epochs take all blocks; a
+    documents lie in blocks by the hash of their id, so many that a block stays small
+    however large the table is.  Whole epochs take all blocks; a
     last, partial epoch takes blocks in order and then documents of one more block
     while they fit, so a source never exceeds its budget.
 
@@ -70,7 +72,8 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     """
     kept = docs.drop(*ADDED)
     rows = kept.withColumn("n_tokens", word_count(F.col(text_col)))
-    block = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS))
+    block_count = max(LEAST_BLOCKS, docs.count() // ROWS_PER_BLOCK)
+    block = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(block_count))
     blocks = stored(rows.groupBy(F.col(source_col).alias("source"), block.alias("block"))
                     .agg(F.sum("n_tokens").alias("tokens")), "blocks")
     plan = _plan(blocks, target_entropy, max_repeats, budget)
