@@ -111,6 +111,19 @@ def quarantined_rows(batch: DataFrame, report: DataFrame,
     return batch.join(rejected, batch_col, "inner")
 
 
+def sound_rows(batch: DataFrame, schema: T.StructType, key: str = "id",
+               batch_col: str = "batch_no") -> DataFrame:
+    """Rows of rejected batches that can be applied once the others are left out.
+
+    These have a key, convert to the table's types, and are the only row of their
+    key in the batch as it was received.
+    """
+    once = (batch.groupBy(batch_col, key).agg(F.count(F.lit(1)).alias("_n"))
+            .where((F.col("_n") == 1) & F.col(key).isNotNull()).select(batch_col, key))
+    return (tags_ok(batch, schema, key).where("tags_ok").drop("tags_ok")
+            .join(once, [batch_col, key], "left_semi"))
+
+
 def accepted_rows(batch: DataFrame, report: DataFrame, schema: T.StructType,
                   key: str = "id", batch_col: str = "batch_no") -> DataFrame:
     """Rows of accepted batches with the table's types, plus the batch number."""

@@ -1,4 +1,4 @@
-"""Inner equi-joins of keyed sides in USING form.
+"""Equi-joins of keyed sides in USING form.
 
 The join key appears once and first, then each side's payload columns in side
 order.  No side is forced to broadcast: Spark picks a broadcast only under its
@@ -38,8 +38,8 @@ def join_on_key(left: DataFrame, right: DataFrame, on: str = "id") -> DataFrame:
 
 
 def join_sides(sides: list[DataFrame], on: str = "id",
-               row_keys: list[str | None] | None = None) -> DataFrame:
-    """Inner join of several sides on ``on``.
+               row_keys: list[str | None] | None = None, how: str = "inner") -> DataFrame:
+    """Join of several sides on ``on``; with ``how="left"`` every row of the first side stays.
 
     ``row_keys[i]`` names side i's row key when it differs from the join key.
     Output: those row keys in side order, the join key, then every side's payload.
@@ -49,7 +49,7 @@ def join_sides(sides: list[DataFrame], on: str = "id",
     check_payloads(sides, on, extra)
     out = sides[0]
     for s in sides[1:]:
-        out = out.join(s, on, "inner")
+        out = out.join(s, on, how)
     payload = []
     for s, rk in zip(sides, row_keys):
         payload += [c for c in s.columns if c != on and c != rk]

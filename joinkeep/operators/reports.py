@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from joinkeep.functions.buckets import bucket_of
 from joinkeep.functions.changes import DELETE, INSERT, UPDATE_POSTIMAGE, UPDATE_PREIMAGE
 
 
@@ -161,3 +162,43 @@ def feed_breaks(base: DataFrame, feed: DataFrame, key: str = "id",
                .when(unpaired, F.lit("unpaired update")))
     return (scanned.select(key, "_commit_version", "_change_type", problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
+
+
+def refresh_cost(base: DataFrame, batches: DataFrame, partners: DataFrame, width: int,
+                 key: str = "id", batch_col: str = "batch_no") -> DataFrame:
+    """Stored join rows that each batch's refresh changes, and must rewrite, per bucket.
+
+    ``base`` and ``partners`` hold the keys of both sides before the batches, and
+    ``batches`` the keys that each accepted batch upserts into the first side.  A
+    refresh rewrites the buckets that hold a join row of its batch.  One row per
+    batch and rewritten bucket; no refresh has to run for it.
+    """
+    start = F.lit(None).cast("int").alias(batch_col)
+    joined = base.select(key, start).unionByName(batches.select(key, batch_col)).join(
+        partners.select(key), key, "left_semi")
+    # A key is in the join from the start, or else from the first batch that brings it.
+    first = joined.groupBy(key).agg(F.when(F.count(batch_col) == F.count(F.lit(1)), F.min(batch_col)).alias(batch_col))
+    rows = (joined.where(F.col(batch_col).isNotNull()).select(key, batch_col, F.lit(1).alias("changed"), F.lit(0).alias("added"))
+            .unionByName(first.select(key, batch_col, F.lit(0).alias("changed"), F.lit(1).alias("added"))))
+    counts = rows.groupBy(bucket_of(key, width).alias("bucket"), batch_col).agg(
+        F.sum("changed").alias("changed_rows"), F.sum("added").alias("_added"))
+    so_far = Window.partitionBy("bucket").orderBy(F.asc_nulls_first(batch_col)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("bucket_rows", F.sum("_added").over(so_far)).where("changed_rows > 0")
+            .select(batch_col, "bucket", "changed_rows", "bucket_rows"))
+
+
+def commit_log(history: DataFrame) -> DataFrame:
+    """A table's commits in order, with the switch that starts change capture among them.
+
+    ``captured`` says whether a commit's row changes are in the change feed.  The
+    history has one short record per commit, so one task numbers them.
+    """
+    names = F.create_map(*map(F.lit, ("WRITE", "LOAD", "MERGE", "MERGE", "SET TBLPROPERTIES", "START CAPTURE")))
+    is_switch = F.col("operation") == "START CAPTURE"
+    order = Window.orderBy("version", is_switch)
+    switched = F.coalesce(F.max(is_switch).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+    return history.withColumn("operation", names[F.col("operation")]).select(
+        F.row_number().over(order).cast("long").alias("commit_no"), "operation",
+        F.when(~is_switch, F.col("version")).cast("int").alias("batch_no"), "rows_inserted", "rows_updated",
+        ((F.col("operation") == "MERGE") & switched).alias("captured"), "commit_time")

@@ -77,8 +77,8 @@ def _current2(where: str = "") -> str:
     return _CURRENT.format(n=2, key="id", cols=_COLS2, where=where)
 
 
-def _current3() -> str:
-    return _CURRENT.format(n=3, key="row_id", cols=_COLS3, where="")
+def _current3(where: str = "") -> str:
+    return _CURRENT.format(n=3, key="row_id", cols=_COLS3, where=where)
 
 
 def _with(*parts: str) -> str:
@@ -309,3 +309,58 @@ SELECT batch_no::BIGINT AS version, 'MERGE' AS operation, count(*)::BIGINT AS ro
                    AND id NOT IN (SELECT id FROM accepted a2 WHERE a2.batch_no < a.batch_no))::BIGINT
     AS rows_inserted
 FROM accepted a GROUP BY batch_no""")
+
+# Side 1 with the sound rows of its rejected batches as well: the highest batch decides.
+SIDE1_WITH_REPAIRED_BATCHES = (_with(_tagged()) + """,
+sound AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY batch_no, id) AS copies FROM tagged)
+  WHERE id IS NOT NULL AND t1i IS NOT NULL AND b1i IS NOT NULL AND copies = 1
+),
+newest AS (SELECT * FROM sound QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC) = 1)
+SELECT id, t1i AS table1, b1i AS batch1, random1, note1 FROM newest
+UNION ALL
+SELECT * FROM side1 WHERE id NOT IN (SELECT id FROM newest)""")
+
+LEFT_JOIN_FINAL_TABLES = JOIN_FINAL_TABLES.replace("side1_final JOIN", "side1_final LEFT JOIN")
+
+# The buckets of 1,000 ids that hold join rows of a batch, for every accepted batch.
+REFRESH_COST_BY_BUCKET = (_with(_tagged().replace("side1_batches", "side1_runs"), _current2()) + """,
+first AS (
+  SELECT id, min(batch_no) AS since FROM (
+    SELECT id, 0 AS batch_no FROM side1 UNION ALL SELECT id, batch_no FROM accepted)
+  WHERE id IN (SELECT id FROM side2_current) GROUP BY id
+),
+changed AS (
+  SELECT batch_no, floor(id / 1000)::BIGINT AS bucket, count(*)::BIGINT AS changed_rows
+  FROM accepted WHERE id IN (SELECT id FROM side2_current) GROUP BY ALL
+)
+SELECT batch_no, bucket, changed_rows, (
+  SELECT count(*) FROM first f WHERE floor(f.id / 1000)::BIGINT = c.bucket AND f.since <= c.batch_no
+)::BIGINT AS bucket_rows
+FROM changed c""")
+
+
+def _view_after(batches: str, versions: str) -> str:
+    """The side 1 to side 3 view once some batches and commits have arrived."""
+    return (_with(_tagged(f"WHERE batch_no {batches}"), _current3(f"AND _commit_version {versions}")) + f"""
+SELECT s3.row_id, s3.id, {_SIDE1_PAYLOAD}, table3, batch3, random3
+FROM side3_current s3 JOIN side1_final USING (id)""")
+
+
+_VIEW_COLS = f"row_id, id, {_SIDE1_PAYLOAD}, table3, batch3, random3"
+_NET_CHANGES = """
+SELECT {cols}, CASE WHEN row_id IN (SELECT row_id FROM v{b}) THEN 'update_preimage' ELSE 'delete' END
+    AS _change_type, {b}::BIGINT AS _commit_version
+FROM (SELECT * FROM v{a} EXCEPT SELECT * FROM v{b})
+UNION ALL
+SELECT {cols}, CASE WHEN row_id IN (SELECT row_id FROM v{a}) THEN 'update_postimage' ELSE 'insert' END, {b}
+FROM (SELECT * FROM v{b} EXCEPT SELECT * FROM v{a})"""
+VIEW_CHANGES_BY_ROUND = f"""
+WITH v0 AS ({_view_after("< 0", "< 0")}),
+v1 AS ({_view_after("<= 31", "<= 10000")}),
+v2 AS ({ONE_TO_MANY_VIEW})
+{_NET_CHANGES.format(cols=_VIEW_COLS, a=0, b=1)}
+UNION ALL {_NET_CHANGES.format(cols=_VIEW_COLS, a=1, b=2)}"""
+VIEW_SUMMARY = f"""
+SELECT id, count(*)::BIGINT AS joined_rows, max(batch3) AS newest_batch3
+FROM ({ONE_TO_MANY_VIEW}) GROUP BY id"""

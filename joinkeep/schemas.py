@@ -67,6 +67,7 @@ INPUTS = {
     "side2_full": SIDE2,
     "side3_full": SIDE3,
     "side1_batches": SIDE1_BATCHES,
+    "side1_runs": SIDE1_BATCHES,
     "side2_feed": SIDE2_FEED,
     "side3_feed": SIDE3_FEED,
 }

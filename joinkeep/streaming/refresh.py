@@ -1,4 +1,4 @@
-"""A stored inner join kept current from its sides' change feeds.
+"""A stored join kept current from its sides' change feeds.
 
 The view joins two or more keyed sides on one join key.  Each side has a row
 key: the join key itself for a one-row-per-key side, or its own key (such as
@@ -20,6 +20,10 @@ another side may have placed it at any join key it had on the way.  It is
 retracted from the buckets of all join keys in its pending changes, of the one
 it was placed at last and of the one it has now.
 
+A left outer view also keeps the first side's rows without a partner.  A change on
+another side then starts from the first side's rows with the changed keys, whether
+or not the changed rows still exist.
+
 The join runs inside ``foreachBatch`` against fresh reads of the other sides,
 because a join before the sink would lose the keys that no longer have a
 partner, which are the ones to retract.  View rows are bucketed by the join
@@ -62,22 +66,28 @@ class JoinView:
         self.root = root.rstrip("/")
         self.meta = fs.read_json(spark, f"{self.root}/_view.json")
         self.on = self.meta["on"]
+        self.how = self.meta.get("how", "inner")
         self.sides = [Side(KeyedTable(spark, s["root"]), s["row_key"]) for s in self.meta["sides"]]
         self.data = KeyedTable(spark, f"{self.root}/stored")
 
     # Creation -------------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str, sides: list[Side], on: str = "id",
-               rows_per_file: int | None = None) -> "JoinView":
+               rows_per_file: int | None = None, how: str = "inner") -> "JoinView":
         """Join the sides' current tables and store the result at ``root``.
 
-        Fails if the location already holds data, or if two sides share a
-        payload column name.
+        With ``how="left"`` rows of the first side stay without a partner; every
+        side must then be keyed by the join key.  Fails if the location already
+        holds data, or if two sides share a payload column name.
         """
+        if how not in ("inner", "left"):
+            raise ValueError(f"how must be inner or left, got {how!r}")
+        if how == "left" and any(s.row_key != on for s in sides):
+            raise BadSide(f"in a left outer view every side must be keyed by {on}")
         root = root.rstrip("/")
         frames = [s.table.read() for s in sides]
         check_payloads(frames, on, [s.row_key for s in sides if s.row_key != on])
-        joined = join_sides(frames, on, [s.row_key for s in sides])
+        joined = join_sides(frames, on, [s.row_key for s in sides], how)
         width = sides[0].table.width
         kwargs = {"rows_per_file": rows_per_file} if rows_per_file else {}
         KeyedTable.create(spark, f"{root}/stored", joined, on, capture=False,
@@ -85,7 +95,7 @@ class JoinView:
         for i, s in enumerate(sides):
             cls._new_places(spark, f"{root}/keys/side{i + 1}", s, on)
         fs.write_json(spark, f"{root}/_view.json", {
-            "on": on, "generation": 0,
+            "on": on, "how": how, "generation": 0,
             "sides": [{"root": s.table.root, "row_key": s.row_key} for s in sides]})
         return cls(spark, root)
 
@@ -112,7 +122,7 @@ class JoinView:
         for k, s in enumerate(self.sides, start=1):
             drain(s.table.change_stream(), lambda batch, batch_id: None, self.checkpoint(k))
         frames = [s.table.read() for s in self.sides]
-        joined = join_sides(frames, self.on, [s.row_key for s in self.sides])
+        joined = join_sides(frames, self.on, [s.row_key for s in self.sides], self.how)
         order = [self.on, *(s.row_key for s in self.sides if s.row_key != self.on)]
         (joined.withColumn(BUCKET, bucket_of(self.on, self.data.width))
          .repartitionByRange(BUCKET, *order).sortWithinPartitions(BUCKET, *order)
@@ -140,9 +150,12 @@ class JoinView:
         return side
 
     def changes_joined(self, side: int, changes: DataFrame,
-                       buckets: dict[int, list[int]] | None = None) -> DataFrame:
+                       buckets: dict[int, list[int]] | None = None,
+                       keys: DataFrame | None = None) -> DataFrame:
         """Changed rows of one side joined to the other sides' current tables.
 
+        A left outer view takes ``keys``, the changed join keys, to find the first
+        side's rows that must stay although the changed side has no row for them.
         ``buckets[i]`` lists the buckets of side i that can hold a partner; a
         side keyed by the join key is then read from those buckets only.
         """
@@ -155,7 +168,9 @@ class JoinView:
                 frames.append(s.table.read_buckets(buckets[i]).drop(BUCKET))
             else:
                 frames.append(s.table.read())
-        return join_sides(frames, self.on, [s.row_key for s in self.sides])
+        if self.how == "left" and k > 1:
+            frames[0] = frames[0].join(keys, self.on, "left_semi")
+        return join_sides(frames, self.on, [s.row_key for s in self.sides], self.how)
 
     def refresh(self, side: int, from_version: int | None = None,
                 on_written: Callable[[int], None] | None = None,
@@ -210,7 +225,7 @@ class JoinView:
                 current.select(rk, F.col(on).alias("_on")))
             places.stage_rows(placed, f"{stage}/places")
         touched = sorted(touched)
-        added = self.changes_joined(k, current, {i: found[f"side{i}"] for i in one_per_key})
+        added = self.changes_joined(k, current, {i: found[f"side{i}"] for i in one_per_key}, changed)
         kept = self.data.read_buckets(touched).drop(BUCKET).join(changed, rk, "left_anti")
         self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
         fs.write_json(spark, f"{stage}/_STAGED", {

@@ -454,15 +454,16 @@ class KeyedTable:
                 .where(F.col("_logged").isNull() | (F.col("_logged") <= F.col(version_col)))
                 .select(*rows.columns))
 
-    def reload(self, rows: DataFrame, check_keys: bool = True) -> None:
-        """Replace every row by a full reload that stands at the last applied version.
+    def reload(self, rows: DataFrame, check_keys: bool = True, version: int | None = None) -> None:
+        """Replace every row by a full reload that stands at an upstream version.
 
-        The reload takes no version of its own, so the next upstream commit or
+        ``version`` is the last one that ``rows`` contain, by default the last applied
+        here.  The reload takes no version of its own, so the next upstream commit or
         batch is still ahead of the table.  Readers of the change feed that start
         afresh begin after it; changes recorded before it are history.
         """
         self.finish_commits()
-        version = self.version
+        version = max(self.version, version or 0)
         stage = _made(self._stage_path(f"reload-{version}-{uuid.uuid4().hex[:8]}"))
         if check_keys:
             plan_layout(self.spark, rows, self.key, check_keys=True)
@@ -473,6 +474,6 @@ class KeyedTable:
         (_clustered(staged.withColumn(BUCKET, bucket_of(self.key, self.width)), self.key, files)
          .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path))
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
-        self.meta["base_version"] = version
+        self.meta |= {"base_version": version, "version": version}
         self._save_meta()
         _remove_own(self.spark, stage)

@@ -2,6 +2,7 @@
 
 from joinkeep.plans import queries as q
 from joinkeep.plans import recompute_sql as s
+from joinkeep.plans import upkeep as u
 
 # Queries computed directly from the inputs (no stored tables or streams).
 DIRECT = [
@@ -26,6 +27,7 @@ DIRECT = [
     (q.orphan_keys, s.ORPHAN_KEYS, False),
     (q.side2_change_join, s.SIDE2_CHANGE_JOIN, False),
     (q.scan_path, s.SIDE2_FULL, False),
+    (u.refresh_cost_by_bucket, s.REFRESH_COST_BY_BUCKET, False),
 ]
 
 # Queries that store tables, record changes or drain streams.
@@ -64,4 +66,9 @@ STORED = [
     (q.one_to_many_refresh, s.ONE_TO_MANY_VIEW, False),
     (q.fanout_refresh_from_side1, s.FANOUT_FROM_SIDE1, False),
     (q.three_way_refresh, s.THREE_WAY_VIEW, False),
+    (u.refresh_after_reload, s.JOIN_SIDE1_FULL_WITH_SIDE2_CURRENT, False),
+    (u.replay_repaired_batches, s.SIDE1_WITH_REPAIRED_BATCHES, False),
+    (u.left_join_refresh, s.LEFT_JOIN_FINAL_TABLES, False),
+    (u.view_change_feed, s.VIEW_CHANGES_BY_ROUND, False),
+    (u.view_summary_refresh, s.VIEW_SUMMARY, False),
 ]

@@ -15,7 +15,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ["side1_full", "side2_full", "side3_full", "side1_batches", "side2_feed", "side3_feed"]
+TABLES = ["side1_full", "side2_full", "side3_full", "side1_batches", "side1_runs", "side2_feed", "side3_feed"]
 
 
 def data_dir() -> Path:

@@ -22,7 +22,9 @@ def test_stored_queries(spark, sf001, fn, sql, ordered):
 
 
 ODD_STORED = [c for c in STORED if c[0].__name__ in (
-    "alternating_refresh", "one_to_many_refresh", "three_way_refresh", "stream_upsert_side2")]
+    "alternating_refresh", "one_to_many_refresh", "three_way_refresh", "stream_upsert_side2",
+    "refresh_after_reload", "replay_repaired_batches", "left_join_refresh", "view_change_feed",
+    "view_summary_refresh")]
 
 
 @pytest.mark.parametrize("fn,sql,ordered", ODD_STORED, ids=[f.__name__ for f, _, _ in ODD_STORED])
