@@ -46,8 +46,11 @@ class Model(NamedTuple):
 
 
 def read_words(texts: list[bytes]) -> Words:
-    """Runs of letters, lower-cased; bytes beyond ASCII count as letters."""
-    data, starts, ends = joined([b"", *texts])
+    """Runs of letters, lower-cased; bytes beyond ASCII count as letters.
+
+    Affixes reach two bytes beyond a one-letter word, so two line breaks close each text.
+    """
+    data, starts, ends = joined([b"", *(text + b"\n" for text in texts)])
     data = _LOWER[data]
     capital = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3)
     data[1:][capital] += 0x20

@@ -201,6 +201,16 @@ def test_language_of_words_that_switch(spark):
     assert [said[k].lang_pred for k in (1, 2, 3)] == ["und"] * 3 and said[7].lang_pred in ("aa", "bb")
 
 
+def test_language_of_texts_that_end_in_a_one_letter_word(spark):
+    train = [(k, text, lang) for k in range(8) for text, lang in [[("see the plan a", "aa"), ("le don à y", "bb")][k % 2]]]
+    model = language.fit(documents(spark, train))
+    said = [r[0] for r in documents(spark, train).coalesce(1).orderBy("doc_id").select(
+        language.identify(F.col("text"), model)["lang_pred"]).collect()]
+    assert said == ["aa", "bb"] * 4
+    alone, amid = language.read_words([b"a"]), language.read_words([b"plan", b"a", b"plan"])
+    assert amid.affixes[:, 1].tolist() == alone.affixes[:, 0].tolist()
+
+
 def test_quality_is_learned_and_held_out_texts_are_told_apart(spark):
     rng = random.Random(6)
     rows = [(k, " ".join(f"w{rng.randrange(300)}{'!!' if k % 2 else ''}" for _ in range(50))) for k in range(200)]
