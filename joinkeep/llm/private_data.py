@@ -11,12 +11,15 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joinkeep.llm.top_level_domains import TOP_LEVEL_DOMAINS
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, number of the kind, end; sorts in output order
 
@@ -43,14 +46,23 @@ _DIGITS = {word: str(digit) for words in (
 _DIGIT = "(?:" + "|".join(sorted(_DIGITS, key=len, reverse=True)) + ")"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*|\s+(?:dot|punkt|punto|point)\s+)"
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+)"
-_WORDED = re.compile(r"\b(?:dot|punkt|punto|point)\b|[\[({<]\s*(?:at|@)\s*[\])}>]", re.I)
+_WORDED_DOT = re.compile(r"\b(?:dot|punkt|punto|point)\b", re.I)
 _SPELLED = re.compile(rf"\b{_DIGIT}(?:[\s,-]+{_DIGIT}){{3,}}\b", re.I)
-_ADDRESS = re.compile(rf"[\w%+-]+(?:(?:\.|{_DOT})[\w%+-]+)*?(?P<at>{_AT}|@)[\w-]+(?:(?:\.|{_DOT})[\w-]+)+", re.I)
+# An address is looked for from its host, which few texts have, and then back to the name before it.
+_HOST = re.compile(rf"(?:(?<=\s)at\s++|[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+|@)[\w-]++(?:(?:\.|{_DOT})[\w-]++)+", re.I)
+_NAME = re.compile(rf"[\w%+-]++(?:(?:\.|{_DOT})[\w%+-]++)*+", re.I)
 _SPELLED_IP = re.compile(rf"\b(?:[0-9]+|{_DIGIT}(?:[\s-]+{_DIGIT})*)(?:{_DOT}(?:[0-9]+|{_DIGIT}(?:[\s-]+{_DIGIT})*)){{3}}\b", re.I)
 _PIECE = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT})|\b(?P<digit>{_DIGIT})\b(?:[\s,-]+(?={_DIGIT}\b))?", re.I)
 
-# Top-level domains that make "name at host dot com" an address without any brackets.
-_ENDINGS = frozenset("com org net edu gov info biz io co uk us eu de at ch fr be es mx it nl".split())
+# "at this point in time" is no host in India: after these words a dot or point is a thing,
+# unless an ending follows that is no word of its own.
+_BEFORE_THINGS = frozenset("a an the this that these those one some any every each no which what another "
+                           "my your his her its our their".split())
+_NO_WORDS = frozenset("com org net edu gov info biz io co uk eu ch fr mx nl".split())
+# "more at example.com" names a page: these words are hardly ever the name of a mailbox.
+_BEFORE_PAGES = frozenset("look looks looked looking more available online here us me him her them it this that "
+                          "is are was were be been see seen read find found live out hosted posted published "
+                          "located listed page website".split())
 
 
 def _luhn(digits: str) -> bool:
@@ -94,8 +106,14 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """
     plain = text.translate(_LOOK_ALIKES) if not text.isascii() and _LOOKS_ALIKE.search(text) else text
     regions = []
-    if _WORDED.search(plain):
-        regions += [m.span() for pattern in (_ADDRESS, _SPELLED_IP) for m in pattern.finditer(plain)]
+    free = 0
+    for host in _HOST.finditer(plain):
+        names = deque(_NAME.finditer(plain, free, host.start()), maxlen=1)
+        if names and not plain[names[0].end():host.start()].strip():
+            regions.append((names[0].start(), host.end()))
+        free = host.end()
+    if _WORDED_DOT.search(plain):
+        regions += [m.span() for m in _SPELLED_IP.finditer(plain)]
     regions += [m.span() for m in _SPELLED.finditer(plain)]
     out, pieces, done, length = [], [], 0, 0
     for start, end in sorted(regions):
@@ -121,6 +139,18 @@ def _source(place: int, pieces: list[tuple[int, int, int]], end: bool) -> int:
     return stop + place - at - 1
 
 
+def _is_address(source: str, clear: str) -> bool:
+    """Whether "name at host dot com" without any brackets is an address, not running text."""
+    name, _, host = clear.partition("@")
+    before, _, ending = host.rpartition(".")
+    if ending.lower() not in TOP_LEVEL_DOMAINS:
+        return False
+    if _WORDED_DOT.search(source):
+        return before.lower() not in _BEFORE_THINGS or ending.lower() in _NO_WORDS
+    new_sentence = ending.istitle() and before.islower()
+    return name.lower() not in _BEFORE_PAGES and not new_sentence
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show once disguises are undone, as spans of the source text."""
     clear, pieces = rewritten(text)
@@ -132,7 +162,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         while text[b - 1].isspace():
             b -= 1
         worded = kind == 0 and " " in text[a:b] and not re.search(r"[\[({<]", text[a:b])
-        if worded and clear[start:end].rpartition(".")[2].lower() not in _ENDINGS:
+        if worded and not _is_address(text[a:b], clear[start:end]):
             continue
         if text[a:b] != clear[start:end] and not any(k == kind and s <= a and b <= e for s, k, e in plain):
             found.append((a, kind, b))

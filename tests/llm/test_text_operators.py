@@ -188,6 +188,18 @@ def test_private_data_in_plain_and_disguised_form(spark):
         assert any(a == kind and text[int(b) - 1:int(b)] == " " and text[int(c):int(c) + 1] == " " for a, b, c in named), text
 
 
+def test_worded_addresses_are_judged_by_their_own_surroundings():
+    # Made-up addresses.
+    addresses = ["jane at example.com", "jane.doe at example.com", "jane at example dot ca", "jane at example dot org dot br",
+                 "jane dot doe at example dot pl", "jane (at) example.museum", "jane\nat example.jp"]
+    prose = ["more at example.com", "we are at this point in time", "they stay at home.It rains", "look at main.py2"]
+    for around in ("{}", "Write to {} today.", "It has a point: {}, they said.", "At noon, {}; at one, lunch."):
+        for words in addresses + prose:
+            text = around.format(words)
+            found = [text[a:b] for a, _, b in private_data.disguised_spans(text, private_data.plain_spans(text))]
+            assert found == [words] * (words in addresses), text
+
+
 def test_language_of_words_that_switch(spark):
     rng = random.Random(5)
     syllables = {"aa": ["tha", "wen", "ing", "sho"], "bb": ["çon", "eau", "oui", "lle"]}
