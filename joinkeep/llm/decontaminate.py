@@ -17,6 +17,7 @@ from joinkeep.llm.storage import stored
 # 20 words in which up to a fifth of the words, rounded down, were exchanged.
 MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 5))
 MOST_SEEDS = 1_000_000
+PIECE_WORDS = 200
 
 
 def word_hashes(text: Column) -> Column:
@@ -42,6 +43,17 @@ def _seed_places(texts: DataFrame) -> DataFrame:
             .select("*", F.explode(seeds(F.col("words"), F.col("place"))).alias("seed")))
 
 
+def _pieces(texts: DataFrame, window: int) -> DataFrame:
+    """(text_id, piece, words): items cut into pieces of bounded length; ``piece`` is the word one starts at.
+
+    Pieces overlap so far that every window lies in one of them, with all seeds that touch it.
+    """
+    overlap = window + 2 * max(mask[-1] for mask in MASKS)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("item_words") - overlap - 1, F.lit(0)), F.lit(PIECE_WORDS))
+    return (texts.select("text_id", "item_words", F.explode(starts).alias("piece"))
+            .select("text_id", "piece", F.slice("item_words", F.col("piece") + 1, PIECE_WORDS + overlap).alias("words")))
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.8, window: int = 20,
                     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                     item_text_col: str = "text", most_seeds: int = MOST_SEEDS) -> DataFrame:
@@ -55,20 +67,23 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     items with equal words are all returned.  Other columns are ignored.
 
     Each part of the benchmark has at most about ``most_seeds`` seeds and is sent to
-    every task; a larger benchmark takes more passes over the documents.
+    every task; a larger benchmark takes more passes over the documents.  Long items are
+    cut into pieces, whose words are sent once and not with every seed.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words"))
     items = stored(items.where(F.size("item_words") > 0), "items")
     distinct = items.groupBy("item_words").agg(F.min("item").alias("text_id"))
-    total = distinct.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    pieces = _pieces(distinct, window)
+    total = pieces.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = max(1, -(-total * len(MASKS) // most_seeds))
     words = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
-    table = (_seed_places(distinct.select("text_id", F.col("item_words").alias("words")))
-             .groupBy("text_id", "seed").agg(F.min("place").alias("item_place"), F.first("words").alias("item_words")))
+    table = _seed_places(pieces).groupBy("text_id", "piece", "seed").agg(F.min("place").alias("item_place"))
     found = None
     for part in range(parts):
-        mine = table.where(F.pmod(F.xxhash64("text_id"), F.lit(parts)) == part)
-        hits = _compared(_seed_places(words).join(F.broadcast(mine), "seed"), window)
+        mine = F.pmod(F.xxhash64("text_id", "piece"), F.lit(parts)) == part
+        hits = (_seed_places(words).join(F.broadcast(table.where(mine)), "seed")
+                .join(F.broadcast(pieces.where(mine).withColumnRenamed("words", "item_words")), ["text_id", "piece"]))
+        hits = _compared(hits, window)
         found = hits if found is None else found.unionByName(hits)
     best = found.where(F.col("share") >= min_share).groupBy("id", "text_id").agg(F.max(F.struct("share", -F.col("start_word"))).alias("best"))
     same = distinct.join(items, "item_words").select("text_id", "item")
@@ -78,7 +93,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
 
 
 def _compared(hits: DataFrame, window: int) -> DataFrame:
-    """Lay each item over the document at its hits: (id, text_id, start_word, share) per place.
+    """Lay each piece over the document at its hits: (id, text_id, start_word, share) per place of the item.
 
     The share is only judged after hits at the same place are merged: a condition right
     on the join would make Spark copy a document's words for every seed it has.
@@ -89,5 +104,5 @@ def _compared(hits: DataFrame, window: int) -> DataFrame:
     width = F.least(F.size("same"), F.lit(window))
     shares = F.transform(F.sequence(F.lit(1), F.size("same") - width + 1), lambda start: F.aggregate(
         F.slice("same", start, width), F.lit(0), lambda a, b: a + b) / width)
-    return (hits.select("id", "text_id", offset.alias("start_word"), laid.alias("same"))
+    return (hits.select("id", "text_id", (offset - F.col("piece")).alias("start_word"), laid.alias("same"))
             .groupBy("id", "text_id", "start_word").agg(F.max(F.array_max(shares)).alias("share")))

@@ -95,6 +95,21 @@ def test_every_fifth_word_may_be_exchanged_in_a_leaked_passage(spark):
         assert len(found) == len(expected) and {r.start_word for r in found} == {30}
 
 
+def test_passages_of_a_long_item_are_found_with_a_small_lookup_table(spark):
+    words = made_up_text(random.Random(8), 3000, 10**9).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    places = [*range(0, 480, 7), 2980]
+    docs = documents(spark, [(p, " ".join(["own", *words[p:p + 20]])) for p in places])
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "8m")
+    try:
+        for most_seeds in (decontaminate.MOST_SEEDS, 3000):
+            found = decontaminate.leaked_passages(docs, benchmark, most_seeds=most_seeds).collect()
+            assert sorted((r.doc_id, r.start_word, r.share) for r in found) == [(p, 1 - p, 1.0) for p in places]
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_mixture_meets_repeats_budget_and_loses_nothing(spark):
     rng = random.Random(4)
     rows = [(k, made_up_text(rng, rng.randrange(1, 60)), None, "big" if k % 3 else rng.choice(["a", "b", None]))
