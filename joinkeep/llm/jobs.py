@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joinkeep.llm import (decontaminate, exact_dedup, language, line_dedup, mixing, private_data, quality,
-                          simhash, token_counts, url_rules)
+from joinkeep.llm import (centroids, decontaminate, exact_dedup, language, line_dedup, mixing, page_text,
+                          private_data, quality, simhash, token_counts, url_rules)
 
 ACCEPTED_SCORE = 0.3
 BLOCKED = ["net/", "example.com/de/"]
@@ -89,3 +89,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Mix sources so that none is repeated more than twice while all documents are used."""
     return mixing.mix_sources(table(spark, folder, "documents"), max_repeats=MAX_REPEATS).select(
         "doc_id", "source", "n_tokens", "epoch", "block_order", "row_order")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around eight centroids, with exact distances."""
+    return centroids.centroid_clusters(table(spark, folder, "embeddings"), clusters=8, rounds=10)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return page_text.page_texts(table(spark, folder, "pages"))
