@@ -26,8 +26,8 @@ def land_changes(table: KeyedTable, feed: DataFrame, up_to: int | None = None) -
     """Commit the feed rows that the table's log lacks (versions at most ``up_to``).
 
     Rows up to the table's latest full load are part of that load and left out.
-    ``feed`` may be the whole feed or only what was newly delivered; the latter
-    saves comparing old rows with the log.  Returns the first and last version landed.
+    ``feed`` may be the whole feed or only what was newly delivered.  The log is only
+    opened for rows of versions already landed, and read from the oldest of them on.  Returns the first and last version landed.
     """
     if not table.capture:
         raise ValueError(f"{table.root}: landing a feed needs change capture, which records what was landed")
@@ -37,10 +37,13 @@ def land_changes(table: KeyedTable, feed: DataFrame, up_to: int | None = None) -
     if up_to is not None:
         rows = rows.where(version <= int(up_to))
     if table.version > table.base_version:
-        identity = [table.key, "_commit_version", "_change_type"]
-        late = rows.where(version <= table.version).join(
-            table.changes().select(*identity), identity, "left_anti")
-        rows = rows.where(version > table.version).unionByName(late.select(*rows.columns))
+        old = rows.where(version <= table.version)
+        oldest = old.agg(F.min(version)).first()[0]
+        rows = rows.where(version > table.version)
+        if oldest is not None:
+            identity = [table.key, "_commit_version", "_change_type"]
+            late = old.join(table.changes(oldest).select(*identity), identity, "left_anti")
+            rows = rows.unionByName(late.select(*rows.columns))
     stage, staged = table.stage_changes("land", rows)
     r = staged.agg(F.min(version).alias("lo"), F.max(version).alias("hi"),
                    F.collect_set(bucket_of(table.key, table.width)).alias("b")).first()
@@ -49,7 +52,7 @@ def land_changes(table: KeyedTable, feed: DataFrame, up_to: int | None = None) -
         return {"first": min(finished, default=None), "last": max(finished, default=None)}
     latest = latest_changes(staged, table.key)
     if r["lo"] <= table.version:
-        latest = table.without_superseded(latest, "_commit_version")
+        latest = table.without_superseded(latest, "_commit_version", r["lo"])
     touched = sorted(int(b) for b in r["b"])
     new_rows = fold_changes(table.read_buckets(touched).drop("_bucket"), latest, table.key)
     history = commit_history(staged).select(

@@ -6,7 +6,7 @@ builds under a run folder, and returns DataFrames read back from storage.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ class Pipeline:
     t2: KeyedTable | None = None
     t3: KeyedTable | None = None
     view: JoinView | None = None
+    landed: dict[str, int] = field(default_factory=dict)
 
     def load_side1(self) -> KeyedTable:
         self.t1 = KeyedTable.create(self.spark, f"{self.root}/table1", self.inputs.side1, "id",
@@ -83,11 +84,18 @@ class Pipeline:
     def upsert_side1(self, up_to: int | None = None, only: list[int] | None = None) -> dict:
         return apply_batches(self.t1, self.inputs.side1_batches, up_to=up_to, only=only)
 
+    def _land(self, table: KeyedTable, feed: DataFrame, up_to: int | None) -> dict:
+        """Land what this run has not landed yet: each landing takes all versions up to a cut."""
+        delivered = feed.where(F.col("_commit_version") > self.landed.get(table.root, table.base_version))
+        done = land_changes(table, delivered, up_to)
+        self.landed[table.root] = table.version if up_to is None else up_to
+        return done
+
     def land_side2(self, up_to: int | None = None) -> dict:
-        return land_changes(self.t2, self.inputs.side2_feed, up_to)
+        return self._land(self.t2, self.inputs.side2_feed, up_to)
 
     def land_side3(self, up_to: int | None = None) -> dict:
-        return land_changes(self.t3, self.inputs.side3_feed, up_to)
+        return self._land(self.t3, self.inputs.side3_feed, up_to)
 
 
 def middle_version(feed: DataFrame) -> int:

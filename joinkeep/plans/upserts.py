@@ -70,7 +70,7 @@ def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch
         if not table.logs_all_after(accepted[0]):
             raise LateBatch(f"batch {accepted[0]} comes after version {table.version}, "
                             "and changes since then were not captured")
-        rows = table.without_superseded(rows, batch_col)
+        rows = table.without_superseded(rows, batch_col, accepted[0])
     touched = sorted({int(b) for a in accepted for b in summary[a]["buckets"]})
     prior = table.read_buckets(touched).drop("_bucket")
     now = datetime.now(timezone.utc)

@@ -9,6 +9,8 @@ a newer one and the result does not depend on how the stream is cut.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,27 +45,37 @@ class FoldedCopy:
         return self.store.read().where(~F.col("_deleted")).select(*self.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch into the copy; the same batch may come again.
+
+        Every attempt has a stage of its own.  One that was complete before a crash is
+        published first, so it neither gets lost nor stands in for another stream's batch.
+        """
+        self._finish_batches()
         key = self.store.key
-        stage = f"{self.root}/_stage/{batch_id}"
-        done = f"{stage}/_STAGED"
-        if not fs.exists(self.spark, done):
-            _made(stage)
-            latest = latest_changes(batch.select(*self.columns, "_change_type", "_commit_version",
-                                                 "_commit_timestamp"), key)
-            latest.write.mode("overwrite").parquet(f"{stage}/latest")
-            latest = self.spark.read.parquet(f"{stage}/latest")
-            touched = self.store.touched_buckets(latest.select(key))
-            current = self.store.read_buckets(touched).drop(BUCKET)
-            seen = current.select(key, F.col("_version").alias("_seen"))
-            fresh = (latest.join(seen, key, "left")
-                     .where(F.col("_seen").isNull() | (F.col("_seen") <= F.col("_commit_version")))
-                     .select(*self.columns, F.col("_commit_version").alias("_version"),
-                             (F.col("_change_type") == DELETE).alias("_deleted")))
-            new_rows = current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
-            self.store.stage_rows(new_rows, f"{stage}/rows")
-            fs.write_json(self.spark, done, {"touched": touched})
-        info = fs.read_json(self.spark, done)
-        self.store.overwrite_from_stage(f"{stage}/rows", info["touched"])
+        stage = _made(f"{self.root}/_stage/{batch_id}-{uuid.uuid4().hex[:12]}")
+        latest = latest_changes(batch.select(*self.columns, "_change_type", "_commit_version",
+                                             "_commit_timestamp"), key)
+        latest.write.parquet(f"{stage}/latest")
+        latest = self.spark.read.parquet(f"{stage}/latest")
+        touched = self.store.touched_buckets(latest.select(key))
+        current = self.store.read_buckets(touched).drop(BUCKET)
+        seen = current.select(key, F.col("_version").alias("_seen"))
+        fresh = (latest.join(seen, key, "left")
+                 .where(F.col("_seen").isNull() | (F.col("_seen") <= F.col("_commit_version")))
+                 .select(*self.columns, F.col("_commit_version").alias("_version"),
+                         (F.col("_change_type") == DELETE).alias("_deleted")))
+        new_rows = current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+        self.store.stage_rows(new_rows, f"{stage}/rows")
+        fs.write_json(self.spark, f"{stage}/_STAGED", {"touched": touched})
+        self._publish(stage)
+
+    def _finish_batches(self) -> None:
+        for stage in fs.unpublished(self.spark, f"{self.root}/_stage"):
+            self._publish(stage)
+
+    def _publish(self, stage: str) -> None:
+        self.store.overwrite_from_stage(f"{stage}/rows", fs.read_json(self.spark, f"{stage}/_STAGED")["touched"])
+        fs.write_text(self.spark, f"{stage}/_PUBLISHED", "")
         _remove_own(self.spark, stage)
 
     def follow(self, stream: DataFrame, checkpoint: str | None = None) -> dict:

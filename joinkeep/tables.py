@@ -269,16 +269,20 @@ class KeyedTable:
         df = self.spark.read.schema(schema).parquet(self.data_path)
         return df if with_bucket else df.drop(BUCKET)
 
+    def stored_buckets(self) -> list[int]:
+        """Numbers of the buckets that have a folder."""
+        return [int(name.split("=", 1)[1]) for name in fs.child_dirs(self.spark, self.data_path)
+                if name.startswith(f"{BUCKET}=")]
+
     def read_buckets(self, buckets: list[int]) -> DataFrame:
         """Rows of the given buckets only.
 
-        Only the touched bucket folders are listed and read (the table's other
-        buckets are never listed), which keeps a small commit cheap on a table
-        with many buckets.
+        The table's folder is listed once, by name; files are listed and read only in
+        the buckets asked for, which keeps a small commit cheap on a table with many.
         """
         schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
-        paths = [f"{self.data_path}/{BUCKET}={int(b)}" for b in sorted(set(buckets))]
-        paths = [p for p in paths if fs.exists(self.spark, p)]
+        stored = set(self.stored_buckets()) if buckets else set()
+        paths = [f"{self.data_path}/{BUCKET}={int(b)}" for b in sorted(stored.intersection(buckets))]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", self.data_path)
@@ -443,12 +447,13 @@ class KeyedTable:
         _remove_own(self.spark, stage)
         return versions
 
-    def without_superseded(self, rows: DataFrame, version_col: str) -> DataFrame:
+    def without_superseded(self, rows: DataFrame, version_col: str, oldest: int | None = None) -> DataFrame:
         """Rows whose key has no later change in the change log.
 
-        Late rows pass through here, so that they never overwrite newer ones.
+        Late rows pass through here, so that they never overwrite newer ones.  With
+        ``oldest``, the lowest version among ``rows``, the log is read from there only.
         """
-        logged = (without_preimages(self.changes()).groupBy(self.key)
+        logged = (without_preimages(self.changes(oldest)).groupBy(self.key)
                   .agg(F.max("_commit_version").alias("_logged")))
         return (rows.join(logged, self.key, "left")
                 .where(F.col("_logged").isNull() | (F.col("_logged") <= F.col(version_col)))
