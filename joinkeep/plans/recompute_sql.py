@@ -364,3 +364,60 @@ UNION ALL {_NET_CHANGES.format(cols=_VIEW_COLS, a=1, b=2)}"""
 VIEW_SUMMARY = f"""
 SELECT id, count(*)::BIGINT AS joined_rows, max(batch3) AS newest_batch3
 FROM ({ONE_TO_MANY_VIEW}) GROUP BY id"""
+
+PARTNER_INDEX = (_with(_current3()) + """
+SELECT id, row_id // 1000 AS bucket, count(*)::BIGINT AS partner_rows
+FROM side3_current WHERE id IS NOT NULL GROUP BY ALL""")
+
+JOIN_COUNTS_BY_BATCH = f"""
+SELECT batch1, batch2, count(*)::BIGINT AS joined_rows FROM ({JOIN_FINAL_TABLES}) GROUP BY ALL"""
+
+TOP_ROWS_PER_ID = f"""
+SELECT id, row_number() OVER best::INTEGER AS place, row_id, batch3, random3 FROM ({ONE_TO_MANY_VIEW})
+WINDOW best AS (PARTITION BY id ORDER BY batch3 DESC, row_id) QUALIFY place <= 3"""
+
+FEED_WITHOUT_REPEATS = "SELECT DISTINCT * FROM side2_feed"
+
+# Each state lasts from its change to the next one of the key; neighbours with equal states are one period.
+_PERIODS = """
+{name}_changes AS (
+  SELECT {key}, NULL::TIMESTAMPTZ AS since, 0 AS version, {state} AS state FROM {full}
+  UNION ALL
+  SELECT DISTINCT {key}, _commit_timestamp, _commit_version, CASE WHEN _change_type <> 'delete' THEN {state} END
+  FROM {feed} WHERE _change_type <> 'update_preimage'
+),
+{name}_settled AS (
+  SELECT * FROM {name}_changes QUALIFY row_number() OVER (PARTITION BY {key}, since ORDER BY version DESC) = 1
+),
+{name}_starts AS (
+  SELECT * FROM {name}_settled
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY {key} ORDER BY version)
+),
+{name} AS (
+  SELECT * FROM (SELECT {key}, state, since, lead(since) OVER (PARTITION BY {key} ORDER BY version) AS until
+                 FROM {name}_starts) WHERE state IS NOT NULL
+)"""
+JOINED_PERIODS = _with(
+    _PERIODS.format(name="present", key="id", state="true", full="side2_full", feed="side2_feed"),
+    _PERIODS.format(name="placed", key="row_id", state="id", full="side3_full", feed="side3_feed")) + """
+SELECT row_id, id, greatest(p.since, q.since) AS joined_from, least(p.until, q.until) AS joined_to
+FROM placed p JOIN present q ON p.state = q.id
+WHERE coalesce(p.since < q.until, true) AND coalesce(q.since < p.until, true)"""
+
+POINT_IN_TIME_JOIN = """
+WITH changes AS (SELECT DISTINCT * FROM side3_feed WHERE _change_type <> 'update_preimage'),
+states AS (
+  SELECT id, NULL::TIMESTAMPTZ AS since, 0 AS version, false AS gone, table2, batch2, random2, extra2 FROM side2_full
+  UNION ALL
+  SELECT id, _commit_timestamp, _commit_version, _change_type = 'delete', table2, batch2, random2, extra2
+  FROM (SELECT DISTINCT * FROM side2_feed WHERE _change_type <> 'update_preimage')
+),
+found AS (
+  SELECT c.*, s.* EXCLUDE (id) FROM changes c LEFT JOIN states s
+    ON c.id = s.id AND coalesce(s.since <= c._commit_timestamp, true)
+  QUALIFY row_number() OVER (PARTITION BY row_id, _commit_version, _change_type ORDER BY version DESC) = 1
+)
+SELECT row_id, id, table3, batch3, random3, _change_type, _commit_version, _commit_timestamp,
+  CASE WHEN NOT gone THEN table2 END AS table2, CASE WHEN NOT gone THEN batch2 END AS batch2,
+  CASE WHEN NOT gone THEN random2 END AS random2, CASE WHEN NOT gone THEN extra2 END AS extra2
+FROM found"""

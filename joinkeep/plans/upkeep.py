@@ -19,7 +19,9 @@ from joinkeep.plans.queries import side2_current
 from joinkeep.plans.upserts import apply_batches, quarantine, upsert_rows
 from joinkeep.schemas import SIDE1
 from joinkeep.session import new_run_dir
-from joinkeep.streaming.publish import ViewFeed, ViewSummary
+from joinkeep.streaming.counts import JoinCounts
+from joinkeep.streaming.partners import PartnerIndex
+from joinkeep.streaming.publish import TopRows, ViewFeed, ViewSummary
 from joinkeep.streaming.refresh import JoinView, Side
 from joinkeep.tables import KeyedTable
 
@@ -151,3 +153,66 @@ def view_summary_refresh(spark: SparkSession, folder: str, b: int = 31, m: int =
 
     _published_rounds(spark, folder, "view-summary", b, m, start)
     return made[0].table.read()
+
+
+def partner_index_refresh(spark: SparkSession, folder: str, width: int = 1000, m: int = 10000) -> DataFrame:
+    """The index from join key to side 3's buckets after its feed arrived in two landings.
+
+    With it, the side 1 to side 3 view takes in side 1's batches by reading only the buckets
+    of side 3 that hold partners of changed ids.  ``width`` is the number of row ids in a bucket.
+    """
+    p = _pipeline(spark, folder, "partner-index")
+    p.view = JoinView.create(spark, f"{p.root}/joined",
+                             [Side(p.load_side1(), "id"), Side(p.load_side3(width), "row_id")])
+    index = PartnerIndex.of(p.t3, "id")
+    for up_to in (m, None):
+        p.land_side3(up_to)
+        index.refresh()
+    p.upsert_side1()
+    p.view.refresh(1)
+    return index.read()
+
+
+def compact_key_state(spark: SparkSession, folder: str, b: int = 31, m: int = 10000) -> DataFrame:
+    """The side 1 to side 3 view after two rounds of refreshes, its key state compacted in between.
+
+    The view's metadata tells how many keys were remembered before and after.
+    """
+    p = _pipeline(spark, folder, "compact-keys")
+    p.view = JoinView.create(spark, f"{p.root}/joined", [Side(p.load_side1(), "id"), Side(p.load_side3(), "row_id")])
+    for batch, version in ((b, m), (None, None)):
+        p.upsert_side1(up_to=batch)
+        p.land_side3(up_to=version)
+        p.view.refresh(1)
+        p.view.refresh(2)
+        if version:
+            p.view.compact_keys()
+    return p.view.read()
+
+
+def two_sided_refresh(spark: SparkSession, folder: str, b: int = 31, m: int | None = None) -> DataFrame:
+    """How many joined rows each pair of writes produced, with both sides' changes taken in at once.
+
+    Round 1 brings side 1's batches up to ``b`` and side 2's commits up to ``m`` (by default
+    the middle of its versions), round 2 the rest.
+    """
+    p = _pipeline(spark, folder, "two-sided")
+    m = middle_version(p.inputs.side2_feed) if m is None else m
+    counts = JoinCounts.create(spark, f"{p.root}/counts", p.load_side1(), p.load_side2(), ["batch1", "batch2"])
+    for batch, version in ((b, m), (None, None)):
+        p.upsert_side1(up_to=batch)
+        p.land_side2(up_to=version)
+        counts.refresh()
+    return counts.read()
+
+
+def top_rows_per_id(spark: SparkSession, folder: str, n: int = 3, b: int = 31, m: int = 10000) -> DataFrame:
+    """The ``n`` newest side 3 rows per id of the side 1 to side 3 view, kept current from its changes."""
+    made = []
+
+    def start(feed: ViewFeed) -> Callable[[], object]:
+        made.append(TopRows.create(feed, f"{feed.table.root}-top", n, "row_id", [F.col("batch3"), -F.col("row_id")]))
+        return made[0].refresh
+
+    _published_rounds(spark, folder, "top-rows", b, m, start)
+    return made[0].read().select("id", "place", "row_id", "batch3", "random3")

@@ -49,6 +49,15 @@ def read_input(spark: SparkSession, folder: str, name: str, strict: bool = False
     return read_declared(spark, f"{folder.rstrip('/')}/{name}.parquet", INPUTS[name], strict)
 
 
+def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table's files as a stream, with the declared schema.
+
+    The path is written as a pattern that only the table matches: Spark then streams a
+    single file as well as a folder of files.
+    """
+    return spark.readStream.schema(INPUTS[name]).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeated rows once.  Repeats are collapsed by a hash aggregate,
     which combines map-side, so a row delivered many times shuffles once per task."""

@@ -10,12 +10,13 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinkeep import fs
 from joinkeep.functions.buckets import BUCKET
 from joinkeep.functions.changes import DELETE, INSERT, UPDATE_POSTIMAGE, UPDATE_PREIMAGE
+from joinkeep.operators.changes import latest_changes
 from joinkeep.operators.reports import commit_history
 from joinkeep.streaming.drain import drain
 from joinkeep.streaming.refresh import JoinView
@@ -133,3 +134,75 @@ class ViewSummary:
         self.table.stage_rows(kept.unionByName(fresh), f"{stage}/rows")
         self.table.overwrite_from_stage(f"{stage}/rows", touched)
         _remove_own(spark, stage)
+
+
+class TopRows:
+    """The best rows per join key of a stored join, kept current from its change feed.
+
+    More rows than asked for are kept per key.  As long as enough of them are left, a change
+    is applied to these alone; a key's rows are read again only when deletes have used up its
+    reserve.  ``best`` are columns whose highest values come first.
+    """
+
+    def __init__(self, feed: ViewFeed, root: str, n: int, row_key: str, best: list[Column], reserve: int = 4):
+        self.feed, self.root, self.n, self.row_key = feed, root, n, row_key
+        self.best, self.most = F.struct(*best), n * reserve
+
+    @classmethod
+    def create(cls, feed: ViewFeed, root: str, n: int, row_key: str, best: list[Column], reserve: int = 4) -> "TopRows":
+        """Choose from the feed's last published state."""
+        top = cls(feed, root, n, row_key, best, reserve)
+        rows = top._chosen(feed.table.read().withColumn("_cut", F.lit(False)))
+        KeyedTable.create(feed.view.spark, f"{root}/stored", rows, feed.view.on, width=feed.table.width,
+                          check_keys=False, history=False)
+        return top
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.feed.view.spark, f"{self.root}/stored")
+
+    def read(self) -> DataFrame:
+        """The best ``n`` rows per key; ``place`` is 1 for the first."""
+        return self._ranked(self.table.read(), self.n).drop("_cut")
+
+    def _ranked(self, rows: DataFrame, most: int) -> DataFrame:
+        order = Window.partitionBy(self.feed.view.on).orderBy(self.best.desc())
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        """The rows to keep; ``_cut`` says that the key has more than these."""
+        key = Window.partitionBy(self.feed.view.on)
+        return (self._ranked(rows, self.most + 1)
+                .withColumn("_cut", F.max(F.col("_cut") | (F.col("place") > self.most)).over(key))
+                .where(F.col("place") <= self.most).drop("place"))
+
+    def refresh(self) -> dict:
+        """Apply what the feed has published since the last call."""
+        return drain(self.feed.table.change_stream(), self._apply, f"{self.root}/_checkpoint")
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        on, spark, source = self.feed.view.on, self.table.spark, self.feed.table
+        stage = _made(f"{self.root}/_stage/{batch_id}-{uuid.uuid4().hex[:12]}")
+        changes.write.parquet(f"{stage}/changes")
+        changes = spark.read.schema(source.feed_schema).parquet(f"{stage}/changes")
+        keys = changes.select(on).distinct()
+        touched = self.table.touched_buckets(keys)
+        stored = self.table.read_buckets(touched).drop(BUCKET)
+        old = stored.join(keys, on, "left_semi")
+        # Below the last row of a cut list there may be others, so new rows don't count there.
+        last = old.where("_cut").groupBy(on).agg(F.min(self.best).alias("_last"))
+        added = latest_changes(changes, self.row_key).where(F.col("_change_type") != DELETE).select(*source.schema.names)
+        pool = (old.join(changes, self.row_key, "left_anti").drop("_cut").unionByName(added).join(last, on, "left")
+                .where(F.col("_last").isNull() | (self.best >= F.col("_last"))))
+        left = pool.groupBy(on).agg(F.count("*").alias("_left"))
+        used_up = last.join(left, on, "left").where(F.coalesce("_left", F.lit(0)) < self.n).select(on)
+        used_up.write.parquet(f"{stage}/used_up")
+        used_up = spark.read.schema(used_up.schema).parquet(f"{stage}/used_up")
+        again = source.touched_buckets(used_up)
+        fresh = pool.join(used_up, on, "left_anti").withColumn("_cut", F.col("_last").isNotNull()).drop("_last")
+        if again:
+            fresh = fresh.unionByName(source.read_buckets(again).drop(BUCKET).join(used_up, on, "left_semi")
+                                      .withColumn("_cut", F.lit(False)))
+        self.table.stage_rows(stored.join(keys, on, "left_anti").unionByName(self._chosen(fresh)), f"{stage}/rows")
+        self.table.overwrite_from_stage(f"{stage}/rows", touched, [self.row_key])
+        _remove_own(spark, stage)

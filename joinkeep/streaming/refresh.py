@@ -24,6 +24,13 @@ A left outer view also keeps the first side's rows without a partner.  A change
 another side then starts from the first side's rows with the changed keys, whether
 or not the changed rows still exist.
 
+The other sides are read only where they can hold a partner: a side keyed by the join
+key from the buckets of the changed keys, a many-row side from those that its
+:class:`~joinkeep.streaming.partners.PartnerIndex` names.
+
+What the view remembers about a many-row side, the join key of each of its rows, can be
+compacted between refreshes (:meth:`JoinView.compact_keys`).
+
 The join runs inside ``foreachBatch`` against fresh reads of the other sides,
 because a join before the sink would lose the keys that no longer have a
 partner, which are the ones to retract.  View rows are bucketed by the join
@@ -43,8 +50,10 @@ from pyspark.sql import types as T
 
 from joinkeep import fs
 from joinkeep.functions.buckets import BUCKET, bucket_of
+from joinkeep.functions.changes import DELETE, UPDATE_PREIMAGE, change_rank
 from joinkeep.operators.joins import check_payloads, join_sides
 from joinkeep.streaming.drain import drain
+from joinkeep.streaming.partners import PartnerIndex
 from joinkeep.tables import KeyedTable, _made, _remove_own
 
 
@@ -119,6 +128,7 @@ class JoinView:
         """
         self._finish_refreshes()
         self.meta["generation"] = gen = int(self.meta.get("generation", 0)) + 1
+        self.meta.pop("compacted", None)
         for k, s in enumerate(self.sides, start=1):
             drain(s.table.change_stream(), lambda batch, batch_id: None, self.checkpoint(k))
         frames = [s.table.read() for s in self.sides]
@@ -138,8 +148,61 @@ class JoinView:
     def _places(self, k: int) -> KeyedTable:
         gen = int(self.meta.get("generation", 0))
         name = f"side{k}" if gen == 0 else f"gen{gen}-side{k}"
+        name = self.meta.get("compacted", {}).get(str(k), name)
         return KeyedTable(self.spark, f"{self.root}/keys/{name}")
 
+    def compact_keys(self) -> dict[int, dict[str, int]]:
+        """Forget the join keys of rows that no pending change touches.
+
+        A row stays remembered while the side's change log holds changes of it beyond what
+        the view has read.  Of the others only this much is kept: which buckets of the view
+        hold rows of which bucket of the side.  When such a row changes again, its old place
+        is the one that its change names, or else is looked up in those buckets by two columns.
+        Returns the number of remembered rows before and after, per side.
+        """
+        self._finish_refreshes()
+        counts = {}
+        for k, side in enumerate(self.sides, start=1):
+            if side.row_key == self.on:
+                continue
+            places, rk = self._places(k), side.row_key
+            last = self.refresh_log().where((F.col("side") == k) & (
+                F.col("generation") == self.meta["generation"])).agg(F.max("last_version")).first()[0]
+            pending = side.table.changes((last or side.table.base_version) + 1).select(rk)
+            settled = places.read().join(pending, rk, "left_anti").where("_on IS NOT NULL").select(
+                bucket_of(rk, side.table.width).alias("own"), bucket_of("_on", self.data.width).alias("place"))
+            # Two folders take turns, so that old states do not pile up.
+            turn = 1 - int(self.meta.get("compacted", {}).get(str(k), "-1")[-1])
+            name = f"gen{self.meta['generation']}-side{k}-turn{turn}"
+            settled.unionByName(self._settled(k)).distinct().write.mode("overwrite").parquet(
+                f"{self.root}/settled/{name}")
+            state = KeyedTable.create(self.spark, f"{self.root}/keys/{name}", places.read().join(pending, rk, "left_semi"),
+                                      rk, check_keys=False, width=side.table.width, history=False, replace=True)
+            counts[k] = {"before": places.read().count(), "after": state.read().count()}
+            self.meta["compacted"] = self.meta.get("compacted", {}) | {str(k): name}
+        self.meta["key_counts"] = {str(k): c for k, c in counts.items()}
+        fs.write_json(self.spark, f"{self.root}/_view.json", self.meta)
+        return counts
+
+    def _settled(self, k: int) -> DataFrame:
+        """(own, place): buckets of the view that hold forgotten rows of a bucket of side ``k``."""
+        name = self.meta.get("compacted", {}).get(str(k))
+        if not name:
+            return self.spark.createDataFrame([], "own long, place long")
+        return self.spark.read.schema("own long, place long").parquet(f"{self.root}/settled/{name}")
+
+    def _forgotten_places(self, k: int, changed: DataFrame, placed: DataFrame) -> set[int]:
+        """View buckets with forgotten rows of side ``k`` whose changes don't name their old place."""
+        if str(k) not in self.meta.get("compacted", {}):
+            return set()
+        side = self.sides[k - 1]
+        lost = (changed.groupBy(side.row_key).agg(F.min("_first").alias("_first")).where("NOT _first.named")
+                .join(placed, side.row_key, "left_anti"))
+        own = side.table.touched_buckets(lost, side.row_key)
+        where = [r[0] for r in self._settled(k).where(F.col("own").isin(own)).select("place").distinct().collect()]
+        rows = self.data.read_buckets(where).select(side.row_key, self.on).join(lost, side.row_key, "left_semi")
+        return set(self.data.touched_buckets(rows))
+
     def checkpoint(self, k: int) -> str:
         return f"{self.root}/_checkpoints/gen{int(self.meta.get('generation', 0))}-side{k}"
 
@@ -156,8 +219,8 @@ class JoinView:
 
         A left outer view takes ``keys``, the changed join keys, to find the first
         side's rows that must stay although the changed side has no row for them.
-        ``buckets[i]`` lists the buckets of side i that can hold a partner; a
-        side keyed by the join key is then read from those buckets only.
+        ``buckets[i]`` lists the buckets of side i that can hold a partner; the side is
+        then read from those buckets only.
         """
         k = self.side_number(side)
         frames = []
@@ -203,15 +266,18 @@ class JoinView:
         stage = _made(f"{self.root}/_stage/side{k}-{batch_id}-{uuid.uuid4().hex[:12]}")
         # The changed row keys with every view bucket their changes name.
         (batch.groupBy(rk, bucket_of(on, self.data.width).alias("_place"))
-         .agg(F.count(F.lit(1)).alias("_n")).write.parquet(f"{stage}/changed"))
+         .agg(F.count(F.lit(1)).alias("_n"), F.max("_commit_version").alias("_last"), F.min(F.struct(
+             "_commit_version", change_rank(), F.col("_change_type").isin(UPDATE_PREIMAGE, DELETE).alias("named")))
+              .alias("_first")).write.parquet(f"{stage}/changed"))
         changed = spark.read.parquet(f"{stage}/changed")
         # Only bucket numbers and a count reach the driver.
         one_per_key = {i: s.table for i, s in enumerate(self.sides, start=1) if i != k and s.row_key == on}
         partners = [F.collect_set(bucket_of(on, t.width)).alias(f"side{i}") for i, t in one_per_key.items()]
-        found = changed.agg(F.sum("_n").alias("rows"), F.collect_set("_place").alias("view"),
+        found = changed.agg(F.sum("_n").alias("rows"), F.max("_last").alias("last"), F.collect_set("_place").alias("view"),
                             F.collect_set(bucket_of(rk, table.width)).alias("own"),
                             *(partners if rk == on else [])).first()
-        rows_read, touched, own = int(found["rows"] or 0), set(found["view"]), sorted(found["own"])
+        rows_read, last_version = int(found["rows"] or 0), found["last"]
+        touched, own = set(found["view"]), sorted(found["own"])
         current = table.read_buckets(own).drop(BUCKET).join(changed, rk, "left_semi")
         if rk != on:
             # Rows also sit where they were placed last, and go where they are now.
@@ -220,19 +286,33 @@ class JoinView:
             last = placed.join(changed, rk, "left_semi").select(F.col("_on").alias(on))
             found = current.select(on).unionByName(last).agg(
                 F.collect_set(bucket_of(on, self.data.width)).alias("view"), *partners).first()
-            touched |= set(found["view"])
+            touched |= set(found["view"]) | self._forgotten_places(k, changed, placed)
             placed = placed.join(changed, rk, "left_anti").unionByName(
                 current.select(rk, F.col(on).alias("_on")))
             places.stage_rows(placed, f"{stage}/places")
         touched = sorted(touched)
-        added = self.changes_joined(k, current, {i: found[f"side{i}"] for i in one_per_key}, changed)
+        where = {i: found[f"side{i}"] for i in one_per_key} | self._indexed_partners(k, current)
+        added = self.changes_joined(k, current, where, changed)
         kept = self.data.read_buckets(touched).drop(BUCKET).join(changed, rk, "left_anti")
         self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
         fs.write_json(spark, f"{stage}/_STAGED", {
             "side": k, "batch_id": int(batch_id), "touched": touched, "own": own,
-            "rows": rows_read})
+            "rows": rows_read, "last": last_version})
         return self._publish(stage)
 
+    def _indexed_partners(self, k: int, current: DataFrame) -> dict[int, list[int]]:
+        """Per many-row side other than ``k``, the buckets with partners of the changed rows.
+
+        A side with a single bucket has nothing to skip and needs no index.
+        """
+        found = {}
+        for i, side in enumerate(self.sides, start=1):
+            if i != k and side.row_key != self.on and len(side.table.stored_buckets()) > 1:
+                index = PartnerIndex.of(side.table, self.on)
+                index.refresh()
+                found[i] = index.buckets_of(current.select(self.on))
+        return found
+
     def _finish_refreshes(self) -> None:
         """Publish what a refresh staged in full before a crash.
 
@@ -249,7 +329,7 @@ class JoinView:
             self._places(k).overwrite_from_stage(f"{stage}/places", info["own"])
         fs.write_text(self.spark, f"{self.root}/refresh_log/gen{gen}-side{k}-{info['batch_id']:09d}.json",
                       json.dumps({"generation": gen, "side": k, "batch_id": info["batch_id"],
-                                  "rows_read": info["rows"], "buckets_rewritten": len(info["touched"]),
+                                  "rows_read": info["rows"], "last_version": info["last"], "buckets_rewritten": len(info["touched"]),
                                   "buckets": info["touched"]}) + "\n")
         fs.write_text(self.spark, f"{stage}/_PUBLISHED", "")
         _remove_own(self.spark, stage)
@@ -261,6 +341,7 @@ class JoinView:
         schema = T.StructType([
             T.StructField("generation", T.LongType()), T.StructField("side", T.LongType()),
             T.StructField("batch_id", T.LongType()), T.StructField("rows_read", T.LongType()),
+            T.StructField("last_version", T.LongType()),
             T.StructField("buckets_rewritten", T.LongType()),
             T.StructField("buckets", T.ArrayType(T.LongType()))])
         path = f"{self.root}/refresh_log"

@@ -132,9 +132,9 @@ def plan_layout(spark: SparkSession, rows: DataFrame, key: str,
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     if not isinstance(rows.schema[key].dataType, T.IntegralType):
         return Layout(width=-buckets, rows_per_file=rows_per_file), n
-    lo, hi = r["lo"], r["hi"]
-    span = (hi - lo + 1) if lo is not None else 1
-    width = max(1, math.ceil(span / buckets))
+    if r["lo"] is None:
+        return Layout(width=rows_per_bucket, rows_per_file=rows_per_file), n
+    width = max(1, math.ceil((r["hi"] - r["lo"] + 1) / buckets))
     return Layout(width=width, rows_per_file=rows_per_file), n
 
 
@@ -208,15 +208,15 @@ class KeyedTable:
                capture: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET,
                rows_per_file: int = ROWS_PER_FILE, check_keys: bool = True,
                width: int | None = None, version: int = 1,
-               history: bool = True) -> "KeyedTable":
+               history: bool = True, replace: bool = False) -> "KeyedTable":
         """Full load: write ``rows`` as a new table at ``root``.
 
-        Fails if the location already holds data, or (with ``check_keys``) if a
+        Fails if the location already holds data (unless ``replace``), or (with ``check_keys``) if a
         key is null or repeated.  Files are clustered by key.  With ``capture``
         the change feed is on from the next commit; the load itself is not in it.
         """
         root = root.rstrip("/")
-        if fs.has_data(spark, f"{root}/data"):
+        if not replace and fs.has_data(spark, f"{root}/data"):
             raise KeyExists(f"{root} already holds data")
         if width and not check_keys:
             layout, n = Layout(width=int(width), rows_per_file=rows_per_file), None
@@ -230,7 +230,7 @@ class KeyedTable:
         # ranges; every file is sorted by key and files never overlap.
         n_files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n is not None else None
         (_clustered(out, key, n_files)
-         .write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
+         .write.mode("overwrite" if replace else "errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
         fs.mkdirs(spark, f"{root}/data")
         fs.mkdirs(spark, f"{root}/changes")
         fs.mkdirs(spark, f"{root}/history")

@@ -2,6 +2,7 @@
 
 from joinkeep.plans import queries as q
 from joinkeep.plans import recompute_sql as s
+from joinkeep.plans import timelines as t
 from joinkeep.plans import upkeep as u
 
 # Queries computed directly from the inputs (no stored tables or streams).
@@ -28,6 +29,9 @@ DIRECT = [
     (q.side2_change_join, s.SIDE2_CHANGE_JOIN, False),
     (q.scan_path, s.SIDE2_FULL, False),
     (u.refresh_cost_by_bucket, s.REFRESH_COST_BY_BUCKET, False),
+    (t.joined_periods, s.JOINED_PERIODS, False),
+    (t.point_in_time_join, s.POINT_IN_TIME_JOIN, False),
+    (t.feed_without_repeats, s.FEED_WITHOUT_REPEATS, False),
 ]
 
 # Queries that store tables, record changes or drain streams.
@@ -71,4 +75,8 @@ STORED = [
     (u.left_join_refresh, s.LEFT_JOIN_FINAL_TABLES, False),
     (u.view_change_feed, s.VIEW_CHANGES_BY_ROUND, False),
     (u.view_summary_refresh, s.VIEW_SUMMARY, False),
+    (u.two_sided_refresh, s.JOIN_COUNTS_BY_BATCH, False),
+    (u.top_rows_per_id, s.TOP_ROWS_PER_ID, False),
+    (u.partner_index_refresh, s.PARTNER_INDEX, False),
+    (u.compact_key_state, s.ONE_TO_MANY_VIEW, False),
 ]
