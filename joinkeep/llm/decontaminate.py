@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from joinkeep.llm.storage import stored
 
-# Places of the words that count.  Together these two hit every passage of 15 to
+# Places of the words that count.  Together these two hit every passage of 6 to
 # 20 words in which up to a fifth of the words, rounded down, were exchanged.
-MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 5))
+MASKS = ((0, 1, 2, 3), (0, 1, 4, 5))
+FEWEST_WORDS = 6
 MOST_SEEDS = 1_000_000
 PIECE_WORDS = 200
 
@@ -61,8 +62,9 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
 
     A document holds an item when, in some window of ``window`` words of the item (or
     the whole of a shorter one), at least ``min_share`` of the words stand at the same
-    places in the document.  Items of fewer words than a mask spans (six) are too short
-    to tell from chance and are not looked for.  The best such place is returned, once per document and
+    places in the document.  No passage is missed while
+    ``min_share`` is 0.8 or more and ``window`` at most 20.  Items of fewer than six words are
+    too short to tell from chance and are not looked for.  The best such place is returned, once per document and
     item.  Null and empty texts hold nothing; an item without words is in no document;
     items with equal words are all returned.  Other columns are ignored.
 
@@ -71,13 +73,15 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     cut into pieces, whose words are sent once and not with every seed.
     """
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("item_words"))
-    items = stored(items.where(F.size("item_words") > 0), "items")
+    items = stored(items.where(F.size("item_words") >= FEWEST_WORDS), "items")
     distinct = items.groupBy("item_words").agg(F.min("item").alias("text_id"))
     pieces = _pieces(distinct, window)
     total = pieces.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = max(1, -(-total * len(MASKS) // most_seeds))
     words = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
-    table = _seed_places(pieces).groupBy("text_id", "piece", "seed").agg(F.min("place").alias("item_place"))
+    # Every place of a seed counts: a copy of a phrase's second occurrence fits only there.
+    table = _seed_places(pieces).where("seed IS NOT NULL").select(
+        "text_id", "piece", "seed", F.col("place").alias("item_place")).distinct()
     found = None
     for part in range(parts):
         mine = F.pmod(F.xxhash64("text_id", "piece"), F.lit(parts)) == part

@@ -51,7 +51,8 @@ _SPELLED = re.compile(rf"\b{_DIGIT}(?:[\s,-]+{_DIGIT}){{3,}}\b", re.I)
 # An address is looked for from its host, which few texts have, and then back to the name before it.
 _HOST = re.compile(rf"(?:(?<=\s)at\s++|[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+|@)[\w-]++(?:(?:\.|{_DOT})[\w-]++)+", re.I)
 _NAME = re.compile(rf"[\w%+-]++(?:(?:\.|{_DOT})[\w%+-]++)*+", re.I)
-_SPELLED_IP = re.compile(rf"\b(?:[0-9]+|{_DIGIT}(?:[\s-]+{_DIGIT})*)(?:{_DOT}(?:[0-9]+|{_DIGIT}(?:[\s-]+{_DIGIT})*)){{3}}\b", re.I)
+_NUMBER = re.compile(rf"\b(?:[0-9]++|{_DIGIT}\b(?:[\s-]++{_DIGIT}\b)*+)", re.I)
+_ONLY_DOT = re.compile(_DOT, re.I)
 _PIECE = re.compile(rf"(?P<dot>{_DOT})|(?P<at>{_AT})|\b(?P<digit>{_DIGIT})\b(?:[\s,-]+(?={_DIGIT}\b))?", re.I)
 
 # "at this point in time" is no host in India: after these words a dot or point is a thing,
@@ -98,6 +99,22 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _spelled_ips(text: str) -> Iterator[tuple[int, int]]:
+    """Four or more numbers in a row with worded dots in between; every number is read once."""
+    start, end, count = 0, -1, 0
+    for number in _NUMBER.finditer(text):
+        follows = _ONLY_DOT.match(text, end) if count else None
+        if follows and follows.end() == number.start():
+            count += 1
+        else:
+            if count > 3:
+                yield start, end
+            start, count = number.start(), 1
+        end = number.end()
+    if count > 3:
+        yield start, end
+
+
 def rewritten(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """The text without disguises, and its rewritten pieces.
 
@@ -113,7 +130,7 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int, int]]]:
             regions.append((names[0].start(), host.end()))
         free = host.end()
     if _WORDED_DOT.search(plain):
-        regions += [m.span() for m in _SPELLED_IP.finditer(plain)]
+        regions += _spelled_ips(plain)
     regions += [m.span() for m in _SPELLED.finditer(plain)]
     out, pieces, done, length = [], [], 0, 0
     for start, end in sorted(regions):
@@ -157,6 +174,13 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     if clear == text:
         return []
     found = []
+    # Spans of one kind don't overlap, so only the last one that starts before can cover another.
+    by_kind = [[span for span in plain if span[1] == kind] for kind in range(len(KINDS))]
+
+    def covered(a: int, kind: int, b: int) -> bool:
+        k = bisect_right(by_kind[kind], (a, kind, len(text))) - 1
+        return k >= 0 and by_kind[kind][k][2] >= b
+
     for start, kind, end in plain_spans(clear):
         a, b = _source(start, pieces, False), _source(end, pieces, True)
         while text[b - 1].isspace():
@@ -164,7 +188,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         worded = kind == 0 and " " in text[a:b] and not re.search(r"[\[({<]", text[a:b])
         if worded and not _is_address(text[a:b], clear[start:end]):
             continue
-        if text[a:b] != clear[start:end] and not any(k == kind and s <= a and b <= e for s, k, e in plain):
+        if text[a:b] != clear[start:end] and not covered(a, kind, b):
             found.append((a, kind, b))
     return found
 
