@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are tied to the smallest node around it, then its smaller ones are.  Each
     step keeps at most the links it was given, chains shorten geometrically, and
     only a count and a checksum reach the driver.  A node with very many links
-    is one key of a join, whose partitions adaptive execution splits.
+    is one key of a join; both sides of it are stored first, which lets adaptive
+    execution split its rows among tasks.
     """
     links = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -41,13 +42,13 @@ def _fingerprint(links: DataFrame) -> tuple:
 
 def _larger_neighbours(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    smallest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "smallest")
     return (both.where("b > a").join(smallest, "a")
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
 def _smaller_neighbours(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = stored(links.groupBy("a").agg(F.min("b").alias("m")), "smallest")
     return (links.join(smallest, "a")
             .select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
                     F.col("m").alias("b")).distinct()

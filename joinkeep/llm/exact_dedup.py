@@ -24,6 +24,11 @@ def _digests(texts: pa.Array) -> pa.Array:
                      for t in texts], pa.binary())
 
 
+def _rank(row: tuple) -> tuple:
+    """Order of (length, id): longer texts first, then smaller ids, none last."""
+    return -row[0], row[1] is None, row[1]
+
+
 def _merge(batches: Iterator[pa.RecordBatch], live_digests: int) -> Iterator[pa.RecordBatch]:
     """Fold rows of one digest into one: the longest text, then the smallest id, stays.
 
@@ -42,7 +47,7 @@ def _merge(batches: Iterator[pa.RecordBatch], live_digests: int) -> Iterator[pa.
         for digest, length, row, size in zip(*(c.to_pylist() for c in batch.columns)):
             known = index.get(digest)
             if known:
-                best = min(known[:2], (length, row), key=lambda x: (-x[0], x[1]))
+                best = min(known[:2], (length, row), key=_rank)
                 index.insert(digest, (*best, known[2] + size))
             else:
                 index.insert(digest, (length, row, size))
@@ -61,7 +66,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns (id, keep_id, group_size, kept, digest) per row.  Null texts count as
     empty and form one group.  Rows that repeat an id and its text are counted
     each and share their verdict.  Other columns are ignored; an empty table
-    gives an empty result.  Ids are BIGINT and never null.
+    gives an empty result.  Ids are BIGINT; a row without one stays only if its
+    group has no other.
 
     Each task first merges its own rows in a bounded index, so a text that makes
     up a third of all rows sends few rows per task to the shuffle.  Behind it the
@@ -77,4 +83,4 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     partial = rows.select("digest", "length", id_col, F.lit(1).cast("long").alias("size")).mapInArrow(merge, _GROUP)
     groups = partial.repartition("digest").sortWithinPartitions("digest").mapInArrow(merge, _GROUP)
     return rows.join(groups, "digest").select(
-        id_col, "keep_id", "group_size", (F.col(id_col) == F.col("keep_id")).alias("kept"), "digest")
+        id_col, "keep_id", "group_size", F.col(id_col).eqNullSafe(F.col("keep_id")).alias("kept"), "digest")

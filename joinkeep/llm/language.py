@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joinkeep.llm.ngrams import groups_of_texts, joined, mixed, words
@@ -123,9 +123,9 @@ def forward_backward(scores: np.ndarray, real: np.ndarray, moves: np.ndarray):
     chance /= chance.sum(axis=2, keepdims=True)
 
     def transitions() -> np.ndarray:
-        pairs = before[:-1, :, :, None] * step * (weight[1:] * after[1:])[:, :, None, :]
-        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        return pairs[real[1:]].sum(axis=0)
+        left, right = before[:-1][real[1:]], (weight[1:] * after[1:])[real[1:]]
+        left = left / ((left @ step) * right).sum(axis=1, keepdims=True)
+        return step * (left.T @ right)
 
     return chance, transitions
 
@@ -180,23 +180,26 @@ def train(languages: list[str], texts: list[bytes], labels: np.ndarray, epochs:
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        per_language: int = 1000, words_each: int = 60, most_languages: int = 64) -> Model:
-    """Learn from about ``per_language`` documents of each language.
+        per_language: int = 1000, words_each: int = 60, most_documents: int = 20_000) -> Model:
+    """Learn from about ``per_language`` documents of each language, however many languages there are.
 
-    The documents are drawn by the hash of their id, and each gives a run of
+    Beyond ``most_documents`` in all, every language gets an equal share of that number (at
+    least 20).  The documents are drawn by the hash of their id, and each gives a run of
     ``words_each`` words from a place that its id decides: that bounds what the
-    driver receives.  Documents without a language are passed over.  Beyond
-    ``most_languages`` values of the language column the rarest are left out.
+    driver receives.  Documents without a language are passed over.
     """
     labelled = docs.where(F.col(lang_col).isNotNull())
-    counts = (labelled.groupBy(F.col(lang_col).alias("language")).count()
-              .orderBy(F.desc("count"), "language").limit(most_languages))
+    counts = labelled.groupBy(F.col(lang_col).alias("language")).count()
+    share = F.greatest(F.lit(20), F.least(F.lit(per_language), F.floor(
+        F.lit(most_documents) / F.count("*").over(Window.partitionBy()))))
+    # One row per language, which the model holds anyway.
+    counts = counts.withColumn("share", share)
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
     split = F.split(F.trim(F.coalesce(text_col, F.lit(""))), r"\s+")
     start = F.pmod(F.xxhash64(F.col("id"), F.lit(1)), F.greatest(F.size("words") - words_each, F.lit(0)) + 1)
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("language"), text_col,
                             draw.alias("draw"))
-            .join(F.broadcast(counts), "language").where(F.col("draw") * F.col("count") < per_language)
+            .join(F.broadcast(counts), "language").where(F.col("draw") * F.col("count") < F.col("share"))
             .select("id", "language", split.alias("words"))
             .select("id", "language", F.array_join(F.slice("words", start.cast("int") + 1, words_each), " ")
                     .alias("run")).toArrow().to_pylist())
@@ -218,7 +221,8 @@ def identify(text: Column, model: Model) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def language(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for group in groups_of_texts(texts):
+        # With many languages a word takes more room, so fewer texts are labelled at once.
+        for group in groups_of_texts(texts, (1 << 24) // max(len(model.languages), 16)):
             found = read_words(group)
             chance = np.zeros((len(found.hashes) + 1, len(model.languages)))
             if len(found.hashes):

@@ -12,6 +12,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from joinkeep.llm.storage import stored
+
 # The pattern that splits text into pieces before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK = 1024
@@ -54,12 +56,12 @@ def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> DataFr
     share of documents with at most n tokens.  An empty table gives no row.
 
     Sums run within blocks of lengths and over block totals, so no task sees the
-    whole histogram.
+    whole histogram.  The counts are stored first, so that every text is encoded once.
     """
     n = F.col("n_tokens")
-    rows = (lengths.groupBy(F.col(length_col).cast("long").alias("n_tokens"))
-            .agg(F.count("*").alias("documents")).withColumn("tokens", n * F.col("documents"))
-            .withColumn("block", F.floor(n / _BLOCK)))
+    counts = stored(lengths.groupBy(F.col(length_col).cast("long").alias("n_tokens"))
+                    .agg(F.count("*").alias("documents")), "lengths")
+    rows = counts.withColumn("tokens", n * F.col("documents")).withColumn("block", F.floor(n / _BLOCK))
     blocks = rows.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(F.desc("block")).rowsBetween(

@@ -8,8 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from joinkeep.llm.storage import stored
+
 MOST_RULES = 1_000_000
 _RULE = ""
+_FOUND = "struct<verdict: string, rule: string>"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -66,29 +69,48 @@ def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
 
 
 def judge(pages: DataFrame, block: Iterable[str], allow: Iterable[str], default: str = "allow",
-          id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+          id_col: str = "page_id", url_col: str = "url", most_rules: int = MOST_RULES) -> DataFrame:
     """Judge every URL by the longest rule that fits it.
 
     A rule such as ``example.net/en/`` fits its host and all subdomains when the
     path starts with the rule's.  Returns (id, host, path, rule, verdict) per row;
     ``rule`` is null and the verdict is ``default`` where no rule fits, so also for
-    null URLs.  Repeated rows are judged alike.  The rules travel to every task as
-    one trie; more than ``MOST_RULES`` are refused.
+    null URLs.  Repeated rows are judged alike.  The rules travel to every task as a
+    trie of at most ``most_rules`` rules; more take further passes over the pages, each with
+    the next part of the rules in the order of their hosts.
     """
-    rules = [("block", r) for r in block] + [("allow", r) for r in allow]
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} can be sent to every task")
-    trie = build_trie(rules)
-
-    @F.arrow_udf("struct<verdict: string, rule: string>")
-    def match(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        found = [longest_match(trie, h, p) or (default, None)
-                 for h, p in zip(hosts.to_pylist(), paths.to_pylist())]
+    merged = {r: "allow" for r in allow} | {r: "block" for r in block}
+    in_order = sorted(merged.items(), key=lambda x: x[0].partition("/")[0].lower().split(".")[::-1])
+    host, path = host_and_path(F.col("url"))
+    rows = (pages.select(F.col(id_col), F.col(url_col).alias("url"))
+            .select(id_col, host.alias("host"), path.alias("path"))
+            .withColumn("found", F.lit(None).cast(_FOUND)))
+    for start in range(0, len(in_order), most_rules):
+        if start:
+            rows = stored(rows, "judged")
+        trie = build_trie((verdict, rule) for rule, verdict in in_order[start:start + most_rules])
+        rows = rows.withColumn("found", _longer_match(trie)("host", "path", "found"))
+    return rows.select(id_col, "host", "path", "found.rule", F.coalesce("found.verdict", F.lit(default)).alias("verdict"))
+
+
+def _longer_match(trie: dict):
+    """A function of host, path and the match so far: the longest match with this trie's."""
+
+    @F.arrow_udf(_FOUND)
+    def match(hosts: pa.Array, paths: pa.Array, known: pa.Array) -> pa.Array:
+        found = []
+        for host, path, before in zip(hosts.to_pylist(), paths.to_pylist(), known.to_pylist()):
+            matches = [longest_match(trie, host, path)]
+            if before and before["rule"] is not None:
+                matches.append((before["verdict"], before["rule"]))
+            found.append(max(filter(None, matches), key=_length, default=(None, None)))
         return pa.StructArray.from_arrays(
             [pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["verdict", "rule"])
 
-    host, path = host_and_path(F.col("url"))
-    return (pages.select(F.col(id_col), F.col(url_col).alias("url"))
-            .select(id_col, host.alias("host"), path.alias("path"))
-            .withColumn("found", match("host", "path"))
-            .select(id_col, "host", "path", "found.rule", "found.verdict"))
+    return match
+
+
+def _length(match: tuple[str, str]) -> tuple:
+    """What makes a rule the longer one; of rules for the same host and path, ``block`` counts."""
+    verdict, rule = match
+    return len(rule), len(rule.partition("/")[0]), verdict == "block"
