@@ -10,8 +10,9 @@ from joinkeep.llm.storage import stored
 
 
 def _only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """The documents with these ids; a row that repeats an id is dropped."""
-    return docs.join(kept_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The documents with these ids, and those without an id; repeated rows once."""
+    named = docs.join(kept_ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
