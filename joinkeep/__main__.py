@@ -11,14 +11,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from joinkeep.plans import queries
+from joinkeep.plans import queries, timelines, upkeep
 from joinkeep.session import get_session
 
 
 def _jobs() -> dict:
-    return {name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
-            if fn.__module__ == queries.__name__ and not name.startswith("_")
-            and list(inspect.signature(fn).parameters)[:2] == ["spark", "sf_dir"]}
+    return {name: fn for module in (queries, timelines, upkeep)
+            for name, fn in inspect.getmembers(module, inspect.isfunction)
+            if fn.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(fn).parameters)[:2] in (["spark", "sf_dir"], ["spark", "folder"])}
 
 
 def main(argv: list[str] | None = None) -> None:

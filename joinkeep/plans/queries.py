@@ -29,8 +29,8 @@ from joinkeep.plans.jobs import Inputs, Pipeline, middle_batch, middle_version,
 from joinkeep.schemas import SIDE1
 from joinkeep.session import new_run_dir
 from joinkeep.sources import catalog
-from joinkeep.sources.inputs import distinct_rows, read_input
-from joinkeep.streaming.drain import drain, preview
+from joinkeep.sources.inputs import distinct_rows, read_input, stream_input
+from joinkeep.streaming.drain import deliver, drain, preview
 from joinkeep.streaming.fold import FoldedCopy
 from joinkeep.streaming.refresh import JoinView, Side
 
@@ -224,13 +224,10 @@ def save_table_overwrite(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """side1_full stored and registered under a name, read back by that name."""
-    side1 = Inputs(spark, sf_dir).side1_full
-    root = new_run_dir(spark, "scan-table")
+    """side1_full registered under a name where it lies, read by that name."""
     db = f"scan_{uuid.uuid4().hex[:10]}"
-    side1.write.mode("errorifexists").parquet(f"{root}/side1")
-    catalog.register_schema(spark, db, root)
-    catalog.register_table(spark, db, "side1_full", f"{root}/side1", partitioned=False)
+    catalog.register_schema(spark, db, new_run_dir(spark, "scan-table"))
+    catalog.register_table(spark, db, "side1_full", f"{sf_dir.rstrip('/')}/side1_full.parquet", partitioned=False)
     return catalog.scan_table(spark, f"{db}.side1_full", SIDE1.fieldNames())
 
 
@@ -334,11 +331,11 @@ def side1_change_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def side1_feed_preview(spark: SparkSession, sf_dir: str, lower_id: int | None = None,
                        v: int = 2) -> DataFrame:
-    """Side 1's recorded changes with id at or above a bound, drained into a named memory table."""
+    """Side 1's recorded changes with id at or above a bound, drained into a named view."""
     p = _side1_upserted(spark, sf_dir, "side1-preview")
     lower = tail_bound(p.inputs.side1_full) if lower_id is None else lower_id
     stream = p.t1.change_stream(v).where(F.col("id") >= F.lit(int(lower)))
-    return preview(stream, spark)
+    return preview(stream)
 
 
 def side1_join_changes_preview(spark: SparkSession, sf_dir: str, lower_id: int | None = None,
@@ -347,7 +344,7 @@ def side1_join_changes_preview(spark: SparkSession, sf_dir: str, lower_id: int |
     p = _side1_upserted(spark, sf_dir, "side1-join-preview")
     lower = tail_bound(p.inputs.side1_full) if lower_id is None else lower_id
     stream = oc.after_images(p.t1.change_stream(v)).where(F.col("id") >= F.lit(int(lower)))
-    return preview(join_on_key(stream, p.inputs.side2_full), spark)
+    return preview(join_on_key(stream, p.inputs.side2_full))
 
 
 # Refreshes of the stored join -------------------------------------------------
@@ -536,25 +533,14 @@ def refresh_merge_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Streams ------------------------------------------------------------------------
 
-def _side2_with_feed(spark: SparkSession, sf_dir: str, label: str) -> Pipeline:
-    p = _pipeline(spark, sf_dir, label)
-    p.load_side2()
-    p.land_side2()
-    return p
+def _side2_stream(spark: SparkSession, sf_dir: str, v: int) -> DataFrame:
+    """side2_feed as a stream of its own files, from version ``v`` on."""
+    return oc.from_version(stream_input(spark, sf_dir, "side2_feed"), v)
 
 
 def change_feed_stream(spark: SparkSession, sf_dir: str, v: int = 2) -> DataFrame:
     """Every row side 2's change stream delivers from version ``v``, once drained."""
-    p = _side2_with_feed(spark, sf_dir, "feed-stream")
-    out = f"{p.root}/delivered"
-
-    def keep(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    drain(p.t2.change_stream(v), keep, f"{p.root}/_checkpoints/delivered")
-    if not fs.exists(spark, out):
-        return spark.createDataFrame([], p.t2.feed_schema)
-    return spark.read.schema(p.t2.feed_schema).parquet(out).select(*p.t2.feed_schema.fieldNames())
+    return deliver(_side2_stream(spark, sf_dir, v), new_run_dir(spark, "feed-stream"))
 
 
 def foreach_batch_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -563,41 +549,38 @@ def foreach_batch_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     The function here writes each batch's change counts under its batch id;
     a replayed batch overwrites its own output, so at-least-once runs agree.
     """
-    p = _side2_with_feed(spark, sf_dir, "foreach-batch")
-    out = f"{p.root}/batch_counts"
+    out = new_run_dir(spark, "foreach-batch")
 
     def count_changes(df: DataFrame, batch_id: int) -> None:
         (df.groupBy("_change_type").agg(F.count(F.lit(1)).alias("rows"))
          .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
+         .write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}"))
 
-    drain(p.t2.change_stream(2), count_changes, f"{p.root}/_checkpoints/counts")
-    return spark.read.parquet(out).select("batch_id", "_change_type", "rows")
+    drain(_side2_stream(spark, sf_dir, 2), count_changes, f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/counts").select("batch_id", "_change_type", "rows")
 
 
 def feed_preview(spark: SparkSession, sf_dir: str, lower_id: int | None = None,
                  v: int = 2) -> DataFrame:
-    """Side 2's change rows at or above an id bound from version ``v``, drained to memory."""
-    p = _side2_with_feed(spark, sf_dir, "feed-preview")
-    lower = tail_bound(p.inputs.side2_feed) if lower_id is None else lower_id
-    return preview(p.t2.change_stream(v).where(F.col("id") >= F.lit(int(lower))), spark)
+    """Side 2's change rows at or above an id bound from version ``v``, drained to a named view."""
+    lower = tail_bound(Inputs(spark, sf_dir).side2_feed) if lower_id is None else lower_id
+    return preview(_side2_stream(spark, sf_dir, v).where(F.col("id") >= F.lit(int(lower))))
 
 
 def join_changes_preview(spark: SparkSession, sf_dir: str, lower_id: int | None = None,
                          v: int = 2) -> DataFrame:
     """Side 2's after-images joined to side1_full, id at or above a bound, previewed."""
-    p = _side2_with_feed(spark, sf_dir, "join-preview")
-    lower = tail_bound(p.inputs.side2_feed) if lower_id is None else lower_id
-    stream = oc.after_images(p.t2.change_stream(v)).where(F.col("id") >= F.lit(int(lower)))
-    return preview(join_on_key(p.inputs.side1, stream), spark)
+    inputs = Inputs(spark, sf_dir)
+    lower = tail_bound(inputs.side2_feed) if lower_id is None else lower_id
+    stream = oc.after_images(_side2_stream(spark, sf_dir, v)).where(F.col("id") >= F.lit(int(lower)))
+    return preview(join_on_key(inputs.side1, stream))
 
 
 def stream_upsert_side2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A copy of side 2 kept current by folding each micro-batch of its change stream."""
-    p = _side2_with_feed(spark, sf_dir, "stream-upsert")
-    copy = FoldedCopy.create(spark, f"{p.root}/side2_copy", p.inputs.side2_full, "id",
-                             width=p.t2.width)
-    copy.follow(p.t2.change_stream(2))
+    copy = FoldedCopy.create(spark, f"{new_run_dir(spark, 'stream-upsert')}/side2_copy",
+                             Inputs(spark, sf_dir).side2_full, "id")
+    copy.follow(_side2_stream(spark, sf_dir, 2))
     return copy.read()
 
 

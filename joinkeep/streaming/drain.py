@@ -5,7 +5,10 @@ from __future__ import annotations
 import uuid
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from joinkeep import fs
+from joinkeep.session import new_run_dir
 
 
 def drain(stream: DataFrame, fn: Callable[[DataFrame, int], None],
@@ -30,18 +33,29 @@ def drain(stream: DataFrame, fn: Callable[[DataFrame, int], None],
     return runs
 
 
-def preview(stream: DataFrame, spark: SparkSession, name: str | None = None) -> DataFrame:
-    """Drain a stream into an in-memory table with no kept position and read it by name.
+def deliver(stream: DataFrame, path: str) -> DataFrame:
+    """Drain a stream into files under ``path`` and return the rows it delivered.
+
+    A batch that is run again overwrites its own files.
+    """
+    spark = stream.sparkSession
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/rows/_batch={batch_id}")
+
+    drain(stream, keep, f"{path}/_checkpoint")
+    if not fs.exists(spark, f"{path}/rows"):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(f"{path}/rows").select(*stream.columns)
+
 
-    Every call replays the stream from its start: its progress goes to a new
-    folder under the shared storage root that no later run reads (rather than
-    to a machine-local temporary folder).  The memory sink keeps rows on the
-    driver, so the stream should be narrowed (a key bound) first.
+def preview(stream: DataFrame, name: str | None = None) -> DataFrame:
+    """Drain a stream with no kept position into a temporary view and read it by name.
+
+    Every call replays the stream from its start: its progress and rows go to a new
+    folder under the shared storage root that no later run reads.  The rows stay in files
+    there, so a preview may be of any size.
     """
-    from joinkeep.session import new_run_dir
     name = name or f"preview_{uuid.uuid4().hex[:12]}"
-    q = (stream.writeStream.format("memory").queryName(name)
-         .option("checkpointLocation", new_run_dir(spark, "preview-progress"))
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.table(name)
+    deliver(stream, new_run_dir(stream.sparkSession, "preview")).createOrReplaceTempView(name)
+    return stream.sparkSession.table(name)
