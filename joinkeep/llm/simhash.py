@@ -5,8 +5,7 @@ shingles, so texts that differ in few words differ in few bits.  Partners are
 found by enumeration, not by comparing pairs: a fingerprint is entered in a table
 with one of its two halves exchanged for each value in a small Hamming ball around
 it, and two fingerprints that lie close enough meet under a common entry.  An entry
-names both halves, so that thousands of near copies, which all share a half, do not
-crowd one entry.
+names both halves, so that near copies, many of which share a half, do not crowd it.
 """
 
 from __future__ import annotations
