@@ -184,6 +184,19 @@ FROM (SELECT DISTINCT * FROM side{n}_feed) GROUP BY _commit_version"""
 SIDE2_HISTORY = _HISTORY.format(n=2)
 SIDE3_HISTORY = _HISTORY.format(n=3)
 
+# The restore's commit time is the wall clock's and left out.
+SIDE3_RESTORED_TO_15000 = f"""
+WITH now AS ({_with(_current3())} SELECT * FROM side3_current),
+was AS ({_with(_current3("AND _commit_version <= 15000"))} SELECT * FROM side3_current),
+pairs AS (SELECT now, was FROM now FULL JOIN was USING (row_id) WHERE now IS DISTINCT FROM was),
+changes AS (
+  SELECT unnest(now), CASE WHEN was.row_id IS NULL THEN 'delete' ELSE 'update_preimage' END AS _change_type
+  FROM pairs WHERE now.row_id IS NOT NULL
+  UNION ALL
+  SELECT unnest(was), CASE WHEN now.row_id IS NULL THEN 'insert' ELSE 'update_postimage' END FROM pairs WHERE was.row_id IS NOT NULL
+)
+SELECT *, (SELECT max(_commit_version) + 1 FROM side3_feed) AS _commit_version FROM changes"""
+
 JOIN_KEY_MOVES = (_with(_current3()) + """
 SELECT coalesce(f.row_id, c.row_id) AS row_id, f.id AS old_id, c.id AS new_id,
   CASE WHEN f.row_id IS NULL THEN 'inserted' WHEN c.row_id IS NULL THEN 'deleted'

@@ -16,6 +16,7 @@ from joinkeep.operators import reports as orep
 from joinkeep.plans.feeds import land_changes
 from joinkeep.plans.jobs import Inputs, Pipeline, middle_version
 from joinkeep.plans.queries import side2_current
+from joinkeep.plans.restores import restore_version
 from joinkeep.plans.upserts import apply_batches, quarantine, upsert_rows
 from joinkeep.schemas import SIDE1
 from joinkeep.session import new_run_dir
@@ -94,6 +95,34 @@ def join_after_upsert(left: DataFrame, right: DataFrame, rows: DataFrame, key: s
     return view.read()
 
 
+def join_with_new_columns(left: DataFrame, right: DataFrame, deliveries: list[DataFrame]) -> DataFrame:
+    """Store the join of two tables on ``id``, then upsert batches into the left one and refresh, by delivery.
+
+    A delivery may bring columns that came in none before; table, feed and join go on with them.
+    """
+    spark = left.sparkSession
+    root = new_run_dir(spark, "new-columns")
+    tables = [KeyedTable.create(spark, f"{root}/{name}", t, "id", capture=True)
+              for name, t in (("left", left), ("right", right))]
+    view = JoinView.create(spark, f"{root}/joined", [Side(t, "id") for t in tables])
+    for batches in deliveries:
+        apply_batches(tables[0], batches, new_columns=True)
+        view.refresh(1)
+    return view.read()
+
+
+def restore_side3_version(spark: SparkSession, folder: str, v: int = 15000) -> DataFrame:
+    """The change rows that set side 3 back to version ``v``; its join with side 1 follows from them alone."""
+    p = _pipeline(spark, folder, "restore-version")
+    p.view = JoinView.create(spark, f"{p.root}/joined", [Side(p.load_side1(), "id"), Side(p.load_side3(), "row_id")])
+    p.land_side3()
+    p.view.refresh(2)
+    last = p.t3.version
+    restore_version(p.t3, max(v, p.t3.base_version), p.inputs.side3_full)
+    p.view.refresh(2)
+    return p.t3.changes(last + 1)
+
+
 def refresh_cost_by_bucket(spark: SparkSession, folder: str, width: int = 1000) -> DataFrame:
     """For every batch of ``side1_runs``, the buckets of the stored join that its refresh rewrites.
 

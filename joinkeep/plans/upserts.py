@@ -34,15 +34,23 @@ class LateBatch(ValueError):
 
 
 def apply_batches(table: KeyedTable, batches: DataFrame, batch_col: str = "batch_no",
-                  up_to: int | None = None, only: list[int] | None = None) -> dict:
+                  up_to: int | None = None, only: list[int] | None = None,
+                  new_columns: bool = False) -> dict:
     """Upsert raw batches into ``table`` in ``batch_col`` order; bad batches rejected whole.
 
     ``up_to`` limits the batches to numbers at or below it and ``only`` to a
     list of numbers.  Batches up to the table's latest full load are part of it.
+    With ``new_columns`` the table takes on columns that it lacks, as they are delivered;
+    otherwise they are left out.  Batches without a column that was added so set it to null.
     Returns the accepted and rejected batch numbers; a batch that was rejected
     before and has not changed since is not reported again.
     """
     finished = table.finish_commits()
+    if new_columns:
+        table.add_columns(T.StructType(table.schema.fields + [
+            f for f in batches.schema.fields if f.name not in (batch_col, *table.schema.fieldNames())]))
+    batches = batches.withColumns({c: F.lit(None).cast(table.schema[c].dataType)
+                                   for c in table.meta.get("added", []) if c not in batches.columns})
     todo = batches.where(F.col(batch_col) > table.base_version)
     if up_to is not None:
         todo = todo.where(F.col(batch_col) <= int(up_to))

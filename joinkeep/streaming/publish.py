@@ -86,6 +86,7 @@ class ViewFeed:
         was staged in full is finished first, and the comparison then finds no more.
         """
         self.table.finish_commits()
+        self.table.add_columns(self.view.data.schema)
         touched, position = self._rewritten(), self._position()
         keys = [s.row_key for s in self.view.sides if s.row_key != self.view.on] or [self.view.on]
         old, new = (t.read_buckets(touched).drop(BUCKET) for t in (self.table, self.view.data))

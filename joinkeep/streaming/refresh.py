@@ -127,6 +127,7 @@ class JoinView:
         with the change files that are committed after this call.
         """
         self._finish_refreshes()
+        self._take_new_columns()
         self.meta["generation"] = gen = int(self.meta.get("generation", 0)) + 1
         self.meta.pop("compacted", None)
         for k, s in enumerate(self.sides, start=1):
@@ -248,6 +249,7 @@ class JoinView:
         """
         k = self.side_number(side)
         self._finish_refreshes()
+        self._take_new_columns()
         table = self.sides[k - 1].table
         start = from_version if from_version is not None else table.base_version + 1
         stats = {"rows": 0}
@@ -321,6 +323,16 @@ class JoinView:
         for stage in fs.unpublished(self.spark, f"{self.root}/_stage"):
             self._publish(stage)
 
+    def _take_new_columns(self) -> None:
+        """Extend the view by columns that its sides got; rows joined before have null there, as in the side."""
+        for s in self.sides:
+            s.table.see_new_columns()
+        known = set(self.data.schema.fieldNames())
+        if any(c not in known for s in self.sides for c in s.table.schema.fieldNames()):
+            frames, keys = [s.table.read() for s in self.sides], [s.row_key for s in self.sides]
+            check_payloads(frames, self.on, [k for k in keys if k != self.on])
+            self.data.add_columns(join_sides(frames, self.on, keys, self.how).schema)
+
     def _publish(self, stage: str) -> int:
         info = fs.read_json(self.spark, f"{stage}/_STAGED")
         k, gen = info["side"], int(self.meta.get("generation", 0))

@@ -202,6 +202,27 @@ class KeyedTable:
         self.meta |= entries
         self._save_meta()
 
+    def add_columns(self, schema: T.StructType) -> None:
+        """Take on the columns of ``schema`` that the table lacks, in the order given there.
+
+        No file is rewritten: stored rows and recorded changes have null in a new column.
+        A name registered in the catalog shows it once it is registered anew.
+        """
+        known = set(self.schema.fieldNames())
+        new = [f.name for f in schema.fields if f.name not in known]
+        if not new:
+            return
+        if known - set(schema.fieldNames()):
+            raise ValueError(f"{self.root}: the new schema lacks {sorted(known - set(schema.fieldNames()))}")
+        self.schema = T.StructType([self.schema[f.name] if f.name in known else T.StructField(f.name, f.dataType)
+                                    for f in schema.fields])
+        self.note(schema=self.schema.jsonValue(), added=self.meta.get("added", []) + new)
+
+    def see_new_columns(self) -> None:
+        """Read the schema again, which another writer may have extended."""
+        self.meta["schema"] = fs.read_json(self.spark, self.meta_path)["schema"]
+        self.schema = T.StructType.fromJson(self.meta["schema"])
+
     # Creation -------------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str, rows: DataFrame, key: str,
