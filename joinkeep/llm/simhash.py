@@ -1,11 +1,15 @@
 """Near-duplicate documents by SimHash and multi-index hashing.
 
 A document's fingerprint is the bitwise majority of the hashes of its word
-shingles, so texts that differ in few words differ in few bits.  Partners are
-found by enumeration, not by comparing pairs: a fingerprint is entered in a table
-with one of its two halves exchanged for each value in a small Hamming ball around
-it, and two fingerprints that lie close enough meet under a common entry.  An entry
-names both halves, so that near copies, many of which share a half, do not crowd it.
+shingles, so texts that differ in few words differ in few bits.  Fingerprints are
+cut into segments and indexed by each segment's number and value.  Of two that are
+close, at least one segment differs in its share of the bits or less, so looking up
+the small Hamming ball around every segment finds all partners, whose complete
+distance is then checked.
+
+Near copies can crowd one segment value.  Such values are left out of the index, and
+the fingerprints that look them up are matched by whole values instead, which no two
+share: each lists the ball of half the distance around it, and close ones meet there.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from pyspark.sql import functions as F
 from joinkeep.llm.components import connected_components
 from joinkeep.llm.storage import stored
 
+SEGMENTS = 2
+CROWD = 64
 _SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -58,44 +64,56 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col), simhash(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
-def balls(max_distance: int, segments: int = 2) -> list[int]:
-    """What to XOR a fingerprint with to reach every value that both partners list.
+def ball(bits: int, radius: int) -> list[int]:
+    """What to XOR a number of that many bits with to reach every value within ``radius`` bits."""
+    flips = [sum(1 << bit for bit in c) for size in range(radius + 1) for c in combinations(range(bits), size)]
+    return [x - (1 << 64) if x >> 63 else x for x in flips]
 
-    Half of the allowed bits are spent by each partner, so two fingerprints that
-    differ in up to ``max_distance`` bits share a value, and two that share one
-    differ in no more.  Flips are listed segment by segment; sets of flips that
-    span segments follow.
-    """
-    if max_distance % 2 or not 0 <= max_distance <= 4:
-        raise ValueError("max_distance must be 0, 2 or 4: each partner spends half of it")
+
+def _around(value: str, bits: int, radius: int):
+    flips = F.array(*[F.lit(x).cast("long") for x in ball(bits, radius)])
+    return F.explode(F.transform(flips, lambda flip: F.col(value).bitwiseXOR(flip))).alias("value")
+
+
+def segment_index(distinct: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """(fingerprint, segment, value): every fingerprint under each of its segments."""
     width = 64 // segments
-    radius = max_distance // 2
-    flips = [0]
-    for size in range(1, radius + 1):
-        inside = [c for s in range(segments)
-                  for c in combinations(range(s * width, (s + 1) * width), size)]
-        across = sorted(set(combinations(range(64), size)) - set(inside))
-        flips += [sum(1 << bit for bit in c) for c in inside + across]
-    return [x - (1 << 64) if x >> 63 else x for x in flips]
+    values = [F.shiftrightunsigned("fingerprint", k * width).bitwiseAND(F.lit((1 << width) - 1))
+              for k in range(segments)]
+    return distinct.select("fingerprint", F.posexplode(F.array(*values)).alias("segment", "value"))
 
 
-def close_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``max_distance`` bits.
+def close_links(distinct: DataFrame, max_distance: int = 2, crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) that connect all fingerprints within ``max_distance`` bits (0, 2 or 4).
 
-    ``distinct`` holds each ``fingerprint`` once.  At most one entry per ball
-    member meets under a table value (65 for two bits), however many near copies
-    a text has, so no bucket is crowded and none is capped.  All under one value
-    are linked to the smallest there, after checking the complete distance.
+    ``distinct`` holds each ``fingerprint`` once.  A segment value with more than
+    ``crowd`` fingerprints counts as crowded; the bound decides how a link is found, not whether.
+    """
+    if max_distance not in (0, 2, 4):
+        raise ValueError("max_distance must be 0, 2 or 4: fingerprints in crowds meet half way")
+    place = ["segment", "value"]
+    index = segment_index(distinct)
+    crowded = stored(index.groupBy(*place).count().where(F.col("count") > crowd).select(*place), "crowded")
+    lookups = index.select(F.col("fingerprint").alias("a"), "segment",
+                           _around("value", 64 // SEGMENTS, max_distance // SEGMENTS))
+    matches = (lookups.join(index.join(crowded, place, "left_anti").withColumnRenamed("fingerprint", "b"), place)
+               .where((F.col("a") > F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)))
+    near_crowds = lookups.join(crowded, place, "left_semi").select(F.col("a").alias("fingerprint")).distinct()
+    return matches.select("a", "b").unionByName(_met_half_way(near_crowds, max_distance)).distinct()
+
+
+def _met_half_way(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Links that connect all close fingerprints, found by whole values.
+
+    Each partner spends half of the allowed bits, so all that list one value are within
+    ``max_distance`` of each other and are linked to the smallest among them.
     """
-    flips = F.array(*[F.lit(x).cast("long") for x in balls(max_distance)])
-    entries = distinct.select("fingerprint", F.explode(flips).alias("flip")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("value"))
+    entries = distinct.select("fingerprint", _around("fingerprint", 64, max_distance // 2))
     met = (entries.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count("*").alias("members"))
            .where("members > 1").select("value", "b"))
     return (entries.join(met, "value").select(F.col("fingerprint").alias("a"), "b")
             .where((F.col("a") != F.col("b"))
-                   & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
-            .distinct())
+                   & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
