@@ -434,3 +434,17 @@ SELECT row_id, id, table3, batch3, random3, _change_type, _commit_version, _comm
   CASE WHEN NOT gone THEN table2 END AS table2, CASE WHEN NOT gone THEN batch2 END AS batch2,
   CASE WHEN NOT gone THEN random2 END AS random2, CASE WHEN NOT gone THEN extra2 END AS extra2
 FROM found"""
+
+# Rows that each store loses and keeps when the ids deleted on side 2 are erased.
+ERASED_ROWS_BY_STORE = _with(_current3()) + f""",
+side1 AS (SELECT DISTINCT * FROM side1_full),
+deleted AS (SELECT id FROM ({LATEST_CHANGE_PER_KEY}) WHERE _change_type = 'delete'),
+stores AS (
+  SELECT 'side1' AS store, id FROM side1
+  UNION ALL SELECT 'side3', id FROM side3_current
+  UNION ALL SELECT 'joined', id FROM side1 JOIN side3_current USING (id)
+  UNION ALL SELECT 'side2_feed', id FROM side2_feed
+  UNION ALL SELECT 'side3_feed', id FROM side3_feed
+)
+SELECT store, count(d.id) AS erased_rows, count(*) - count(d.id) AS kept_rows
+FROM stores s LEFT JOIN deleted d ON s.id = d.id GROUP BY store"""

@@ -11,8 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joinkeep.functions.changes import DELETE
 from joinkeep.operators import batches as ob
 from joinkeep.operators import reports as orep
+from joinkeep.operators.changes import latest_changes
+from joinkeep.plans.erasure import without_keys
 from joinkeep.plans.feeds import land_changes
 from joinkeep.plans.jobs import Inputs, Pipeline, middle_version
 from joinkeep.plans.queries import side2_current
@@ -24,7 +27,7 @@ from joinkeep.streaming.counts import JoinCounts
 from joinkeep.streaming.partners import PartnerIndex
 from joinkeep.streaming.publish import TopRows, ViewFeed, ViewSummary
 from joinkeep.streaming.refresh import JoinView, Side
-from joinkeep.tables import KeyedTable
+from joinkeep.tables import KeyedTable, _made, _remove_own
 
 
 def _pipeline(spark: SparkSession, folder: str, label: str) -> Pipeline:
@@ -123,6 +126,33 @@ def restore_side3_version(spark: SparkSession, folder: str, v: int = 15000) -> D
     return p.t3.changes(last + 1)
 
 
+def erase_deleted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows erased and kept per store after every id deleted on side 2 was forgotten everywhere.
+
+    Tables, change logs and the join of sides 1 and 3 are written anew without these ids;
+    then the folder with the old ones, which this run made, is deleted.
+    """
+    old = _pipeline(spark, folder, "before-erasure")
+    _made(old.root)
+    tables = [old.load_side1(), old.load_side2(), old.load_side3()]
+    old.land_side2()
+    old.land_side3()
+    old.view = JoinView.create(spark, f"{old.root}/joined", [Side(old.t1, "id"), Side(old.t3, "row_id")])
+    deleted = latest_changes(old.t2.changes(), "id").where(F.col("_change_type") == DELETE)
+    deleted.select("id").write.parquet(f"{old.root}/deleted")
+    deleted = spark.read.parquet(f"{old.root}/deleted")
+    root = new_run_dir(spark, "after-erasure")
+    t1, t2, t3 = (without_keys(t, deleted, f"{root}/table{k}") for k, t in enumerate(tables, start=1))
+    view = JoinView.create(spark, f"{root}/joined", [Side(t1, "id"), Side(t3, "row_id")])
+    stores = {"side1": (old.t1.read(), t1.read()), "side3": (old.t3.read(), t3.read()),
+              "joined": (old.view.read(), view.read()), "side2_feed": (old.t2.changes(), t2.changes()),
+              "side3_feed": (old.t3.changes(), t3.changes())}
+    counts = [(name, before.count(), after.count()) for name, (before, after) in stores.items()]
+    _remove_own(spark, old.root)
+    return spark.createDataFrame([(name, before - after, after) for name, before, after in counts],
+                                 "store string, erased_rows long, kept_rows long")
+
+
 def refresh_cost_by_bucket(spark: SparkSession, folder: str, width: int = 1000) -> DataFrame:
     """For every batch of ``side1_runs``, the buckets of the stored join that its refresh rewrites.
 
