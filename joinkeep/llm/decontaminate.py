@@ -81,12 +81,12 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
     words = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
     # Every place of a seed counts: a copy of a phrase's second occurrence fits only there.
     table = _seed_places(pieces).where("seed IS NOT NULL").select(
-        "text_id", "piece", "seed", F.col("place").alias("item_place")).distinct()
+        "text_id", "piece", F.size("words").alias("length"), "seed", F.col("place").alias("item_place")).distinct()
     found = None
     for part in range(parts):
         mine = F.pmod(F.xxhash64("text_id", "piece"), F.lit(parts)) == part
-        hits = (_seed_places(words).join(F.broadcast(table.where(mine)), "seed")
-                .join(F.broadcast(pieces.where(mine).withColumnRenamed("words", "item_words")), ["text_id", "piece"]))
+        hits = _passages(_seed_places(words).join(F.broadcast(table.where(mine)), "seed")).join(
+            F.broadcast(pieces.where(mine).withColumnRenamed("words", "item_words")), ["text_id", "piece"])
         hits = _compared(hits, window)
         found = hits if found is None else found.unionByName(hits)
     best = found.where(F.col("share") >= min_share).groupBy("id", "text_id").agg(F.max(F.struct("share", -F.col("start_word"))).alias("best"))
@@ -96,17 +96,26 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.
         (-F.col("best.col2")).alias("start_word"), F.col("best.share").alias("share"))
 
 
-def _compared(hits: DataFrame, window: int) -> DataFrame:
-    """Lay each piece over the document at its hits: (id, text_id, start_word, share) per place of the item.
+def _passages(hits: DataFrame) -> DataFrame:
+    """(id, text_id, piece, offset, passage): the words of a document that a piece would cover, once per place.
 
-    The share is only judged after hits at the same place are merged: a condition right
-    on the join would make Spark copy a document's words for every seed it has.
+    ``offset`` is the place of the piece's first word in the document, and may lie before its start.
+    A long document can have very many hits, so none of them keeps more of it than its passage, and
+    hits at the same place are merged as they are found.
     """
     offset = F.col("place") - F.col("item_place")
+    start = F.greatest(offset, F.lit(0))
+    return hits.select("id", "text_id", "piece", offset.alias("offset"), F.slice(
+        "words", start + 1, offset + F.col("length") - start).alias("passage")).distinct()
+
+
+def _compared(hits: DataFrame, window: int) -> DataFrame:
+    """Lay each piece over its passages: (id, text_id, start_word, share) per place of the item."""
+    before = F.least(F.col("offset"), F.lit(0))
     laid = F.transform("item_words", lambda word, i: F.when(
-        (offset + i >= 0) & (F.get("words", (offset + i).cast("int")) == word), 1).otherwise(0))
+        (before + i >= 0) & (F.get("passage", (before + i).cast("int")) == word), 1).otherwise(0))
     width = F.least(F.size("same"), F.lit(window))
     shares = F.transform(F.sequence(F.lit(1), F.size("same") - width + 1), lambda start: F.aggregate(
         F.slice("same", start, width), F.lit(0), lambda a, b: a + b) / width)
-    return (hits.select("id", "text_id", (offset - F.col("piece")).alias("start_word"), laid.alias("same"))
+    return (hits.select("id", "text_id", (F.col("offset") - F.col("piece")).alias("start_word"), laid.alias("same"))
             .groupBy("id", "text_id", "start_word").agg(F.max(F.array_max(shares)).alias("share")))

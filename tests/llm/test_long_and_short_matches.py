@@ -61,3 +61,11 @@ def test_spelled_addresses_keep_their_places():
     text = "at one nine two dot 168 dot zero dot one and 10 [dot] 0 [dot] 0 [dot] 7, not one dot two dot three"
     assert [text[a:b] for a, kind, b in disguised_spans(text, []) if kind == 1] == [
         "one nine two dot 168 dot zero dot one", "10 [dot] 0 [dot] 0 [dot] 7"]
+
+
+def test_one_long_document_with_very_many_hits(spark):
+    """A made-up text that repeats an item a thousand times: its hits must not each hold all of its words."""
+    item = " ".join(f"w{k}" for k in range(50))
+    docs = spark.createDataFrame([(1, "start " + f"{item} " * 1000), (2, "w1 w2 w3 w4 and no more")], "doc_id long, text string")
+    found = leaked_passages(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 1, 1.0)]
