@@ -21,3 +21,17 @@ def test_only_drifted_ranges_are_written_again(spark, tmp_path):
     kept = before & set(fs.data_files(spark, table.data_path))
     assert {f.split("_bucket=")[1].split("/")[0] for f in kept} == {"0", "2", "5"}
     assert repair_drift(table, wanted).count() == 0
+
+
+def test_ranges_finer_than_buckets(spark, tmp_path):
+    schema = "k long, value string"
+    right = {k: f"v{k}" for k in range(100)}
+    stored = right | {5: "old", 37: None, 203: "surplus"}
+    del stored[61]
+    table = KeyedTable.create(spark, str(tmp_path / "t"), spark.createDataFrame(list(stored.items()), schema), "k", width=35)
+    before = set(fs.data_files(spark, table.data_path))
+    report = repair_drift(table, spark.createDataFrame(list(right.items()), schema), 10)
+    assert sorted(map(tuple, report.collect())) == [(0, 0, 0, 1), (3, 0, 0, 1), (6, 1, 0, 0), (20, 0, 1, 0)]
+    assert dict(map(tuple, table.read().collect())) == right
+    kept = before & set(fs.data_files(spark, table.data_path))
+    assert {f.split("_bucket=")[1].split("/")[0] for f in kept} == {"2"}
