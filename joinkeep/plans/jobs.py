@@ -59,9 +59,9 @@ class Pipeline:
                                     "id", capture=True)
         return self.t2
 
-    def load_side3(self, width: int | None = None) -> KeyedTable:
+    def load_side3(self, width_step: int = 1) -> KeyedTable:
         self.t3 = KeyedTable.create(self.spark, f"{self.root}/table3", self.inputs.side3_full,
-                                    "row_id", capture=True, width=width)
+                                    "row_id", capture=True, width_step=width_step)
         return self.t3
 
     def full_load(self) -> JoinView:

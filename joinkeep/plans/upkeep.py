@@ -218,12 +218,13 @@ def partner_index_refresh(spark: SparkSession, folder: str, width: int = 1000, m
     """The index from join key to side 3's buckets after its feed arrived in two landings.
 
     With it, the side 1 to side 3 view takes in side 1's batches by reading only the buckets
-    of side 3 that hold partners of changed ids.  ``width`` is the number of row ids in a bucket.
+    of side 3 that hold partners of changed ids.  ``width`` is the number of row ids in a bucket
+    of the index; the table's folders hold many of them.
     """
     p = _pipeline(spark, folder, "partner-index")
     p.view = JoinView.create(spark, f"{p.root}/joined",
                              [Side(p.load_side1(), "id"), Side(p.load_side3(width), "row_id")])
-    index = PartnerIndex.of(p.t3, "id")
+    index = PartnerIndex.of(p.t3, "id", width)
     for up_to in (m, None):
         p.land_side3(up_to)
         index.refresh()

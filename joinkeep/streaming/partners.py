@@ -8,6 +8,9 @@ It lies beside the table in two small tables: by join key, for lookups, and by b
 says what the index holds for a bucket.  When changes arrive, only the buckets that they
 touched are counted again, and only entries whose count differs are rewritten.  The
 feed's rows say where to look, not what to add: repeated, late and missing ones do no harm.
+
+The index can name finer buckets than the table's folders, which a large table would have too
+many of otherwise.  Partners are then read from the folders that hold named buckets, by key.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinkeep import fs
-from joinkeep.functions.buckets import BUCKET
+from joinkeep.functions.buckets import BUCKET, bucket_of
 from joinkeep.streaming.drain import drain
 from joinkeep.tables import KeyedTable, _made, _remove_own
 
@@ -29,26 +32,38 @@ class PartnerIndex:
     def __init__(self, table: KeyedTable, on: str):
         self.table, self.on = table, on
         self.root = f"{table.root}/partners-{on}"
+        self.width = int(fs.read_json(table.spark, f"{self.root}/_READY")["width"])
         self.by_key = KeyedTable(table.spark, f"{self.root}/by_key")
         self.by_bucket = KeyedTable(table.spark, f"{self.root}/by_bucket")
 
     @classmethod
-    def of(cls, table: KeyedTable, on: str) -> "PartnerIndex":
-        """The table's index on ``on``; built from its current rows if there is none."""
+    def exists(cls, table: KeyedTable, on: str) -> bool:
+        return fs.exists(table.spark, f"{table.root}/partners-{on}/_READY")
+
+    @classmethod
+    def of(cls, table: KeyedTable, on: str, width: int | None = None) -> "PartnerIndex":
+        """The table's index on ``on``; built from its current rows if there is none.
+
+        A new index names buckets of ``width`` row keys, by default the table's own.  The
+        table's bucket width must be a multiple of it.
+        """
         root = f"{table.root}/partners-{on}"
-        if not fs.exists(table.spark, f"{root}/_READY"):
+        if not cls.exists(table, on):
+            width = width or table.width
+            if table.width % width:
+                raise ValueError(f"{table.root}: bucket width {table.width} is no multiple of {width}")
             drain(table.change_stream(), lambda batch, batch_id: None, f"{root}/_checkpoint")
-            KeyedTable.create(table.spark, f"{root}/by_key", cls._counted(table.read(with_bucket=True), on), on,
+            KeyedTable.create(table.spark, f"{root}/by_key", cls._counted(table.read(), on, table.key, width), on,
                               check_keys=False, history=False, replace=True)
             entries = KeyedTable(table.spark, f"{root}/by_key").read()
-            KeyedTable.create(table.spark, f"{root}/by_bucket", entries, "bucket", check_keys=False, width=1,
+            KeyedTable.create(table.spark, f"{root}/by_bucket", entries, "bucket", check_keys=False, width=table.width // width,
                               history=False, replace=True)
-            fs.write_text(table.spark, f"{root}/_READY", "")
+            fs.write_json(table.spark, f"{root}/_READY", {"width": width})
         return cls(table, on)
 
     @staticmethod
-    def _counted(rows: DataFrame, on: str) -> DataFrame:
-        return (rows.where(F.col(on).isNotNull()).groupBy(on, F.col(BUCKET).alias("bucket"))
+    def _counted(rows: DataFrame, on: str, key: str, width: int) -> DataFrame:
+        return (rows.where(F.col(on).isNotNull()).groupBy(on, bucket_of(key, width).alias("bucket"))
                 .agg(F.count(F.lit(1)).alias("partner_rows")))
 
     def read(self) -> DataFrame:
@@ -60,6 +75,16 @@ class PartnerIndex:
         entries = self.by_key.read_buckets(self.by_key.touched_buckets(keys, self.on))
         return [r[0] for r in entries.join(keys, self.on, "left_semi").select("bucket").distinct().collect()]
 
+    def partners_of(self, keys: DataFrame) -> DataFrame:
+        """The table's rows in the buckets that hold a partner of any of the join keys."""
+        named, key = self.buckets_of(keys), self.table.key
+        if self.width == self.table.width or not named:
+            return self.table.read_buckets(named).drop(BUCKET)
+        rows = self.table.read_buckets(sorted({b * self.width // self.table.width for b in named})).drop(BUCKET)
+        # Files are sorted by key, so the bounds skip parts of them.
+        return rows.where(F.col(key).between(min(named) * self.width, (max(named) + 1) * self.width - 1)
+                          & bucket_of(key, self.width).isin(named))
+
     def refresh(self) -> dict:
         """Take in the changes that the table's feed has gained since the last call."""
         self._finish()
@@ -69,7 +94,8 @@ class PartnerIndex:
         spark, entry = self.table.spark, [self.on, "bucket"]
         stage = _made(f"{self.root}/_stage/{batch_id}-{uuid.uuid4().hex[:12]}")
         touched = self.table.touched_buckets(batch)
-        self.by_bucket.stage_rows(self._counted(self.table.read_buckets(touched), self.on), f"{stage}/by_bucket")
+        self.by_bucket.stage_rows(self._counted(
+            self.table.read_buckets(touched), self.on, self.table.key, self.width), f"{stage}/by_bucket")
         now = self._staged(f"{stage}/by_bucket")
         was = self.by_bucket.read_buckets(touched).select(*entry, F.col("partner_rows").alias("_was"))
         (now.join(was, entry, "full_outer").where(~F.col("partner_rows").eqNullSafe(F.col("_was")))

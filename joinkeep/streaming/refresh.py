@@ -214,22 +214,22 @@ class JoinView:
         return side
 
     def changes_joined(self, side: int, changes: DataFrame,
-                       buckets: dict[int, list[int]] | None = None,
+                       partners: dict[int, DataFrame] | None = None,
                        keys: DataFrame | None = None) -> DataFrame:
         """Changed rows of one side joined to the other sides' current tables.
 
         A left outer view takes ``keys``, the changed join keys, to find the first
         side's rows that must stay although the changed side has no row for them.
-        ``buckets[i]`` lists the buckets of side i that can hold a partner; the side is
-        then read from those buckets only.
+        ``partners[i]`` are the rows of side i that can be partners; without them the
+        whole side is read.
         """
         k = self.side_number(side)
         frames = []
         for i, s in enumerate(self.sides, start=1):
             if i == k:
                 frames.append(changes.select(*s.table.schema.fieldNames()))
-            elif buckets and i in buckets:
-                frames.append(s.table.read_buckets(buckets[i]).drop(BUCKET))
+            elif partners and i in partners:
+                frames.append(partners[i])
             else:
                 frames.append(s.table.read())
         if self.how == "left" and k > 1:
@@ -293,8 +293,8 @@ class JoinView:
                 current.select(rk, F.col(on).alias("_on")))
             places.stage_rows(placed, f"{stage}/places")
         touched = sorted(touched)
-        where = {i: found[f"side{i}"] for i in one_per_key} | self._indexed_partners(k, current)
-        added = self.changes_joined(k, current, where, changed)
+        near = {i: t.read_buckets(found[f"side{i}"]).drop(BUCKET) for i, t in one_per_key.items()}
+        added = self.changes_joined(k, current, near | self._indexed_partners(k, current), changed)
         kept = self.data.read_buckets(touched).drop(BUCKET).join(changed, rk, "left_anti")
         self.data.stage_rows(kept.unionByName(added), f"{stage}/view")
         fs.write_json(spark, f"{stage}/_STAGED", {
@@ -302,17 +302,18 @@ class JoinView:
             "rows": rows_read, "last": last_version})
         return self._publish(stage)
 
-    def _indexed_partners(self, k: int, current: DataFrame) -> dict[int, list[int]]:
-        """Per many-row side other than ``k``, the buckets with partners of the changed rows.
+    def _indexed_partners(self, k: int, current: DataFrame) -> dict[int, DataFrame]:
+        """Per many-row side other than ``k``, the rows in buckets with partners of the changed rows.
 
-        A side with a single bucket has nothing to skip and needs no index.
+        A side with a single bucket has nothing to skip and needs no index, but uses one that it has.
         """
         found = {}
         for i, side in enumerate(self.sides, start=1):
-            if i != k and side.row_key != self.on and len(side.table.stored_buckets()) > 1:
+            if i != k and side.row_key != self.on and (
+                    PartnerIndex.exists(side.table, self.on) or len(side.table.stored_buckets()) > 1):
                 index = PartnerIndex.of(side.table, self.on)
                 index.refresh()
-                found[i] = index.buckets_of(current.select(self.on))
+                found[i] = index.partners_of(current.select(self.on))
         return found
 
     def _finish_refreshes(self) -> None:

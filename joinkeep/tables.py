@@ -229,12 +229,13 @@ class KeyedTable:
                capture: bool = False, rows_per_bucket: int = ROWS_PER_BUCKET,
                rows_per_file: int = ROWS_PER_FILE, check_keys: bool = True,
                width: int | None = None, version: int = 1,
-               history: bool = True, replace: bool = False) -> "KeyedTable":
+               history: bool = True, replace: bool = False, width_step: int = 1) -> "KeyedTable":
         """Full load: write ``rows`` as a new table at ``root``.
 
         Fails if the location already holds data (unless ``replace``), or (with ``check_keys``) if a
         key is null or repeated.  Files are clustered by key.  With ``capture``
         the change feed is on from the next commit; the load itself is not in it.
+        A bucket width that is not given is rounded up to a multiple of ``width_step``.
         """
         root = root.rstrip("/")
         if not replace and fs.has_data(spark, f"{root}/data"):
@@ -245,6 +246,8 @@ class KeyedTable:
             layout, n = plan_layout(spark, rows, key, rows_per_bucket, rows_per_file, check_keys)
             if width:
                 layout.width = int(width)
+            elif layout.width > 0:
+                layout.width = math.ceil(layout.width / width_step) * width_step
         out = rows.withColumn(BUCKET, bucket_of(key, layout.width))
         # Range partitioning on (bucket, key) samples the keys, so a bucket
         # holding a dense run of keys is split across tasks into disjoint key

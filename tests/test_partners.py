@@ -90,3 +90,24 @@ def test_pending_changes_keep_their_keys(spark, tmp_path):
     view = JoinView(spark, view.root)
     view.refresh(2)
     assert _same_as_join(view, t1, t3)
+
+
+def test_index_names_finer_buckets_than_the_table_has_folders(spark, tmp_path, monkeypatch):
+    t1 = KeyedTable.create(spark, f"{tmp_path}/t1", spark.range(20).selectExpr("id", "id * 10 AS value"), "id", capture=True)
+    t3 = KeyedTable.create(spark, f"{tmp_path}/t3", spark.createDataFrame(
+        [(r, r % 50 // 5, 3, 1, "x") for r in range(100)], SIDE3), "row_id", capture=True, width_step=10)
+    view = JoinView.create(spark, f"{tmp_path}/view", [Side(t1, "id"), Side(t3, "row_id")])
+    index = PartnerIndex.of(t3, "id", 10)
+    assert len(t3.stored_buckets()) == len(index.by_bucket.stored_buckets()) == 1
+    land_changes(t3, spark.createDataFrame([(14, 9, 3, 5, "y", "update_postimage", 5, T0)], SIDE3_FEED))
+    index.refresh()
+    upsert_rows(t1, spark.createDataFrame([(2, 7)], "id long, value long"))
+    partners = PartnerIndex.partners_of
+    read = []
+    monkeypatch.setattr(PartnerIndex, "partners_of", lambda self, keys: read.append(partners(self, keys)) or read[-1])
+    view.refresh(1)
+    view.refresh(2)
+    assert {r["row_id"] // 10 for r in read[0].collect()} == {1, 6}
+    assert {(e["id"], e["bucket"]): e["partner_rows"] for e in index.read().where("id IN (2, 9)").collect()} == {
+        (2, 1): 4, (2, 6): 5, (9, 1): 1, (9, 4): 5, (9, 9): 5}
+    assert _same_as_join(view, t1, t3)
