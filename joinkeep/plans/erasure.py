@@ -31,5 +31,5 @@ def without_keys(table: KeyedTable, erased: DataFrame, root: str) -> KeyedTable:
                             check_keys=False, width=table.width, version=table.version, history=False)
     (table.changes().join(erased, on, "left_anti").select(*table.feed_schema.fieldNames())
      .sortWithinPartitions("_commit_version", table.key).write.mode("append").parquet(new.changes_path))
-    table.history().coalesce(1).write.mode("append").option("timestampFormat", TS_TEXT).json(new.history_path)
+    table.history().write.mode("append").option("timestampFormat", TS_TEXT).json(new.history_path)
     return new

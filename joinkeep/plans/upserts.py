@@ -130,7 +130,7 @@ def _merge_history(changes: DataFrame, accepted: list[int], now: datetime) -> Da
     count = lambda kind: F.count(F.when(F.col("_change_type") == kind, 1))
     counts = changes.groupBy(F.col("_commit_version").alias("version")).agg(
         count(UPDATE_POSTIMAGE).alias("rows_updated"), count(INSERT).alias("rows_inserted"))
-    batches = changes.sparkSession.createDataFrame([(b,) for b in accepted], "version long")
+    batches = changes.sparkSession.createDataFrame([(b,) for b in accepted], "version long").coalesce(1)
     return batches.join(counts, "version", "left").na.fill(0).select(
         "version", F.lit(now).alias("commit_time"), F.lit("MERGE").alias("operation"),
         (F.col("rows_updated") + F.col("rows_inserted")).alias("rows_source"),

@@ -438,7 +438,8 @@ class KeyedTable:
         per commit.  All are staged before any visible write.
         """
         self.stage_rows(new_rows, f"{stage}/data")
-        (history.select(*HISTORY.fieldNames()).coalesce(1).write.mode("overwrite")
+        # A feed can hold millions of commits, so their records are not gathered in one task.
+        (history.select(*HISTORY.fieldNames()).write.mode("overwrite")
          .option("timestampFormat", TS_TEXT).json(f"{stage}/history"))
         fs.write_json(self.spark, f"{stage}/_STAGED", {"versions": versions, "touched": touched})
         self._publish(stage)

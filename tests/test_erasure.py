@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same
+from pyspark.sql import functions as F
 
 from joinkeep.plans import recompute_sql as s
 from joinkeep.plans import upkeep as u
@@ -58,3 +59,18 @@ def test_no_file_and_no_later_delivery_holds_an_erased_id(spark, tmp_path):
 
     again = without_keys(kept3, erased, f"{tmp_path}/again")
     assert again.read().count() == kept3.read().count() and again.changes().count() == kept3.changes().count()
+
+
+def test_records_of_many_commits_are_written_by_several_tasks(spark, tmp_path):
+    feed = spark.range(2, 402).selectExpr("id AS row_id", "id % 7 AS id", "3 AS table3", "id AS batch3", "'x' AS random3",
+                                          "'insert' AS _change_type", "id AS _commit_version",
+                                          "timestamp'2026-01-01 00:00:00' AS _commit_timestamp")
+    feed = feed.select(*[F.col(f.name).cast(f.dataType) for f in SIDE3_FEED.fields])
+    table = KeyedTable.create(spark, f"{tmp_path}/t", spark.createDataFrame([(1, 1, 3, 1, "x")], SIDE3), "row_id", capture=True)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_changes(table, feed)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(Path(table.history_path).glob("v000000000002-*"))) > 1
+    assert table.history().where("operation = 'CDC'").count() == 400
