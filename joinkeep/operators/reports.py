@@ -39,14 +39,21 @@ def commit_history(feed: DataFrame) -> DataFrame:
 
     Exact repeated rows count once.
     """
-    d = feed.select("_commit_version", "_commit_timestamp", "_change_type",
-                    *[c for c in feed.columns if not c.startswith("_")]).dropDuplicates()
-    count_of = lambda t: F.count(F.when(F.col("_change_type") == t, 1)).cast("long")
+    # Rows whose hash stands alone have no copy, so only the others are compared as a whole.
+    kind = F.when(F.col("_change_type") == INSERT, 1).when(F.col("_change_type") == UPDATE_POSTIMAGE, 2).when(
+        F.col("_change_type") == DELETE, 3).alias("_kind")
+    facts = ["_commit_version", "_commit_timestamp", "_kind"]
+    hashed = feed.withColumn("_hash", F.xxhash64(*feed.columns))
+    groups = hashed.select("_hash", *facts[:2], kind).groupBy("_hash").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in facts])
+    copies = hashed.join(groups.where("_n > 1").select("_hash"), "_hash", "left_semi").select(*feed.columns).dropDuplicates()
+    d = groups.where("_n = 1").select(*facts).unionByName(copies.select(*facts[:2], kind))
+    count_of = lambda k: F.count(F.when(F.col("_kind") == k, 1)).cast("long")
     return (d.groupBy(F.col("_commit_version").alias("version"))
             .agg(F.min("_commit_timestamp").alias("commit_time"),
-                 count_of(INSERT).alias("rows_inserted"),
-                 count_of(UPDATE_POSTIMAGE).alias("rows_updated"),
-                 count_of(DELETE).alias("rows_deleted")))
+                 count_of(1).alias("rows_inserted"),
+                 count_of(2).alias("rows_updated"),
+                 count_of(3).alias("rows_deleted")))
 
 
 def top_changed_keys(feed: DataFrame, k: int = 10, key: str = "id") -> DataFrame:

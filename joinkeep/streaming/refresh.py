@@ -54,7 +54,7 @@ from joinkeep.functions.changes import DELETE, UPDATE_PREIMAGE, change_rank
 from joinkeep.operators.joins import check_payloads, join_sides
 from joinkeep.streaming.drain import drain
 from joinkeep.streaming.partners import PartnerIndex
-from joinkeep.tables import KeyedTable, _made, _remove_own
+from joinkeep.tables import PACKED, KeyedTable, _made, _remove_own
 
 
 class BadSide(ValueError):
@@ -137,7 +137,7 @@ class JoinView:
         order = [self.on, *(s.row_key for s in self.sides if s.row_key != self.on)]
         (joined.withColumn(BUCKET, bucket_of(self.on, self.data.width))
          .repartitionByRange(BUCKET, *order).sortWithinPartitions(BUCKET, *order)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data.data_path))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data.data_path, **PACKED))
         for k, s in enumerate(self.sides, start=1):
             self._new_places(self.spark, f"{self.root}/keys/gen{gen}-side{k}", s, self.on)
         fs.write_json(self.spark, f"{self.root}/_view.json", self.meta)

@@ -19,6 +19,9 @@ finishes a complete stage, whatever work it was asked for itself: planning on
 half-published data would label inserts as updates.  The metadata file records
 the last finished version.
 
+All files are compressed by zstd or gzip: every commit writes its buckets twice, and
+text takes about half the room that Spark's default gives it.
+
 There is one writer per table at a time.  Readers are not isolated from a
 commit in progress.
 """
@@ -59,6 +62,8 @@ TS_TEXT_PY = "%Y-%m-%dT%H:%M:%S.%f+00:00"
 ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_FILE = 1_000_000
 
+PACKED = {"compression": "zstd"}
+
 _made_here: set[str] = set()
 
 
@@ -254,7 +259,7 @@ class KeyedTable:
         # ranges; every file is sorted by key and files never overlap.
         n_files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n is not None else None
         (_clustered(out, key, n_files)
-         .write.mode("overwrite" if replace else "errorifexists").partitionBy(BUCKET).parquet(f"{root}/data"))
+         .write.mode("overwrite" if replace else "errorifexists").partitionBy(BUCKET).parquet(f"{root}/data", **PACKED))
         fs.mkdirs(spark, f"{root}/data")
         fs.mkdirs(spark, f"{root}/changes")
         fs.mkdirs(spark, f"{root}/history")
@@ -374,7 +379,7 @@ class KeyedTable:
     def stage_rows(self, rows: DataFrame, path: str) -> None:
         """Write new rows for some buckets to a stage folder, partitioned by bucket."""
         (rows.withColumn(BUCKET, bucket_of(self.key, self.width))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(path, **PACKED))
 
     def overwrite_from_stage(self, path: str, touched: list[int],
                              sort_keys: list[str] | None = None) -> None:
@@ -400,7 +405,7 @@ class KeyedTable:
             else:
                 out = staged.repartitionByRange(files, BUCKET, *keys).sortWithinPartitions(*keys)
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.data_path))
+             .partitionBy(BUCKET).parquet(self.data_path, **PACKED))
         for b in touched:
             if b not in present:
                 (self.spark.createDataFrame([], self.schema).coalesce(1)
@@ -422,7 +427,7 @@ class KeyedTable:
         """
         stage = _made(self._stage_path(f"{label}-{uuid.uuid4().hex[:12]}"))
         (change_rows.select(*self.feed_schema.fieldNames())
-         .sortWithinPartitions("_commit_version", self.key).write.parquet(f"{stage}/changes"))
+         .sortWithinPartitions("_commit_version", self.key).write.parquet(f"{stage}/changes", **PACKED))
         return stage, self.spark.read.schema(self.feed_schema).parquet(f"{stage}/changes")
 
     def drop_stage(self, stage: str) -> None:
@@ -440,7 +445,7 @@ class KeyedTable:
         self.stage_rows(new_rows, f"{stage}/data")
         # A feed can hold millions of commits, so their records are not gathered in one task.
         (history.select(*HISTORY.fieldNames()).write.mode("overwrite")
-         .option("timestampFormat", TS_TEXT).json(f"{stage}/history"))
+         .option("timestampFormat", TS_TEXT).json(f"{stage}/history", compression="gzip"))
         fs.write_json(self.spark, f"{stage}/_STAGED", {"versions": versions, "touched": touched})
         self._publish(stage)
 
@@ -497,12 +502,12 @@ class KeyedTable:
         stage = _made(self._stage_path(f"reload-{version}-{uuid.uuid4().hex[:8]}"))
         if check_keys:
             plan_layout(self.spark, rows, self.key, check_keys=True)
-        rows.write.mode("overwrite").parquet(f"{stage}/data")
+        rows.write.mode("overwrite").parquet(f"{stage}/data", **PACKED)
         staged = self.spark.read.schema(self.schema).parquet(f"{stage}/data")
         n = staged.count()
         files = max(1, math.ceil(n / max(1, int(self.meta["rows_per_file"]))))
         (_clustered(staged.withColumn(BUCKET, bucket_of(self.key, self.width)), self.key, files)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path, **PACKED))
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
         self.meta |= {"base_version": version, "version": version}
         self._save_meta()
