@@ -93,16 +93,11 @@ def one_sided_keys(left: DataFrame, right: DataFrame, key: str = "id") -> DataFr
 def multiset_difference_counts(view: DataFrame, expected: DataFrame) -> DataFrame:
     """Row counts of both and the rows each lacks, as multisets over all columns."""
     cols = expected.columns
-    v = view.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_v"))
-    e = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("_e"))
-    # Null-safe equality on every column, nested values compared whole.
-    cond = None
-    for c in cols:
-        t = v[c].eqNullSafe(e[c])
-        cond = t if cond is None else cond & t
-    j = v.join(e, cond, "full_outer")
-    vn = F.coalesce(F.col("_v"), F.lit(0))
-    en = F.coalesce(F.col("_e"), F.lit(0))
+    # One grouping of both: it treats nulls as equal and compares nested values whole.
+    both = (view.select(*cols, F.lit(1).alias("_v"), F.lit(0).alias("_e"))
+            .unionByName(expected.select(*cols, F.lit(0).alias("_v"), F.lit(1).alias("_e"))))
+    j = both.groupBy(*cols).agg(F.sum("_v").alias("_v"), F.sum("_e").alias("_e"))
+    vn, en = F.col("_v"), F.col("_e")
     return j.agg(F.sum(vn).cast("long").alias("view_rows"),
                  F.sum(en).cast("long").alias("recompute_rows"),
                  F.sum(F.greatest(en - vn, F.lit(0))).cast("long").alias("missing"),

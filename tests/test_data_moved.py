@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from joinkeep import fs
-from joinkeep.operators.reports import commit_history
+from joinkeep.operators.reports import commit_history, multiset_difference_counts
 from joinkeep.plans.upserts import upsert_rows
 from joinkeep.tables import KeyedTable
 
@@ -24,3 +24,11 @@ def test_history_counts_copies_once_and_different_rows_each(spark):
         "id long, v string, _change_type string, _commit_version long").withColumn("_commit_timestamp", F.lit("2026-01-01").cast("timestamp"))
     history = commit_history(feed)
     assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in history.collect()) == [(2, 2, 0, 1), (3, 0, 1, 0)]
+
+
+def test_multisets_meet_in_one_grouping(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "id long, v string")
+    b = spark.createDataFrame([(1, None), (2, "y"), (2, "x")], "id long, v string")
+    found = multiset_difference_counts(a, b)
+    assert tuple(found.first()) == (3, 3, 1, 1)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
