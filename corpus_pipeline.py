@@ -33,9 +33,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark.
+
+    Their ids are stored first: as Spark then knows how few they are, it sends them to the
+    documents, whose texts are neither shuffled nor sorted.
+    """
     leaks = decontaminate.leaked_passages(docs, jobs.table(spark, folder, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti")
+    return docs.join(stored(leaks.select("doc_id").distinct(), "leaking-documents"), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_leaking_documents_are_dropped_without_shuffling_texts(spark, tmp_path):
+    leak = "a made up passage of ten words that leaks here"
+    write_tables(spark, tmp_path, [(1, f"before {leak} after", None, "s", 1), (2, "another text", None, "s", 1), (None, leak, None, "s", 1)],
+                 [], [(1, leak)])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted(kept.select("doc_id").collect(), key=str) == [(2,), (None,)]
