@@ -33,6 +33,7 @@ import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,8 @@ TS_TEXT_PY = "%Y-%m-%dT%H:%M:%S.%f+00:00"
 # Layout defaults: buckets hold about this many rows, files about this many.
 ROWS_PER_BUCKET = 1_000_000
 ROWS_PER_FILE = 1_000_000
+# A stage is read back in about this many groups of buckets at most.
+MOST_READS = 200
 
 PACKED = {"compression": "zstd"}
 
@@ -99,6 +102,43 @@ def _clustered(rows: DataFrame, key: str, files: int | None) -> DataFrame:
     return ranged.sortWithinPartitions(key)
 
 
+def _arranged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], rows_per_file: int) -> DataFrame:
+    """Rows staged by bucket, as a table's files hold them: sorted by ``keys``, without files that overlap.
+
+    One task reads all of a bucket, or of a few small ones, straight from its files, so
+    nothing is shuffled.  Only a bucket with more rows than two files take is cut into
+    ranges of ``keys``; a hot key is then split too if further keys follow it.
+    """
+    schema = T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
+
+    def read(buckets: list[int]) -> DataFrame:
+        return (spark.read.schema(schema).option("basePath", path)
+                .parquet(*[f"{path}/{BUCKET}={'__HIVE_DEFAULT_PARTITION__' if b is None else b}" for b in buckets]))
+
+    # One small row per bucket reaches the driver.
+    counts = [tuple(r) for r in spark.read.schema(schema).parquet(path).groupBy(BUCKET).count().collect()]
+    counts.sort(key=lambda r: (r[0] is not None, r[0]))
+    large = [b for b, n in counts if n > 2 * rows_per_file]
+    most = max(rows_per_file, sum(n for _, n in counts) // MOST_READS)
+    groups, size = [], 0
+    for b, n in counts:
+        if b in large:
+            continue
+        if not groups or size + n > most:
+            groups.append([])
+            size = 0
+        groups[-1].append(b)
+        size += n
+    parts = [read(buckets).coalesce(1) for buckets in groups]
+    if large:
+        files = math.ceil(sum(n for b, n in counts if b in large) / rows_per_file)
+        parts.append(read(large).repartitionByRange(files, BUCKET, *keys))
+    if len(parts) != 1:
+        # Spark merges a union of nothing but single partitions into one; a frame without any keeps them apart.
+        parts.append(spark.createDataFrame(spark.sparkContext.emptyRDD(), schema))
+    return reduce(DataFrame.union, parts).sortWithinPartitions(BUCKET, *keys)
+
+
 class KeyExists(ValueError):
     """The table's location already holds data."""
 
@@ -385,9 +425,8 @@ class KeyedTable:
                              sort_keys: list[str] | None = None) -> None:
         """Replace the touched buckets with the staged rows; only those buckets are rewritten.
 
-        Staged rows that fit one file are written by one task.  A larger set
-        is range-partitioned on (bucket, key, ``sort_keys``), so a bucket
-        or a key holding many rows (a hot join key in a view) is split across
+        Whole buckets are placed by one task each, without a shuffle.  A bucket or a key holding
+        many rows (a hot join key in a view) is cut by key and ``sort_keys`` and split across
         tasks; every file is sorted and files of a bucket never overlap.
         A touched bucket with no staged rows is overwritten with an empty file set.
         """
@@ -397,13 +436,7 @@ class KeyedTable:
                    if d.startswith(f"{BUCKET}=")}
         if present:
             keys = [self.key] + [k for k in (sort_keys or []) if k != self.key]
-            schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.LongType())])
-            staged = self.spark.read.schema(schema).parquet(path)
-            files = math.ceil(staged.count() / max(1, int(self.meta["rows_per_file"])))
-            if files <= 1:
-                out = staged.repartition(1).sortWithinPartitions(BUCKET, *keys)
-            else:
-                out = staged.repartitionByRange(files, BUCKET, *keys).sortWithinPartitions(*keys)
+            out = _arranged(self.spark, path, self.schema, keys, int(self.meta["rows_per_file"]))
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.data_path, **PACKED))
         for b in touched:

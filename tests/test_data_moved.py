@@ -1,5 +1,6 @@
 """Commits and reports write and shuffle no more than they must."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joinkeep import fs
@@ -32,3 +33,17 @@ def test_multisets_meet_in_one_grouping(spark):
     found = multiset_difference_counts(a, b)
     assert tuple(found.first()) == (3, 3, 1, 1)
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_commits_place_whole_buckets_without_a_shuffle(spark, tmp_path, monkeypatch):
+    t = KeyedTable.create(spark, str(tmp_path / "t"), spark.range(60).withColumn("a", F.lit("x")), "id",
+                          width=10, rows_per_file=10)
+    shuffles = []
+    for name in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(DataFrame, name, lambda self, *a, f=getattr(DataFrame, name), **k: shuffles.append(a) or f(self, *a, **k))
+    upsert_rows(t, spark.range(0, 70, 5).withColumn("a", F.lit("y")))
+    assert not shuffles
+    files = fs.data_files(spark, t.data_path)
+    assert len(files) == len(t.stored_buckets()) == 7
+    assert {r.id: r.a for r in t.read().collect()} == {
+        **{k: "y" if k % 5 == 0 else "x" for k in range(60)}, 60: "y", 65: "y"}
