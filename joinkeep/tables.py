@@ -294,12 +294,17 @@ class KeyedTable:
             elif layout.width > 0:
                 layout.width = math.ceil(layout.width / width_step) * width_step
         out = rows.withColumn(BUCKET, bucket_of(key, layout.width))
-        # Range partitioning on (bucket, key) samples the keys, so a bucket
-        # holding a dense run of keys is split across tasks into disjoint key
-        # ranges; every file is sorted by key and files never overlap.
-        n_files = max(1, math.ceil(n / max(1, layout.rows_per_file))) if n is not None else None
-        (_clustered(out, key, n_files)
-         .write.mode("overwrite" if replace else "errorifexists").partitionBy(BUCKET).parquet(f"{root}/data", **PACKED))
+        stage = None
+        if n is not None and n <= layout.rows_per_file:
+            out = out.repartition(1).sortWithinPartitions(BUCKET, key)
+        else:
+            stage = _made(f"{root}/_stage/load-{uuid.uuid4().hex[:12]}")
+            out.write.partitionBy(BUCKET).parquet(stage, **PACKED)
+            out = _arranged(spark, stage, rows.schema, [key], layout.rows_per_file)
+        (out.write.mode("overwrite" if replace else "errorifexists")
+         .partitionBy(BUCKET).parquet(f"{root}/data", **PACKED))
+        if stage:
+            _remove_own(spark, stage)
         fs.mkdirs(spark, f"{root}/data")
         fs.mkdirs(spark, f"{root}/changes")
         fs.mkdirs(spark, f"{root}/history")
