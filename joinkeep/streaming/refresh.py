@@ -134,10 +134,10 @@ class JoinView:
             drain(s.table.change_stream(), lambda batch, batch_id: None, self.checkpoint(k))
         frames = [s.table.read() for s in self.sides]
         joined = join_sides(frames, self.on, [s.row_key for s in self.sides], self.how)
-        order = [self.on, *(s.row_key for s in self.sides if s.row_key != self.on)]
-        (joined.withColumn(BUCKET, bucket_of(self.on, self.data.width))
-         .repartitionByRange(BUCKET, *order).sortWithinPartitions(BUCKET, *order)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data.data_path, **PACKED))
+        stage = _made(f"{self.root}/_stage/rebuild-{uuid.uuid4().hex[:12]}")
+        self.data.stage_rows(joined, stage)
+        self.data.replace_all(stage, [s.row_key for s in self.sides])
+        _remove_own(self.spark, stage)
         for k, s in enumerate(self.sides, start=1):
             self._new_places(self.spark, f"{self.root}/keys/gen{gen}-side{k}", s, self.on)
         fs.write_json(self.spark, f"{self.root}/_view.json", self.meta)

@@ -87,21 +87,6 @@ def _remove_own(spark: SparkSession, path: str) -> None:
         _made_here.discard(path)
 
 
-def _clustered(rows: DataFrame, key: str, files: int | None) -> DataFrame:
-    """Rows arranged for a bucketed write: every file sorted by key, no key overlap.
-
-    A table that fits in one file is written by one task without sampling.
-    Otherwise range partitioning on (bucket, key) samples the keys, so a
-    bucket holding a dense run of keys is split across tasks into disjoint
-    key ranges.
-    """
-    if files == 1:
-        return rows.repartition(1).sortWithinPartitions(BUCKET, key)
-    ranged = (rows.repartitionByRange(files, BUCKET, key) if files
-              else rows.repartitionByRange(BUCKET, key))
-    return ranged.sortWithinPartitions(key)
-
-
 def _arranged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], rows_per_file: int) -> DataFrame:
     """Rows staged by bucket, as a table's files hold them: sorted by ``keys``, without files that overlap.
 
@@ -449,6 +434,12 @@ class KeyedTable:
                 (self.spark.createDataFrame([], self.schema).coalesce(1)
                  .write.mode("overwrite").parquet(f"{self.data_path}/{BUCKET}={b}"))
 
+    def replace_all(self, path: str, sort_keys: list[str] | None = None) -> None:
+        """Replace every row by those staged at ``path``."""
+        keys = [self.key] + [k for k in (sort_keys or []) if k != self.key]
+        (_arranged(self.spark, path, self.schema, keys, int(self.meta["rows_per_file"]))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path, **PACKED))
+
     def publish_changes(self, staged: str, first: int, last: int) -> None:
         """Move staged change files into the feed under names tied to the commit."""
         for f in fs.data_files(self.spark, staged):
@@ -540,12 +531,9 @@ class KeyedTable:
         stage = _made(self._stage_path(f"reload-{version}-{uuid.uuid4().hex[:8]}"))
         if check_keys:
             plan_layout(self.spark, rows, self.key, check_keys=True)
-        rows.write.mode("overwrite").parquet(f"{stage}/data", **PACKED)
-        staged = self.spark.read.schema(self.schema).parquet(f"{stage}/data")
-        n = staged.count()
-        files = max(1, math.ceil(n / max(1, int(self.meta["rows_per_file"]))))
-        (_clustered(staged.withColumn(BUCKET, bucket_of(self.key, self.width)), self.key, files)
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(self.data_path, **PACKED))
+        self.stage_rows(rows, f"{stage}/data")
+        self.replace_all(f"{stage}/data")
+        n = self.read().count()
         self._append_history([(version, _now(), "WRITE", n, 0, n, 0, "full reload")])
         self.meta |= {"base_version": version, "version": version}
         self._save_meta()
