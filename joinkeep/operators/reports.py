@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from joinkeep.functions.buckets import bucket_of
 from joinkeep.functions.changes import DELETE, INSERT, UPDATE_POSTIMAGE, UPDATE_PREIMAGE
+from joinkeep.schemas import CHANGE_COLUMNS
 
 
 def repeated_keys(df: DataFrame, key: str = "id") -> DataFrame:
@@ -39,15 +40,15 @@ def commit_history(feed: DataFrame) -> DataFrame:
 
     Exact repeated rows count once.
     """
-    # Rows whose hash stands alone have no copy, so only the others are compared as a whole.
     kind = F.when(F.col("_change_type") == INSERT, 1).when(F.col("_change_type") == UPDATE_POSTIMAGE, 2).when(
-        F.col("_change_type") == DELETE, 3).alias("_kind")
-    facts = ["_commit_version", "_commit_timestamp", "_kind"]
-    hashed = feed.withColumn("_hash", F.xxhash64(*feed.columns))
-    groups = hashed.select("_hash", *facts[:2], kind).groupBy("_hash").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in facts])
-    copies = hashed.join(groups.where("_n > 1").select("_hash"), "_hash", "left_semi").select(*feed.columns).dropDuplicates()
-    d = groups.where("_n = 1").select(*facts).unionByName(copies.select(*facts[:2], kind))
+        F.col("_change_type") == DELETE, 3)
+    # Copies are told by 128 bits of a digest, so that no whole row is shuffled; JSON keeps nulls in their place.
+    row = F.to_json(F.struct(*[c for c in feed.columns if c not in CHANGE_COLUMNS]),
+                    {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    digest = F.substring(F.unhex(F.sha2(row, 256)), 1, 16)
+    d = feed.select("_commit_version", "_commit_timestamp", kind.alias("_kind"),
+                    F.when(kind.isNotNull(), digest).alias("_row")).dropDuplicates()
     count_of = lambda k: F.count(F.when(F.col("_kind") == k, 1)).cast("long")
     return (d.groupBy(F.col("_commit_version").alias("version"))
             .agg(F.min("_commit_timestamp").alias("commit_time"),

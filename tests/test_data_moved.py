@@ -35,6 +35,16 @@ def test_multisets_meet_in_one_grouping(spark):
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_history_finds_copies_without_shuffling_rows(spark):
+    feed = spark.createDataFrame(
+        [(1, None, "x", "insert", 2), (1, "x", None, "insert", 2), (1, "x", None, "insert", 2)],
+        "id long, a string, b string, _change_type string, _commit_version long").withColumn(
+        "_commit_timestamp", F.lit("2026-01-01").cast("timestamp"))
+    history = commit_history(feed)
+    assert [r.rows_inserted for r in history.collect()] == [2]
+    assert "Join" not in history._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_commits_place_whole_buckets_without_a_shuffle(spark, tmp_path, monkeypatch):
     t = KeyedTable.create(spark, str(tmp_path / "t"), spark.range(60).withColumn("a", F.lit("x")), "id",
                           width=10, rows_per_file=10)
